@@ -46,7 +46,10 @@ def session(app: str = "tickframe", master: str | None = None,
 
     UTC session time zone (bar instants are UTC), adaptive execution with
     partition coalescing and skew handling, and a broadcast threshold under
-    which the planner may broadcast a join side from its measured size.
+    which the planner may broadcast a join side from its measured size. The
+    per-ticker windows cost CPU per row rather than per byte, so adaptive
+    coalescing keeps the session's parallelism and merges shuffle partitions
+    only down to a small floor; on large shuffles the floor never binds.
     """
     builder = SparkSession.builder.appName(app)
     if master:
@@ -56,6 +59,7 @@ def session(app: str = "tickframe", master: str | None = None,
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.coalescePartitions.minPartitionSize", "64KB")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.autoBroadcastJoinThreshold", str(32 * 1024 * 1024))
         .config("spark.sql.execution.arrow.pyspark.enabled", "true")

@@ -32,18 +32,18 @@ def local_date(text: Column) -> Column:
     NULL when the text does not begin with a valid date.
     """
     head = F.substring(text, 1, 10)
-    return F.when(text.rlike(DAILY_DATE_PATTERN), F.try_to_date(head, "yyyy-MM-dd"))
+    return F.when(text.rlike(DAILY_DATE_PATTERN), head.try_cast("date"))
 
 
 def offset_instant(text: Column) -> Column:
     """The instant a 'YYYY-MM-DD[T ]HH:MM:SS+hh:mm' text names; NULL otherwise.
 
     Both spellings of one instant give equal values, so later comparisons are
-    between instants, never between strings in different offsets.
+    between instants, never between strings in different offsets. The pattern
+    admits exactly the two vendor forms; Spark's own string-to-timestamp cast
+    then reads either separator and the offset.
     """
-    spaced = F.regexp_replace(text, "T", " ")
-    return F.when(text.rlike(INSTANT_PATTERN),
-                  F.try_to_timestamp(spaced, F.lit("yyyy-MM-dd HH:mm:ssXXX")))
+    return F.when(text.rlike(INSTANT_PATTERN), text.try_cast("timestamp"))
 
 
 def months_back(day: dt.date | Column, months: int) -> Column:

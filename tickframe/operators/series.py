@@ -46,6 +46,38 @@ def with_true_range(bars: DataFrame, time_col: str = "Date") -> DataFrame:
     return bars.withColumn("TrueRange", true_range("High", "Low", "PrevClose"))
 
 
+def with_rolling_extremes(df: DataFrame, value: str, bars: int, high: str, low: str,
+                          time_col: str = "Date") -> DataFrame:
+    """Adds the largest and smallest non-NULL ``value`` of the last ``bars`` rows.
+
+    A sliding ``max``/``min`` frame is recomputed over the whole frame for
+    every row, so a 251-bar range costs 251 steps a row. Here the extremes
+    are built by doubling instead: the extreme of the last 2k rows is the
+    extreme of the last k and of the k before them, read with one ``lag``.
+    After about log2(bars) such steps, two overlapping spans of the largest
+    power of two cover exactly ``bars`` rows. Every step is an O(1) ``lag``
+    over the same ticker window, so the whole range costs a handful of steps
+    per row and no extra shuffle or sort. ``greatest``/``least`` skip NULLs,
+    which is the frame aggregate's rule, and a lag before the first bar is
+    NULL, so short histories use what they have.
+    """
+    if bars < 1:
+        raise ValueError("bars must be at least 1")
+    w = by_ticker(time_col)
+    hi, lo = f"_{high}_span", f"_{low}_span"
+    out = df.withColumn(hi, F.col(value)).withColumn(lo, F.col(value))
+    span = 1
+    while span * 2 <= bars:
+        out = (out.withColumn(hi, F.greatest(F.col(hi), F.lag(hi, span).over(w)))
+                  .withColumn(lo, F.least(F.col(lo), F.lag(lo, span).over(w))))
+        span *= 2
+    rest = bars - span
+    if rest:
+        out = (out.withColumn(hi, F.greatest(F.col(hi), F.lag(hi, rest).over(w)))
+                  .withColumn(lo, F.least(F.col(lo), F.lag(lo, rest).over(w))))
+    return out.withColumnRenamed(hi, high).withColumnRenamed(lo, low)
+
+
 def with_indicators(
     bars: DataFrame,
     *,
@@ -64,12 +96,9 @@ def with_indicators(
     """
     w = by_ticker(time_col)
     df = with_true_range(bars, time_col)
-    closes = w.rowsBetween(-(high_low_bars - 1), Window.currentRow)
     ranges = w.rowsBetween(-(atr_bars - 1), Window.currentRow)
-    df = (df
-          .withColumn("High_52W", F.max("Close").over(closes))
-          .withColumn("Low_52W", F.min("Close").over(closes))
-          .withColumn("ATR", F.avg("TrueRange").over(ranges)))
+    df = with_rolling_extremes(df, "Close", high_low_bars, "High_52W", "Low_52W", time_col)
+    df = df.withColumn("ATR", F.avg("TrueRange").over(ranges))
     return (df
             .withColumn("KCUpper", band("Close", "ATR", band_atrs))
             .withColumn("KCLower", band("Close", "ATR", -band_atrs)))
