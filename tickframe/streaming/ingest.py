@@ -155,6 +155,14 @@ def start_intraday_stream(spark: SparkSession, store: Store, feed_path: str, che
     return writer.start()
 
 
+def drain(query: StreamingQuery) -> None:
+    """Waits until an available-now query has taken in everything landed, then releases it."""
+    try:
+        query.awaitTermination()
+    finally:
+        query.stop()
+
+
 def appended_rows(store: Store, table: str) -> DataFrame:
     """Every row the streams appended to ``table`` in this store."""
     paths = store.batches(table)
@@ -171,7 +179,7 @@ def stream_ingest_daily(spark: SparkSession, tables: str, as_of: dt.date | str |
     checkpoint = config.checkpoint_location(spark, store.location.rsplit("/", 1)[-1] + "-daily")
     query = start_daily_stream(spark, store, store.landing_path("daily_feed"), checkpoint,
                                config.as_of_date(spark, as_of), config.now_instant(spark, now))
-    query.awaitTermination()
+    drain(query)
     return appended_rows(store, "daily_bars")
 
 
@@ -182,5 +190,5 @@ def stream_ingest_intraday(spark: SparkSession, tables: str, now: dt.datetime |
     checkpoint = config.checkpoint_location(spark, store.location.rsplit("/", 1)[-1] + "-intraday")
     query = start_intraday_stream(spark, store, store.landing_path("intraday_feed"), checkpoint,
                                   config.now_instant(spark, now), cap, interval)
-    query.awaitTermination()
+    drain(query)
     return appended_rows(store, "intraday_bars")

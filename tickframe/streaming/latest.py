@@ -21,6 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe import config, schemas
 from tickframe.sources import feeds
 from tickframe.sources.store import Store
+from tickframe.streaming.ingest import drain
 
 LATEST_COLUMNS = ["Ticker", "Datetime", "Open", "High", "Low", "Close", "Volume", "fetched_at"]
 
@@ -69,6 +70,5 @@ def stream_latest_prices(spark: SparkSession, tables: str,
     """Streams the landed intraday feed and returns each ticker's latest bar at the end."""
     store = Store.fresh(spark, tables)
     checkpoint = config.checkpoint_location(spark, store.location.rsplit("/", 1)[-1] + "-latest")
-    query = start_latest_prices(spark, store, store.landing_path("intraday_feed"), checkpoint, interval)
-    query.awaitTermination()
+    drain(start_latest_prices(spark, store, store.landing_path("intraday_feed"), checkpoint, interval))
     return read_latest_prices(store)
