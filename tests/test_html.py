@@ -99,3 +99,46 @@ def test_general_reader_expands_spans_and_reads_unclosed_cells(spark):
     assert got[(0, 1, 1)] == (True, "b1") and got[(0, 1, 2)] == (True, "b2")
     assert [got[(0, 2, c)][1] for c in range(3)] == ["1", "2", "3"]
     assert got[(1, 0, 0)] == (False, "x")
+
+
+def _load_by_hand(stored):
+    newest = {}
+    for pid, url, fetched, status, markup in stored:
+        if status != 200 or not re.search(r"(?is)<table\b.*?</table\s*>", markup):
+            continue
+        if url not in newest or (fetched, pid) > newest[url][:2]:
+            newest[url] = (fetched, pid, markup)
+    out = []
+    for _, _, markup in newest.values():
+        cells = _first_table_by_hand(markup)
+        header = {c: t for r, c, t in cells if r == 0}
+        names = {}
+        for c, raw in header.items():
+            name = (raw or "").replace("-", "_").replace(" ", "_").strip()
+            names.setdefault("Ticker" if name == "Symbol" else name, c)
+        rows = {}
+        for r, c, t in cells:
+            if r > 0:
+                rows.setdefault(r, {})[c] = t
+        for r in sorted(rows):
+            out.append(tuple(rows[r].get(names[n]) if n in names else None for n in constituents.DIMENSION_COLUMNS))
+    return sorted(out, key=repr)
+
+
+def test_dimension_load_matches_a_direct_reading_of_the_stored_pages(spark, sf001, odd):
+    for folder in (sf001, odd):
+        path = f"{folder}/listing_pages.parquet"
+        stored = duckdb.sql(f"SELECT page_id, url, fetched_at, http_status, html FROM read_parquet('{path}')").fetchall()
+        df = spark.read.schema(schemas.LISTING_PAGES).parquet(path)
+        got = constituents.load_constituents(df, NOW).drop("Updated").collect()
+        assert sorted(map(tuple, got), key=repr) == _load_by_hand(stored)
+
+
+def test_general_reader_agrees_on_the_stored_first_tables(spark, sf001):
+    df = spark.read.schema(schemas.LISTING_PAGES).parquet(f"{sf001}/listing_pages.parquet")
+    good = df.where("http_status = 200")
+    general = {(r["page_id"], r["row_index"], r["col_index"]): r["text"]
+               for r in pages.all_table_cells(good).where("table_index = 0").collect()}
+    first = {(r["page_id"], r["row_index"], r["col_index"]): r["text"] for r in pages.html_table_rows(df).collect()}
+    assert general.keys() == first.keys()
+    assert all(general[k] == (" ".join(first[k].split()) if first[k] else None) for k in first)
