@@ -71,7 +71,9 @@ def intraday_returns(bars: DataFrame) -> DataFrame:
     task ever holds a whole ticker's history.
     """
     day = F.to_date(F.col("Datetime"))
-    b = bars.select("Ticker", "Datetime", "Close").withColumn("Day", day)
+    # Both branches below start from this one frame; the explicit key filter
+    # keeps their plans identical so Spark shuffles the bars once and reuses it.
+    b = bars.select("Ticker", "Datetime", "Close").where(F.col("Ticker").isNotNull()).withColumn("Day", day)
     within = Window.partitionBy("Ticker", "Day").orderBy("Datetime")
     b = b.withColumn("PrevInDay", F.lag("Close").over(within)).withColumn("Pos", F.row_number().over(within))
     last = b.groupBy("Ticker", "Day").agg(F.max_by("Close", "Datetime").alias("DayClose"))
@@ -83,14 +85,16 @@ def intraday_returns(bars: DataFrame) -> DataFrame:
         "Return", simple_return("Close", "PrevClose"))
 
 
-def intraday_snapshot(bars: DataFrame, tickers: DataFrame) -> DataFrame:
-    """Each ticker's newest bar with its company name and sector.
+def intraday_snapshot(stored: DataFrame, tickers: DataFrame) -> DataFrame:
+    """Each ticker's newest stored bar with its company name and sector.
 
-    A max over (Datetime, bar) combines map side, so a hot ticker is reduced
-    to one candidate per input partition before it is shuffled.
+    Takes the stored rows as they are: the newest instant's deduplicated bar
+    is the maximum over (Datetime, then the deduplication order), so one
+    aggregate does both steps. It combines map side, so a hot ticker is
+    reduced to one candidate per input partition before it is shuffled.
     """
-    newest = pick_max(bars.select("Ticker", "Datetime", "Open", "High", "Low", "Close", "Volume"),
-                      ["Ticker"], ["Datetime"])
+    order = ["Datetime", "Updated", "Close", "Open", "High", "Low", "Volume"]
+    newest = pick_max(stored.select(*INTRADAY_COLUMNS), ["Ticker"], order)
     attrs = attributes(tickers, "Security", "GICS_Sector")
     return newest.join(attrs, "Ticker", "left").select(
         "Ticker", "Datetime", "Open", "High", "Low", "Close", "Volume", "Security", "GICS_Sector")

@@ -334,7 +334,7 @@ def intraday_returns(spark: SparkSession, tables: str) -> DataFrame:
 
 def intraday_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     """Each ticker's newest intraday bar with its name and sector."""
-    return intraday.intraday_snapshot(_intraday(spark, tables), _read(spark, tables, "tickers"))
+    return intraday.intraday_snapshot(_read(spark, tables, "intraday_bars"), _read(spark, tables, "tickers"))
 
 
 # -- list pages -----------------------------------------------------------------------
