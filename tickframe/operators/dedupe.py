@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Tie order among rows of one bar key: the latest insert, then the largest
@@ -44,33 +44,13 @@ def pick_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str])
 def dedupe_bars(bars: DataFrame, time_col: str = "Date") -> DataFrame:
     """One bar per (Ticker, ``time_col``): latest Updated, then largest Close, Open, High, Low, Volume.
 
-    Spread over (Ticker, time) keys, so a ticker with a very long series is
-    split across tasks. Used for intraday bars and landed feeds.
+    Spread over (Ticker, time) keys, so neither a ticker with a very long
+    series nor a bar stored or revised many times lands whole in one task,
+    and copies are folded map side before the shuffle.
     """
     return pick_max(bars, ["Ticker", time_col], list(BAR_TIE_ORDER))
 
 
-def dedupe_series(bars: DataFrame, time_col: str = "Date") -> DataFrame:
-    """The same choice as :func:`dedupe_bars`, laid out for per-ticker windows.
-
-    Exact copies are removed first by ``distinct``, a hash aggregate that
-    combines map side, so blocks loaded many times shrink before any row is
-    shuffled. The few remaining revisions of a bar are resolved inside a
-    window partitioned by ``Ticker`` and ordered by time and then the tie
-    order: the first row of each time is kept. That window's exchange and
-    sort are exactly what the series windows that follow need, so they add
-    no further shuffle or sort. A ticker's daily series is bounded by its
-    trading days, which keeps each window partition small.
-    """
-    order = [F.col(time_col)] + [F.desc_nulls_last(c) for c in BAR_TIE_ORDER]
-    w = Window.partitionBy("Ticker").orderBy(*order)
-    prev = F.lag(time_col).over(w)
-    distinct = bars.distinct()
-    first = distinct.withColumn("_prev_time", prev)
-    keep = F.col("_prev_time").isNull() | (F.col("_prev_time") != F.col(time_col))
-    return first.where(keep).drop("_prev_time")
-
-
 def one_per_ticker(tickers: DataFrame) -> DataFrame:
     """One constituent row per Ticker: the latest Updated, ties to the smallest Security, then sector.
 

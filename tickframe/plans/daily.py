@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.functions.prices import position_in
-from tickframe.operators.dedupe import dedupe_series, one_per_ticker
+from tickframe.operators.dedupe import dedupe_bars, one_per_ticker
 from tickframe.operators.series import (
     daily_series,
     with_indicators,
@@ -31,8 +31,12 @@ SNAPSHOT_BAR = ["Ticker", "Date", "Open", "High", "Low", "Close", "Volume", "Ret
 
 
 def bars(daily_bars: DataFrame) -> DataFrame:
-    """The stored daily bars reduced to one per (Ticker, Date), all columns as stored."""
-    return dedupe_series(daily_bars.select(*BAR_COLUMNS), "Date")
+    """The stored daily bars reduced to one per (Ticker, Date), all columns as stored.
+
+    The per-ticker windows that follow shuffle this once by ticker; each
+    ticker's series then holds at most one bar per trading day.
+    """
+    return dedupe_bars(daily_bars.select(*BAR_COLUMNS), "Date")
 
 
 def prices_with_returns(daily_bars: DataFrame) -> DataFrame:
