@@ -14,6 +14,10 @@ mark alone. So a row of unit ``u`` is appended exactly when it is later than
 ``greatest(mark_0, max(D_v) for v before u)``, which a window over the small
 per-(ticker, unit) summary gives directly.
 
+Marks come from a small per-ticker marks table kept beside the bars
+(:mod:`tickframe.streaming.marks`), so a micro-batch's cost follows its own
+size and the number of tickers, not the size of the bar table.
+
 Exactly once: each micro-batch's rows are written as a directory named by
 the stream's epoch (and unit where the unit is the commit), and a directory
 that is already committed is never written again, so a restart that replays
@@ -35,6 +39,7 @@ from tickframe.operators.dedupe import pick_max
 from tickframe.plans.ingest import capped_universe, daily_marks, intraday_marks, ticker_universe
 from tickframe.sources import feeds
 from tickframe.sources.store import Store
+from tickframe.streaming.marks import MarkBook
 
 DAILY_BAR_COLUMNS = [f.name for f in schemas.DAILY_BARS.fields]
 INTRADAY_BAR_COLUMNS = [f.name for f in schemas.INTRADAY_BARS.fields]
@@ -65,13 +70,18 @@ def _moving_mark_filter(rows: DataFrame, unit: str, order: str, time_col: str, m
 
 
 def daily_stream_rows(feed_batch: DataFrame, store: Store, as_of: dt.date, now: dt.datetime,
-                      backfill_months: int = config.BACKFILL_MONTHS) -> DataFrame:
-    """The daily bars a micro-batch of the landed feed appends, one feed batch after another."""
+                      backfill_months: int = config.BACKFILL_MONTHS,
+                      marks: DataFrame | None = None) -> DataFrame:
+    """The daily bars a micro-batch of the landed feed appends, one feed batch after another.
+
+    ``marks`` (Ticker, Mark) defaults to the marks of the store's daily bars.
+    """
     raw_order = feed_batch.groupBy("batch_id").agg(F.min("landed_at").alias("_batch_start"))
     rows = (feeds.normalize_daily_feed(feed_batch)
             .join(ticker_universe(store.read("tickers")), "Ticker", "left_semi")
             .join(raw_order, "batch_id", "inner"))
-    marks = daily_marks(store.read("daily_bars"))
+    marks = (daily_marks(store.read("daily_bars")) if marks is None
+             else marks.select("Ticker", F.col("Mark").alias("MaxDate")))
     lower = F.coalesce(F.date_add("MaxDate", 1), months_back(as_of, backfill_months))
     passed = _moving_mark_filter(rows, "batch_id", "_batch_start", "Date", marks, "MaxDate",
                                  lower=lower, upper=F.lit(as_of))
@@ -82,13 +92,19 @@ def daily_stream_rows(feed_batch: DataFrame, store: Store, as_of: dt.date, now:
 
 
 def intraday_stream_rows(feed_batch: DataFrame, store: Store, now: dt.datetime,
-                         cap: int = config.INTRADAY_CAP, interval: str = config.INTRADAY_INTERVAL) -> DataFrame:
-    """The intraday bars a micro-batch of landed responses appends, one response after another."""
+                         cap: int = config.INTRADAY_CAP, interval: str = config.INTRADAY_INTERVAL,
+                         marks: DataFrame | None = None) -> DataFrame:
+    """The intraday bars a micro-batch of landed responses appends, one response after another.
+
+    ``marks`` (Ticker, Mark) defaults to the marks of the store's intraday bars.
+    """
     universe = capped_universe(store.read("tickers"), cap)
     rows = (feeds.normalize_intraday_feed(feed_batch)
             .where(F.col("interval") == F.lit(interval))
             .join(universe, "Ticker", "left_semi"))
-    marks = intraday_marks(store.read("intraday_bars")).join(universe, "Ticker", "left_semi")
+    marks = (intraday_marks(store.read("intraday_bars")) if marks is None
+             else marks.select("Ticker", F.col("Mark").alias("MaxDatetime")))
+    marks = marks.join(universe, "Ticker", "left_semi")
     passed = _moving_mark_filter(rows, "fetch_id", "fetched_at", "Datetime", marks, "MaxDatetime")
     picked = pick_max(passed.select(*feeds.NORMALIZED_INTRADAY), ["Ticker", "fetch_id", "Datetime"],
                       ["Close", "Open", "High", "Low", "Volume", "fetched_at"])
@@ -117,9 +133,11 @@ def start_daily_stream(spark: SparkSession, store: Store, feed_path: str, checkp
                        available_now: bool = True) -> StreamingQuery:
     """Starts the daily feed stream into ``store``; each feed batch is appended as one commit."""
 
+    book = MarkBook(store, "daily_bars", "Date")
+
     def handle(batch: DataFrame, epoch: int) -> None:
         _append_once(store, "rejects", f"-e{epoch}", feeds.daily_rejects(batch))
-        rows = daily_stream_rows(batch, store, as_of, now).persist()
+        rows = daily_stream_rows(batch, store, as_of, now, marks=book.marks()).persist()
         try:
             # Commit the feed batches in their own order, so that a restart in
             # the middle of a micro-batch sees the marks of exactly the batches
@@ -130,6 +148,7 @@ def start_daily_stream(spark: SparkSession, store: Store, feed_path: str, checkp
             for (batch_id,) in ordered:
                 part = rows.where(F.col("batch_id") == F.lit(batch_id)).select(*DAILY_BAR_COLUMNS)
                 _append_once(store, "daily_bars", f"-e{epoch}-u{batch_id}", part)
+            book.publish()
         finally:
             rows.unpersist()
 
@@ -145,9 +164,13 @@ def start_intraday_stream(spark: SparkSession, store: Store, feed_path: str, che
                           available_now: bool = True) -> StreamingQuery:
     """Starts the intraday response stream into ``store``; each micro-batch is one commit."""
 
+    book = MarkBook(store, "intraday_bars", "Datetime")
+
     def handle(batch: DataFrame, epoch: int) -> None:
         _append_once(store, "rejects", f"-e{epoch}", feeds.intraday_rejects(batch))
-        _append_once(store, "intraday_bars", f"-e{epoch}", intraday_stream_rows(batch, store, now, cap, interval))
+        rows = intraday_stream_rows(batch, store, now, cap, interval, marks=book.marks())
+        _append_once(store, "intraday_bars", f"-e{epoch}", rows)
+        book.publish()
 
     stream = _file_stream(spark, feed_path, schemas.INTRADAY_FEED, max_files)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
