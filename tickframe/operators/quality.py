@@ -64,3 +64,31 @@ def unlisted_tickers(bars: DataFrame, tickers: DataFrame) -> DataFrame:
     counts = bars.groupBy("Ticker").agg(
         F.count(F.lit(1)).alias("Bars"), F.min("Date").alias("FirstDate"), F.max("Date").alias("LastDate"))
     return counts.join(listed, "Ticker", "left_anti").select("Ticker", "Bars", "FirstDate", "LastDate")
+
+
+def bar_agreement(daily: DataFrame, from_intraday: DataFrame) -> DataFrame:
+    """Stored daily bars beside the daily bars built from intraday bars, with their gaps.
+
+    One row per (Ticker, Date) present in both. The gaps are intraday minus
+    daily; ``Agrees`` is true when open, high, low and close match to a
+    cent and the volumes are equal. NULL on either side gives a NULL gap
+    and never agrees.
+    """
+    d = daily.select("Ticker", "Date", *[F.col(c).alias(f"Daily{c}") for c in ("Open", "High", "Low", "Close", "Volume")])
+    i = from_intraday.select("Ticker", "Date", "Bars",
+                             *[F.col(c).alias(f"Intraday{c}") for c in ("Open", "High", "Low", "Close", "Volume")])
+    df = d.join(i, ["Ticker", "Date"], "inner")
+    gaps = {c: F.col(f"Intraday{c}") - F.col(f"Daily{c}") for c in ("Open", "High", "Low", "Close")}
+    cents = [F.coalesce(F.abs(g) < F.lit(0.005), F.lit(False)) for g in gaps.values()]
+    volume = F.coalesce(F.col("IntradayVolume") == F.col("DailyVolume"), F.lit(False))
+    agrees = cents[0] & cents[1] & cents[2] & cents[3] & volume
+    return df.select(
+        "Ticker", "Date", "Bars", "DailyClose", "IntradayClose",
+        gaps["Open"].alias("OpenGap"), gaps["High"].alias("HighGap"), gaps["Low"].alias("LowGap"),
+        gaps["Close"].alias("CloseGap"), "DailyVolume", "IntradayVolume", agrees.alias("Agrees"))
+
+
+def rejects_summary(rejects: DataFrame) -> DataFrame:
+    """Quarantined feed rows counted per source, batch or fetch, and reason."""
+    return (rejects.groupBy("source", "source_id", "reason")
+            .agg(F.count(F.lit(1)).alias("Rows"), F.countDistinct("Ticker").alias("Tickers")))

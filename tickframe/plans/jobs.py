@@ -96,6 +96,19 @@ def unlisted_tickers(spark: SparkSession, tables: str) -> DataFrame:
     return quality.unlisted_tickers(daily.bars(_read(spark, tables, "daily_bars")), _read(spark, tables, "tickers"))
 
 
+def bar_agreement(spark: SparkSession, tables: str) -> DataFrame:
+    """Stored daily bars compared with the daily bars built from the stored intraday bars."""
+    bars = daily.bars(_read(spark, tables, "daily_bars"))
+    built = intraday.intraday_to_daily(intraday.intraday_bars(_read(spark, tables, "intraday_bars")))
+    return quality.bar_agreement(bars, built)
+
+
+def rejects_summary(spark: SparkSession, tables: str) -> DataFrame:
+    """Counts of unreadable feed rows per source, unit and reason."""
+    rejects = feeds.reject_bad_bars(_read(spark, tables, "daily_feed"), _read(spark, tables, "intraday_feed"))
+    return quality.rejects_summary(rejects)
+
+
 # -- views ----------------------------------------------------------------------
 
 def _series(spark: SparkSession, tables: str) -> DataFrame:
