@@ -52,8 +52,14 @@ def resample(bars: DataFrame, width_minutes: int = 15) -> DataFrame:
 
 
 def trading_date(ts: F.Column, zone: str = EXCHANGE_TIME_ZONE) -> F.Column:
-    """The exchange-local calendar date of an instant."""
-    return F.to_date(F.from_utc_timestamp(ts, zone))
+    """The exchange-local calendar date of an instant, whatever the session time zone.
+
+    The instant is first written as wall time in the session's zone, then
+    moved to the exchange's zone, so the date is read from the exchange
+    clock (daylight saving time included).
+    """
+    wall = F.convert_timezone(F.current_timezone(), F.lit(zone), ts.cast("timestamp_ntz"))
+    return F.to_date(wall)
 
 
 def intraday_to_daily(bars: DataFrame, zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:
