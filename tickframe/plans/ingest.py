@@ -7,11 +7,11 @@ bars later than its last stored instant. One plan scans the landed feed,
 joins the marks, filters and deduplicates; nothing about individual tickers
 is looped over on the driver.
 
-The marks and the universe are one row per ticker. They are joined without
-hints: the planner broadcasts them when their estimated size is under the
-broadcast threshold, adaptive execution switches to a broadcast at run time
-when the measured size is, and otherwise a shuffle join (with skew splitting
-of hot tickers) handles them.
+The marks, fetch plans and universes are one row per ticker. Their row
+count is measured before they are broadcast to the feed scan
+(:func:`tickframe.operators.joins.broadcast_if_small`); a side above the
+bound is joined by a shuffle join with skew splitting of hot tickers. The
+capped universe is bounded by its cap and is broadcast directly.
 """
 
 from __future__ import annotations
@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from tickframe import config, schemas
 from tickframe.functions.parse import months_back
 from tickframe.operators.dedupe import pick_max
+from tickframe.operators.joins import broadcast_if_small
 from tickframe.sources.feeds import normalize_daily_feed, normalize_intraday_feed
 
 BAR_COLUMNS = [f.name for f in schemas.DAILY_BARS.fields]
@@ -71,7 +72,7 @@ def _feed_order() -> list:
 def plan_daily_rows(feed: DataFrame, plan: DataFrame, as_of: dt.date) -> DataFrame:
     """Typed feed rows of planned tickers dated from their Start to ``as_of``, one per bar."""
     rows = normalize_daily_feed(feed)
-    due = rows.join(plan.select("Ticker", "Start"), "Ticker", "inner").where(
+    due = rows.join(broadcast_if_small(plan.select("Ticker", "Start")), "Ticker", "inner").where(
         (F.col("Date") >= F.col("Start")) & (F.col("Date") <= F.lit(as_of)))
     return pick_max(due.drop("Start"), ["Ticker", "Date"], _feed_order())
 
@@ -95,7 +96,7 @@ def missing_feed_report(feed: DataFrame, daily_bars: DataFrame, tickers: DataFra
     plan = fetch_plan(tickers, daily_bars, as_of, backfill_months)
     landed = feed.groupBy("Ticker").agg(F.count(F.lit(1)).alias("FeedRows"))
     rows = normalize_daily_feed(feed).select("Ticker", "Date")
-    due = (rows.join(plan.select("Ticker", "Start"), "Ticker", "inner")
+    due = (rows.join(broadcast_if_small(plan.select("Ticker", "Start")), "Ticker", "inner")
            .where((F.col("Date") >= F.col("Start")) & (F.col("Date") <= F.lit(as_of)))
            .select("Ticker").distinct())
     missing = plan.join(due, "Ticker", "left_anti")
@@ -123,7 +124,7 @@ def newer_than_mark(feed: DataFrame, intraday_bars: DataFrame,
                     interval: str = config.INTRADAY_INTERVAL) -> DataFrame:
     """Typed intraday feed rows of ``interval`` later than their ticker's stored mark (all if none)."""
     rows = normalize_intraday_feed(feed).where(F.col("interval") == F.lit(interval))
-    marks = intraday_marks(intraday_bars)
+    marks = broadcast_if_small(intraday_marks(intraday_bars))
     joined = rows.join(marks, "Ticker", "left")
     keep = F.col("MaxDatetime").isNull() | (F.col("Datetime") > F.col("MaxDatetime"))
     return joined.where(keep).select(*[c for c in rows.columns])
@@ -145,12 +146,12 @@ def ingest_intraday_rows(feed: DataFrame, intraday_bars: DataFrame, tickers: Dat
     with map-side combining, so a hot ticker delivered by many collectors is
     collapsed before the shuffle and spread over its instants after it.
     """
-    universe = capped_universe(tickers, cap)
+    universe = F.broadcast(capped_universe(tickers, cap))
     rows = (normalize_intraday_feed(feed)
             .where((F.col("interval") == F.lit(interval))
                    & (F.col("Datetime") >= F.lit(now - dt.timedelta(days=period_days)).cast("timestamp")))
             .join(universe, "Ticker", "left_semi"))
-    marks = intraday_marks(intraday_bars).join(universe, "Ticker", "left_semi")
+    marks = F.broadcast(intraday_marks(intraday_bars.join(universe, "Ticker", "left_semi")))
     fresh = rows.join(marks, "Ticker", "left").where(
         F.col("MaxDatetime").isNull() | (F.col("Datetime") > F.col("MaxDatetime")))
     picked = pick_max(fresh.select(*rows.columns), ["Ticker", "Datetime"], _intraday_order())

@@ -36,6 +36,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickframe import config, schemas
 from tickframe.functions.parse import months_back
 from tickframe.operators.dedupe import pick_max
+from tickframe.operators.joins import broadcast_if_small
 from tickframe.plans.ingest import capped_universe, daily_marks, intraday_marks, ticker_universe
 from tickframe.sources import feeds
 from tickframe.sources.store import Store
@@ -53,7 +54,7 @@ def _moving_mark_filter(rows: DataFrame, unit: str, order: str, time_col: str, m
     ``time_col``; ``marks`` one ``mark_col`` per ticker. ``lower``/``upper``
     bound the times a unit may append (inclusive).
     """
-    df = rows.join(marks, "Ticker", "left")
+    df = rows.join(broadcast_if_small(marks), "Ticker", "left")
     inside = F.lit(True)
     if lower is not None:
         inside = inside & (F.col(time_col) >= lower)
@@ -98,7 +99,7 @@ def intraday_stream_rows(feed_batch: DataFrame, store: Store, now: dt.datetime,
 
     ``marks`` (Ticker, Mark) defaults to the marks of the store's intraday bars.
     """
-    universe = capped_universe(store.read("tickers"), cap)
+    universe = F.broadcast(capped_universe(store.read("tickers"), cap))
     rows = (feeds.normalize_intraday_feed(feed_batch)
             .where(F.col("interval") == F.lit(interval))
             .join(universe, "Ticker", "left_semi"))
