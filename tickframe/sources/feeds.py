@@ -11,7 +11,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe.functions.parse import local_date, nan_to_null, offset_instant, whole_volume
+from tickframe.functions.parse import (
+    DAILY_DATE_PATTERN,
+    INSTANT_PATTERN,
+    local_date,
+    nan_to_null,
+    offset_instant,
+    whole_volume,
+)
 
 PRICES = ("Open", "High", "Low", "Close")
 
@@ -39,13 +46,30 @@ def intraday_feed_typed(feed: DataFrame) -> DataFrame:
 
 
 def normalize_daily_feed(feed: DataFrame) -> DataFrame:
-    """Typed daily feed rows that carry a readable date; repeats stay repeated."""
-    return daily_feed_typed(feed).where(F.col("Date").isNotNull()).select(*NORMALIZED_DAILY)
+    """Typed daily feed rows that carry a readable date; repeats stay repeated.
+
+    The text pattern is checked once on the raw column before the typed
+    projection, so the optimizer, which copies a projected expression into
+    every filter pushed below it, copies only the cheap cast.
+    """
+    shaped = feed.where(F.col("Date").rlike(DAILY_DATE_PATTERN))
+    typed = shaped.select(
+        "Ticker", F.substring("Date", 1, 10).try_cast("date").alias("Date"), *_typed_measures(),
+        "batch_id", "landed_at")
+    return typed.where(F.col("Date").isNotNull()).select(*NORMALIZED_DAILY)
 
 
 def normalize_intraday_feed(feed: DataFrame) -> DataFrame:
-    """Typed intraday feed rows whose bar start parses as an instant."""
-    return intraday_feed_typed(feed).where(F.col("Datetime").isNotNull()).select(*NORMALIZED_INTRADAY)
+    """Typed intraday feed rows whose bar start parses as an instant.
+
+    As for the daily feed, the pattern is checked once on the raw text and
+    only the cast is left for later filters to repeat.
+    """
+    shaped = feed.where(F.col("Datetime").rlike(INSTANT_PATTERN))
+    typed = shaped.select(
+        "fetch_id", "Ticker", F.col("Datetime").try_cast("timestamp").alias("Datetime"), *_typed_measures(),
+        "interval", "period", "fetched_at")
+    return typed.where(F.col("Datetime").isNotNull()).select(*NORMALIZED_INTRADAY)
 
 
 def daily_rejects(feed: DataFrame) -> DataFrame:
