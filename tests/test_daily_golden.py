@@ -192,3 +192,25 @@ def test_screener_rounds_half_away_from_zero(spark):
 def test_defaults_come_from_session_settings(spark):
     assert config.as_of_date(spark, "2024-01-05") == dt.date(2024, 1, 5)
     assert config.now_instant(spark, "2024-01-05T10:00:00Z").hour == 10
+
+
+@pytest.mark.parametrize("bars", [1, 2, 3, 5, 21, 64, 100, 251])
+def test_doubling_range_equals_the_frame_aggregate_for_any_length(spark, bars):
+    import random
+
+    from pyspark.sql import Window
+    from pyspark.sql import functions as F
+
+    from tickframe.operators.series import by_ticker, with_rolling_extremes
+
+    # Made-up closes for two tickers, with NULLs, in random insert order.
+    rnd = random.Random(bars)
+    rows = [(t, dt.date(2020, 1, 1) + dt.timedelta(days=i), None if rnd.random() < 0.1 else rnd.random())
+            for t in ("X", "Y") for i in range(320)]
+    rnd.shuffle(rows)
+    df = spark.createDataFrame(rows, "Ticker string, Date date, Close double")
+    frame = by_ticker("Date").rowsBetween(-(bars - 1), Window.currentRow)
+    got = with_rolling_extremes(df, "Close", bars, "Hi", "Lo").select(
+        "Ticker", "Date", "Hi", "Lo", F.max("Close").over(frame).alias("MaxHi"), F.min("Close").over(frame).alias("MinLo"))
+    bad = got.where(~F.col("Hi").eqNullSafe(F.col("MaxHi")) | ~F.col("Lo").eqNullSafe(F.col("MinLo")))
+    assert bad.count() == 0

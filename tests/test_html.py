@@ -142,3 +142,43 @@ def test_general_reader_agrees_on_the_stored_first_tables(spark, sf001):
     first = {(r["page_id"], r["row_index"], r["col_index"]): r["text"] for r in pages.html_table_rows(df).collect()}
     assert general.keys() == first.keys()
     assert all(general[k] == (" ".join(first[k].split()) if first[k] else None) for k in first)
+
+
+def _changes_by_hand(stored):
+    fetches = {}
+    for pid, url, fetched, status, markup in stored:
+        if status == 200 and re.search(r"(?is)<table\b.*?</table\s*>", markup):
+            fetches.setdefault(url, []).append((fetched, pid, markup))
+    out = set()
+    for url, items in fetches.items():
+        items.sort(key=lambda x: (x[0], x[1]))
+        sets = []
+        for fetched, pid, markup in items:
+            cells = _first_table_by_hand(markup)
+            header = {c: t for r, c, t in cells if r == 0}
+            col = min((c for c, t in header.items() if t and t.replace("-", "_").replace(" ", "_").strip() == "Symbol"),
+                      default=None)
+            sets.append({t for r, c, t in cells if r > 0 and c == col and t is not None})
+        for i in range(1, len(items)):
+            fetched, pid, _ = items[i]
+            out |= {(url, pid, fetched, s, "added") for s in sets[i] - sets[i - 1]}
+            out |= {(url, pid, fetched, s, "removed") for s in sets[i - 1] - sets[i]}
+    return out
+
+
+def test_constituent_changes_match_a_direct_reading(spark, sf001, odd):
+    for folder in (sf001, odd):
+        path = f"{folder}/listing_pages.parquet"
+        stored = duckdb.sql(f"SELECT page_id, url, fetched_at AT TIME ZONE 'UTC', http_status, html "
+                            f"FROM read_parquet('{path}')").fetchall()
+        df = spark.read.schema(schemas.LISTING_PAGES).parquet(path)
+        got = {tuple(r) for r in constituents.constituent_changes(df).collect()}
+        assert got == _changes_by_hand(stored)
+
+
+def test_constituent_changes_of_made_up_fetches(spark):
+    second = PAGE.replace("ABCD.B", "NEWCO")
+    df = _pages(spark, [(1, "u", T0, 200, PAGE), (2, "u", T0 + dt.timedelta(days=1), 503, ERROR_PAGE),
+                        (3, "u", T0 + dt.timedelta(days=2), 200, second), (4, "u", T0 + dt.timedelta(days=3), 200, second)])
+    got = sorted((r["page_id"], r["Ticker"], r["Change"]) for r in constituents.constituent_changes(df).collect())
+    assert got == [(3, "ABCD.B", "removed"), (3, "NEWCO", "added")]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe import schemas
@@ -39,3 +39,37 @@ def load_constituents(pages: DataFrame, now: dt.datetime) -> DataFrame:
 
     rows = data.groupBy("page_id", "row_index").agg(*[column(c) for c in DIMENSION_COLUMNS])
     return rows.select(*DIMENSION_COLUMNS, F.lit(now).cast("timestamp").alias("Updated"))
+
+
+def listed_symbols(pages: DataFrame) -> DataFrame:
+    """(page_id, Ticker): the distinct symbols in the first table of every good fetch."""
+    cells = first_table_cells(good_pages(pages))
+    symbol_column = (cells.where(F.col("row_index") == 0)
+                     .where(header_name(F.col("raw")) == "Ticker")
+                     .groupBy("page_id").agg(F.min("col_index").alias("col_index")))
+    data = cells.where((F.col("row_index") > 0) & F.col("text").isNotNull())
+    return (data.join(symbol_column, ["page_id", "col_index"], "inner")
+            .select("page_id", F.col("text").alias("Ticker")).distinct())
+
+
+def constituent_changes(pages: DataFrame) -> DataFrame:
+    """Symbols added to or removed from each list between consecutive good fetches.
+
+    Fetches of one url are ordered by fetch time (ties: page_id); each good
+    fetch after the first is compared with the good fetch before it. One row
+    per url, fetch and symbol that changed, with Change 'added' or
+    'removed'. A fetch that repeats its predecessor gives no rows. The
+    per-url ordering runs over fetch records (one row per page), and the
+    symbol comparison is a pair of anti joins on (page, symbol).
+    """
+    fetches = good_pages(pages).select("url", "page_id", "fetched_at")
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    pairs = fetches.withColumn("prev_id", F.lag("page_id").over(order)).where(F.col("prev_id").isNotNull())
+    symbols = listed_symbols(pages)
+    now = pairs.join(symbols, "page_id", "inner")
+    before = pairs.join(symbols.withColumnRenamed("page_id", "prev_id"), "prev_id", "inner")
+    added = now.join(before.select("page_id", "Ticker"), ["page_id", "Ticker"], "left_anti")
+    removed = before.join(now.select("page_id", "Ticker"), ["page_id", "Ticker"], "left_anti")
+    columns = ["url", "page_id", "fetched_at", "Ticker"]
+    return (added.select(*columns, F.lit("added").alias("Change"))
+            .unionByName(removed.select(*columns, F.lit("removed").alias("Change"))))

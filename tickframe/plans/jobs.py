@@ -367,6 +367,11 @@ def html_tables_any_markup(spark: SparkSession, tables: str) -> DataFrame:
     return html.all_table_cells(_read(spark, tables, "listing_pages"))
 
 
+def constituent_changes(spark: SparkSession, tables: str) -> DataFrame:
+    """Symbols added to or removed from each list between consecutive good fetches."""
+    return constituents.constituent_changes(_read(spark, tables, "listing_pages"))
+
+
 def run_load_constituents(store: Store, now: dt.datetime) -> int:
     """Replaces the store's tickers table from the newest good list pages; returns the rows loaded."""
     return store.replace("tickers", constituents.load_constituents(store.read("listing_pages"), now))

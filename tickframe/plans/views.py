@@ -92,7 +92,7 @@ def for_tickers(df: DataFrame, tickers: Iterable[str] | None) -> DataFrame:
     if tickers is None:
         return df
     symbols = sorted(set(tickers))
-    return df.where(F.col("Ticker").isin(symbols)) if symbols else df.limit(0)
+    return df.where(F.col("Ticker").isin(symbols)) if symbols else df.where(F.lit(False))
 
 
 def _recent(df: DataFrame, as_of: dt.date, months: int) -> DataFrame:
