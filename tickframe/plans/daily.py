@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.functions.prices import position_in
-from tickframe.operators.dedupe import dedupe_bars, one_per_ticker
+from tickframe.operators.dedupe import BAR_TIE_ORDER, dedupe_bars, one_per_ticker, pick_max
 from tickframe.operators.series import (
     daily_series,
     with_indicators,
@@ -60,10 +60,15 @@ def indicators(daily_bars: DataFrame, now: dt.datetime, **frames) -> DataFrame:
 
 
 def latest_bar(daily_bars: DataFrame, as_of: dt.date) -> DataFrame:
-    """Each ticker's newest bar dated on or before ``as_of``, with its age in days."""
-    upto = bars(daily_bars).where(F.col("Date") <= F.lit(as_of))
-    ranked = with_newest_rank(upto, "_rank").where(F.col("_rank") == 1)
-    return ranked.select(*BAR_COLUMNS, F.datediff(F.lit(as_of), F.col("Date")).alias("Age"))
+    """Each ticker's newest bar dated on or before ``as_of``, with its age in days.
+
+    The newest deduplicated bar is the maximum over (Date, then the
+    deduplication order), so one aggregate over the stored rows does both
+    steps. It combines map side: each task sends one row per ticker.
+    """
+    upto = daily_bars.select(*BAR_COLUMNS).where(F.col("Date") <= F.lit(as_of))
+    newest = pick_max(upto, ["Ticker"], ["Date", *BAR_TIE_ORDER])
+    return newest.select(*BAR_COLUMNS, F.datediff(F.lit(as_of), F.col("Date")).alias("Age"))
 
 
 def constituents(tickers: DataFrame) -> DataFrame:
@@ -102,11 +107,12 @@ def snapshot_from_tables(returns: DataFrame, indicator_table: DataFrame, tickers
                          now: dt.datetime) -> DataFrame:
     """The snapshot from stored returns and indicators tables.
 
-    Each table is reduced to its newest row per ticker before the two are
+    Each table is reduced to its newest row per ticker by an aggregate that
+    combines map side (each task sends one row per ticker), and the two are
     matched on (Ticker, Date), so the join runs on one row per ticker.
     """
-    latest = with_newest_rank(returns, "BarRank").where(F.col("BarRank") == 1)
-    ind = with_newest_rank(indicator_table, "BarRank").where(F.col("BarRank") == 1)
+    latest = pick_max(returns.select(*SNAPSHOT_BAR), ["Ticker"], ["Date"])
+    ind = pick_max(indicator_table.select("Ticker", "Date", *INDICATOR_VALUES), ["Ticker"], ["Date"])
     joined = latest.select(*SNAPSHOT_BAR).join(
         ind.select("Ticker", "Date", *INDICATOR_VALUES), ["Ticker", "Date"], "left")
     return snapshot_of(joined, tickers, now)
