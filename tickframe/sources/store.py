@@ -19,6 +19,7 @@ version wins. Old versions are left in place for readers still holding them.
 from __future__ import annotations
 
 import itertools
+import os
 import time
 import uuid
 
@@ -50,17 +51,30 @@ class Store:
         return cls(spark, f"{base}/run-{_stamp()}-{uuid.uuid4().hex[:8]}", sources)
 
     # -- file system -------------------------------------------------------
+    # Listings go through the Hadoop file system of the session, so they work
+    # on any store Spark can write to. A session without a JVM gateway (a
+    # remote client) falls back to the local file system.
     def _fs_path(self, path: str):
-        jvm = self.spark._jvm
+        jvm = getattr(self.spark, "_jvm", None)
+        if jvm is None:
+            return None, path.removeprefix("file:")
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
     def _exists(self, path: str) -> bool:
         fs, p = self._fs_path(path)
-        return bool(fs.exists(p))
+        return os.path.exists(p) if fs is None else bool(fs.exists(p))
+
+    def _is_dir(self, path: str) -> bool:
+        fs, p = self._fs_path(path)
+        return os.path.isdir(p) if fs is None else bool(fs.getFileStatus(p).isDirectory())
 
     def _committed_children(self, path: str) -> list[str]:
         fs, p = self._fs_path(path)
+        if fs is None:
+            if not os.path.isdir(p):
+                return []
+            return sorted(n for n in os.listdir(p) if os.path.exists(os.path.join(p, n, "_SUCCESS")))
         if not fs.exists(p):
             return []
         names = []
@@ -87,8 +101,7 @@ class Store:
         path = self.source_path(name)
         if path is None:
             raise FileNotFoundError(f"no landed table {name!r} in {self.sources}")
-        fs, p = self._fs_path(path)
-        if fs.getFileStatus(p).isDirectory():
+        if self._is_dir(path):
             return path
         return f"{path[:-1]}[{path[-1]}]"
 
