@@ -58,18 +58,29 @@ def constituent_changes(pages: DataFrame) -> DataFrame:
     Fetches of one url are ordered by fetch time (ties: page_id); each good
     fetch after the first is compared with the good fetch before it. One row
     per url, fetch and symbol that changed, with Change 'added' or
-    'removed'. A fetch that repeats its predecessor gives no rows. The
-    per-url ordering runs over fetch records (one row per page), and the
-    symbol comparison is a pair of anti joins on (page, symbol).
+    'removed'. A fetch that repeats its predecessor gives no rows.
+
+    The pages are read once: every listed symbol yields a "now" row for its
+    own fetch and a "before" row for the fetch that follows it, and one
+    aggregate on (fetch, symbol) sees which side a symbol is missing from.
+    The per-url ordering runs over fetch records only, one row per page.
     """
     fetches = good_pages(pages).select("url", "page_id", "fetched_at")
     order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
-    pairs = fetches.withColumn("prev_id", F.lag("page_id").over(order)).where(F.col("prev_id").isNotNull())
-    symbols = listed_symbols(pages)
-    now = pairs.join(symbols, "page_id", "inner")
-    before = pairs.join(symbols.withColumnRenamed("page_id", "prev_id"), "prev_id", "inner")
-    added = now.join(before.select("page_id", "Ticker"), ["page_id", "Ticker"], "left_anti")
-    removed = before.join(now.select("page_id", "Ticker"), ["page_id", "Ticker"], "left_anti")
-    columns = ["url", "page_id", "fetched_at", "Ticker"]
-    return (added.select(*columns, F.lit("added").alias("Change"))
-            .unionByName(removed.select(*columns, F.lit("removed").alias("Change"))))
+    links = fetches.select("url", "page_id", "fetched_at",
+                           F.lag("page_id").over(order).alias("prev_id"),
+                           F.lead("page_id").over(order).alias("next_id"))
+    symbols = listed_symbols(pages).join(links.select("page_id", "next_id"), "page_id", "inner")
+    sides = symbols.select("Ticker", F.explode(F.array(
+        F.struct(F.col("page_id").alias("page_id"), F.lit(True).alias("now")),
+        F.struct(F.col("next_id").alias("page_id"), F.lit(False).alias("now")))).alias("side"))
+    seen = (sides.where(F.col("side.page_id").isNotNull())
+            .groupBy(F.col("side.page_id").alias("page_id"), "Ticker")
+            .agg(F.max(F.col("side.now").cast("int")).alias("in_now"),
+                 F.max((~F.col("side.now")).cast("int")).alias("in_before")))
+    change = (F.when((F.col("in_now") == 1) & (F.col("in_before") == 0), F.lit("added"))
+              .when((F.col("in_now") == 0) & (F.col("in_before") == 1), F.lit("removed")))
+    compared = links.where(F.col("prev_id").isNotNull()).select("url", "page_id", "fetched_at")
+    return (seen.join(compared, "page_id", "inner")
+            .select("url", "page_id", "fetched_at", "Ticker", change.alias("Change"))
+            .where(F.col("Change").isNotNull()))

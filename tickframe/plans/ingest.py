@@ -92,13 +92,17 @@ def ingest_daily_rows(feed: DataFrame, daily_bars: DataFrame, tickers: DataFrame
 
 def missing_feed_report(feed: DataFrame, daily_bars: DataFrame, tickers: DataFrame,
                         as_of: dt.date, backfill_months: int = config.BACKFILL_MONTHS) -> DataFrame:
-    """Listed tickers whose landed feed holds nothing to append, with their fetch plan."""
-    plan = fetch_plan(tickers, daily_bars, as_of, backfill_months)
-    landed = feed.groupBy("Ticker").agg(F.count(F.lit(1)).alias("FeedRows"))
+    """Listed tickers whose landed feed holds nothing to append, with their fetch plan.
+
+    The plan is built once and measured, then serves both as the broadcast
+    side of the feed scan and as the list the report is drawn from.
+    """
+    plan = broadcast_if_small(fetch_plan(tickers, daily_bars, as_of, backfill_months))
     rows = normalize_daily_feed(feed).select("Ticker", "Date")
-    due = (rows.join(broadcast_if_small(plan.select("Ticker", "Start")), "Ticker", "inner")
+    due = (rows.join(plan.select("Ticker", "Start"), "Ticker", "inner")
            .where((F.col("Date") >= F.col("Start")) & (F.col("Date") <= F.lit(as_of)))
            .select("Ticker").distinct())
+    landed = feed.groupBy("Ticker").agg(F.count(F.lit(1)).alias("FeedRows"))
     missing = plan.join(due, "Ticker", "left_anti")
     return (missing.join(landed, "Ticker", "left")
             .select("Ticker", "Start", "IsNew", F.coalesce("FeedRows", F.lit(0)).cast("bigint").alias("FeedRows")))
