@@ -99,6 +99,8 @@ def test_general_reader_expands_spans_and_reads_unclosed_cells(spark):
     assert got[(0, 1, 1)] == (True, "b1") and got[(0, 1, 2)] == (True, "b2")
     assert [got[(0, 2, c)][1] for c in range(3)] == ["1", "2", "3"]
     assert got[(1, 0, 0)] == (False, "x")
+    labels = {r["col_index"]: r["column"] for r in pages.all_table_cells(df).where("table_index = 0").collect()}
+    assert labels == {0: "A", 1: "B / b1", 2: "B / b2"}
 
 
 def _load_by_hand(stored):
