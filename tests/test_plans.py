@@ -47,3 +47,9 @@ def test_intraday_dedupe_is_spread_over_ticker_and_instant(spark, sf001):
     text = plan(jobs.intraday_returns(spark, sf001))
     assert re.search(r"hashpartitioning\(Ticker#\d+, Datetime#\d+", text)
     assert not re.search(r"Exchange hashpartitioning\(Ticker#\d+, \d+\).*\n.*Window \[lag\(Close", text)
+
+
+def test_ranked_views_have_no_window_over_all_rows(spark, sf001):
+    for df in (jobs.rank_screener(spark, sf001), jobs.sectors_by_period(spark, sf001)):
+        text = plan(df)
+        assert "Window [" in text and not re.search(r"Window \[.*\], \[\], ", text)

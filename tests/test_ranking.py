@@ -1,0 +1,62 @@
+"""Range-split row numbering against a single ordered window, including NULLs, NaN and a hot value."""
+
+from __future__ import annotations
+
+import contextlib
+import io
+import re
+
+import pytest
+from pyspark.sql import Window
+from pyspark.sql import functions as F
+
+from tickframe.operators.ranking import SortKey, number_rows
+
+
+@pytest.fixture(scope="module")
+def rows(spark):
+    data = []
+    for i in range(300):
+        if i % 3 == 0:
+            value = 1.5                 # one value held by a third of the rows
+        elif i % 17 == 0:
+            value = None
+        elif i % 29 == 0:
+            value = float("nan")
+        else:
+            value = float((i * 37) % 101) - 50.0
+        data.append((f"T{i:04d}", value, i % 7))
+    return spark.createDataFrame(data, "Ticker string, Value double, Group int").repartition(5)
+
+
+def _brute(df, keys):
+    w = Window.orderBy(*[k.order() for k in keys])
+    return {r["Ticker"]: r["n"] for r in df.withColumn("n", F.row_number().over(w)).collect()}
+
+
+@pytest.mark.parametrize("descending,nulls_last", [(True, True), (False, True), (False, False), (True, False)])
+@pytest.mark.parametrize("per_range", [7, 40, 1_000])
+def test_numbers_match_one_ordered_window(rows, descending, nulls_last, per_range):
+    keys = [SortKey("Value", descending=descending, nulls_last=nulls_last), SortKey("Ticker")]
+    got = {r["Ticker"]: r["n"] for r in number_rows(rows, keys, "n", rows_per_range=per_range).collect()}
+    assert got == _brute(rows, keys)
+
+
+def test_three_keys_and_duplicate_bounds(rows):
+    keys = [SortKey("Group"), SortKey("Value", descending=True), SortKey("Ticker", descending=True)]
+    got = {r["Ticker"]: r["n"] for r in number_rows(rows, keys, "n", rows_per_range=5, max_ranges=64).collect()}
+    assert got == _brute(rows, keys)
+
+
+def test_empty_and_single_row_inputs(spark):
+    empty = spark.createDataFrame([], "Ticker string, Value double")
+    assert number_rows(empty, [SortKey("Value"), SortKey("Ticker")], "n").count() == 0
+    one = spark.createDataFrame([("A", None)], "Ticker string, Value double")
+    assert [r["n"] for r in number_rows(one, [SortKey("Value"), SortKey("Ticker")], "n").collect()] == [1]
+
+
+def test_each_range_is_numbered_by_its_own_window(rows):
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        number_rows(rows, [SortKey("Value"), SortKey("Ticker")], "n", rows_per_range=10).explain()
+    assert re.search(r"Window \[.*\], \[_range#\d+\], ", out.getvalue())

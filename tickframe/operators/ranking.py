@@ -1,0 +1,108 @@
+"""Global row numbers in a sort order, computed in tasks of bounded size.
+
+A window with an ORDER BY and no PARTITION BY moves every row into one task.
+:func:`number_rows` instead splits the rows into contiguous ranges of the sort
+order, numbers each range with its own window and shifts it by the number of
+rows in the ranges before it.
+
+The range bounds come from a sorted sample of the sort keys, which becomes a
+set of literals, so a row's range is a fixed function of the row: a plan that
+evaluates the rows twice (once for the per-range counts, once for the
+numbering) assigns each row to the same range both times. Rows that are equal
+on every sort key fall in one range, so the sort should end with a unique
+column.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+ROWS_PER_RANGE = 200_000      # aimed-for rows numbered by one task
+MAX_RANGES = 256              # ranges, and so literal bounds, at most
+SAMPLES_PER_RANGE = 32        # sampled keys behind each bound
+SAMPLE_SEED = 17
+
+
+@dataclass(frozen=True)
+class SortKey:
+    """One sort column: its direction and where its NULLs go."""
+
+    column: str
+    descending: bool = False
+    nulls_last: bool = True
+
+    def order(self) -> Column:
+        c = F.col(self.column)
+        if self.descending:
+            return c.desc_nulls_last() if self.nulls_last else c.desc_nulls_first()
+        return c.asc_nulls_last() if self.nulls_last else c.asc_nulls_first()
+
+    def before(self, value: object) -> Column:
+        """The row sorts strictly before ``value`` on this key."""
+        c = F.col(self.column)
+        if value is None:
+            return c.isNotNull() if self.nulls_last else F.lit(False)
+        beats = c > F.lit(value) if self.descending else c < F.lit(value)
+        return F.when(c.isNull(), F.lit(not self.nulls_last)).otherwise(beats)
+
+    def equal(self, value: object) -> Column:
+        return F.col(self.column).eqNullSafe(F.lit(value))
+
+
+def _before_bound(keys: list[SortKey], bound: tuple) -> Column:
+    """The row sorts strictly before ``bound`` on the keys, compared in turn."""
+    result = F.lit(False)
+    for key, value in reversed(list(zip(keys, bound))):
+        result = key.before(value) | (key.equal(value) & result)
+    return result
+
+
+def _bounds(df: DataFrame, keys: list[SortKey], rows_per_range: int,
+            max_ranges: int) -> list[tuple]:
+    """Sorted range bounds drawn from a sample of the keys (none for a single range)."""
+    total = df.count()
+    ranges = min(max_ranges, max(1, math.ceil(total / rows_per_range)))
+    if ranges == 1:
+        return []
+    fraction = min(1.0, ranges * SAMPLES_PER_RANGE / total)
+    names = [k.column for k in keys]
+    sample = (df.select(*names).sample(fraction=fraction, seed=SAMPLE_SEED)
+              .orderBy(*[k.order() for k in keys]).collect())
+    picked = []
+    for i in range(1, ranges):
+        row = sample[min(len(sample) - 1, i * len(sample) // ranges)]
+        bound = tuple(row[n] for n in names)
+        if not picked or picked[-1] != bound:
+            picked.append(bound)
+    return picked
+
+
+def number_rows(df: DataFrame, keys: list[SortKey], name: str = "RowNumber",
+                rows_per_range: int = ROWS_PER_RANGE,
+                max_ranges: int = MAX_RANGES) -> DataFrame:
+    """``df`` with ``name``: 1, 2, ... in the order of ``keys``.
+
+    Runs a count and a sample of the sort keys first (a few thousand keys at
+    most reach the driver). The per-range counts are at most ``max_ranges``
+    rows and are broadcast; each range is numbered by one task.
+    """
+    bounds = _bounds(df, keys, rows_per_range, max_ranges)
+    at_or_after = [F.when(_before_bound(keys, b), 0).otherwise(1) for b in bounds]
+    index = sum(at_or_after[1:], at_or_after[0]) if at_or_after else F.lit(0)
+    ranged = df.withColumn("_range", index.cast("int"))
+    counts = ranged.groupBy("_range").agg(F.count(F.lit(1)).alias("_rows"))
+    # Rows in every earlier range: each count is added to the ranges after it.
+    later = F.explode(F.sequence(F.col("_range") + 1, F.lit(len(bounds))))
+    offsets = (counts.where(F.col("_range") < len(bounds))
+               .select(later.alias("_range"), "_rows")
+               .groupBy("_range").agg(F.sum("_rows").alias("_offset")))
+    within = Window.partitionBy("_range").orderBy(*[k.order() for k in keys])
+    numbered = ranged.join(F.broadcast(offsets), "_range", "left")
+    return numbered.select(
+        *df.columns,
+        (F.row_number().over(within) + F.coalesce(F.col("_offset"), F.lit(0))).alias(name),
+    )

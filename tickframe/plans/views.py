@@ -11,13 +11,14 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe import config
 from tickframe.functions.display import candle_direction, gauge, percent, rounded
 from tickframe.functions.parse import months_back
 from tickframe.functions.prices import compounded, position_in
+from tickframe.operators.ranking import SortKey, number_rows
 from tickframe.plans.daily import attributes, constituents
 
 SCREENER_COLUMNS = [
@@ -176,8 +177,7 @@ def rank_screener(screener_rows: DataFrame, sector: str = ALL_SECTORS,
     if sort_by not in SORTABLE:
         raise ValueError(f"sort_by must be one of {SORTABLE}, not {sort_by!r}")
     rows = screener_by_sector(screener_rows, sector)
-    order = [F.desc_nulls_last(sort_by), F.asc("Ticker")]
-    ranked = rows.withColumn("Rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = number_rows(rows, [SortKey(sort_by, descending=True), SortKey("Ticker")], "Rank")
     return ranked.select("Rank", *SCREENER_COLUMNS).orderBy("Rank")
 
 
@@ -185,8 +185,7 @@ def sectors_by_period(sector_rows: DataFrame, period: str = "OneWeek_pct") -> Da
     """Sector returns numbered by one period, smallest first, NULLs last, ties by Sector."""
     if period not in PERIOD_COLUMNS:
         raise ValueError(f"period must be one of {PERIOD_COLUMNS}, not {period!r}")
-    order = [F.asc_nulls_last(period), F.asc("Sector")]
-    ranked = sector_rows.withColumn("Rank", F.row_number().over(Window.orderBy(*order)))
+    ranked = number_rows(sector_rows, [SortKey(period), SortKey("Sector")], "Rank")
     return ranked.select("Sector", "Rank", F.col(period).alias("Value"), *PERIOD_COLUMNS).orderBy("Rank")
 
 
