@@ -1 +1 @@
-"""Relational building blocks: deduplication, ticker windows, per-ticker summaries, bar resampling and data checks."""
+"""Relational building blocks: deduplication, ticker windows, per-ticker summaries, bar resampling, global row numbering and data checks."""
