@@ -60,3 +60,10 @@ def test_each_range_is_numbered_by_its_own_window(rows):
     with contextlib.redirect_stdout(out):
         number_rows(rows, [SortKey("Value"), SortKey("Ticker")], "n", rows_per_range=10).explain()
     assert re.search(r"Window \[.*\], \[_range#\d+\], ", out.getvalue())
+
+
+def test_ranked_views_keep_an_integer_rank(spark, sf001):
+    from tickframe.plans import jobs
+
+    for df in (jobs.rank_screener(spark, sf001), jobs.sectors_by_period(spark, sf001)):
+        assert df.schema["Rank"].dataType.typeName() == "integer"

@@ -178,7 +178,7 @@ def rank_screener(screener_rows: DataFrame, sector: str = ALL_SECTORS,
         raise ValueError(f"sort_by must be one of {SORTABLE}, not {sort_by!r}")
     rows = screener_by_sector(screener_rows, sector)
     ranked = number_rows(rows, [SortKey(sort_by, descending=True), SortKey("Ticker")], "Rank")
-    return ranked.select("Rank", *SCREENER_COLUMNS).orderBy("Rank")
+    return ranked.select(F.col("Rank").cast("int").alias("Rank"), *SCREENER_COLUMNS).orderBy("Rank")
 
 
 def sectors_by_period(sector_rows: DataFrame, period: str = "OneWeek_pct") -> DataFrame:
@@ -186,7 +186,7 @@ def sectors_by_period(sector_rows: DataFrame, period: str = "OneWeek_pct") -> Da
     if period not in PERIOD_COLUMNS:
         raise ValueError(f"period must be one of {PERIOD_COLUMNS}, not {period!r}")
     ranked = number_rows(sector_rows, [SortKey(period), SortKey("Sector")], "Rank")
-    return ranked.select("Sector", "Rank", F.col(period).alias("Value"), *PERIOD_COLUMNS).orderBy("Rank")
+    return ranked.select("Sector", F.col("Rank").cast("int").alias("Rank"), F.col(period).alias("Value"), *PERIOD_COLUMNS).orderBy("Rank")
 
 
 def ticker_metrics(screener_rows: DataFrame, tickers: Iterable[str] | None = None) -> DataFrame:
