@@ -7,11 +7,13 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, decontaminate, lines, quality, simhash, toxicity
+from tickframe.llm import bpe, decontaminate, licenses, lines, pii, quality, simhash, toxicity, warc
+from tickframe.llm.staging import shared_folder
 
 VOCABULARY = "word_bpe_49k.json"
 FOLDS = 5
@@ -76,3 +78,22 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: its SimHash fingerprint and the smallest id of its group."""
     found = simhash.groups(_read(spark, tables, "documents"))
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def personal_data(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: counts of personal data by kind, all spans, and a digest of those with a fixed form."""
+    found = pii.summary(_read(spark, tables, "documents"))
+    return found.select("doc_id", *[f"n_{k}" for k in pii.KINDS], F.sha2("base_spans", 256).alias("base_sha256"), "spans")
+
+
+def license_notices(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: the licences that it names."""
+    return _read(spark, tables, "documents").select("doc_id", licenses.licenses(F.col("text")).alias("licenses"))
+
+
+def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
+    """Write all pages into web archives, read these back, and tell each record's payload and type."""
+    folder = f"{shared_folder(spark)}/archive-{uuid.uuid4().hex}"
+    found = warc.read(warc.write(_read(spark, tables, "pages"), folder), folder)
+    return found.select("page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
+                        F.col("type").alias("record_type"), "refers_to")

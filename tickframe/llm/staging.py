@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that the driver and all executors share: the checkpoint folder, else the warehouse."""
+    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir") + "/_checkpoints"
+    return folder.rstrip("/")
+
+
 def staged(df: DataFrame) -> DataFrame:
     """``df`` written to the checkpoint folder and read from there.
 
@@ -14,10 +20,7 @@ def staged(df: DataFrame) -> DataFrame:
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
-        conf = df.sparkSession.conf
-        folder = conf.get("spark.checkpoint.dir", None) or (
-            conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints")
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(shared_folder(df.sparkSession))
     return df.checkpoint()
 
 
