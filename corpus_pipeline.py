@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe.llm import bpe, decontaminate, jobs, lines, simhash, toxicity
+from tickframe.llm.staging import shared_folder
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
@@ -55,8 +56,7 @@ STAGES = [
 
 def run(spark: SparkSession, tables: str) -> DataFrame:
     """All stages over ``documents``; each stage's output lies in the checkpoint folder."""
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.sql.warehouse.dir")
-    folder = f"{base.rstrip('/')}/corpus-{uuid.uuid4().hex}"
+    folder = f"{shared_folder(spark)}/corpus-{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{tables}/documents.parquet")
     for name, stage in STAGES:
         stage(spark, docs, tables).write.parquet(f"{folder}/{name}")
