@@ -27,6 +27,7 @@ from tickframe.llm.staging import staged
 
 GRAM = 16                        # words behind one hash
 SPAN = 32                        # words of the shortest run that is found and deleted
+PAIRS = 256                      # pairs of documents compared at a time
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
 
@@ -53,7 +54,7 @@ class _Lines:
         self.start, self.words = start, words
         self.close = end - blank[end - 1] if len(end) else end      # without the blank that ends the line
         self.rows = np.searchsorted(start, offsets)
-        self.hash = part.hashes(start, self.close).view(np.int64)
+        self.hash = (part.hashes(start, self.close) >> np.uint64(32)).astype(np.uint32).view(np.int32)
         self.part = part
 
     def selected(self) -> tuple[np.ndarray, np.ndarray]:
@@ -85,7 +86,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arra
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
 
 
-_SKETCH = pa.struct([("lines", pa.list_(pa.int64())), ("words", pa.list_(pa.int32())),
+_SKETCH = pa.struct([("lines", pa.list_(pa.int32())), ("words", pa.list_(pa.int16())),
                      ("at", pa.list_(pa.int32())), ("grams", pa.list_(pa.int64()))])
 
 
@@ -97,7 +98,8 @@ def _sketch(texts: pa.Array) -> pa.Array:
         row = np.searchsorted(found.rows, at, "right") - 1
         ends = np.searchsorted(at, found.rows)
         parts.append(pa.StructArray.from_arrays(
-            [_lists(found.hash, found.rows, pa.int64()), _lists(found.words, found.rows, pa.int32()),
+            [_lists(found.hash, found.rows, pa.int32()),
+             _lists(np.minimum(found.words, SPAN), found.rows, pa.int16()),
              _lists(at - found.rows[row], ends, pa.int32()), _lists(gram, ends, pa.int64())],
             ["lines", "words", "at", "grams"]))
     return pa.concat_arrays(parts) if parts else pa.array([], _SKETCH)
@@ -109,7 +111,7 @@ def _runs(lines: np.ndarray, words: np.ndarray, first: np.ndarray, shift: int) -
     same = np.zeros(high - low + 2, bool)
     same[1:-1] = lines[low:high] == first[low - shift:high - shift]
     edges = np.flatnonzero(same[1:] != same[:-1]) + low
-    total = np.concatenate([[0], np.cumsum(words)])
+    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
     starts, ends = edges[::2], edges[1::2]
     long = total[ends] - total[starts] >= SPAN
     return np.stack([starts[long], ends[long]], 1).ravel().tolist()
@@ -144,17 +146,17 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``sum`` is the text's hash; ``runs`` holds the first line and the line
     after the last of each run, in turn.
     """
+    # ``words`` counts up to ``SPAN`` in each line, which is all that a run's length needs.
     sketched = F.arrow_udf(
-        _sketch, "struct<lines: array<long>, words: array<int>, at: array<int>, grams: array<long>>")
+        _sketch, "struct<lines: array<int>, words: array<smallint>, at: array<int>, grams: array<long>>")
     extended = F.arrow_udf(_extended, "array<int>")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     sketch = staged(texts.select("id", F.xxhash64("text").alias("sum"), sketched("text").alias("s"))
                     .select("id", "sum", "s.*")).filter("size(at) > 0")
     place = F.explode(F.arrays_zip("at", "grams")).alias("p")
     picks = sketch.select("id", "sum", place).select("id", "sum", F.col("p.at").alias("at"), F.col("p.grams").alias("gram"))
-    first = picks.groupBy("gram").agg(F.min(F.struct("id", "sum", "at")).alias("first"),
-                                      F.max(F.struct("id", "sum", "at")).alias("last"))
-    first = first.filter("first != last").select("gram", "first")
+    first = picks.groupBy("gram").agg(F.min(F.struct("id", "sum", "at")).alias("first"), F.count("*").alias("n"))
+    first = first.filter("n > 1").select("gram", "first")
     later = picks.join(first, "gram").filter(F.struct("id", "sum", "at") != F.col("first"))
     offsets = later.select("id", "sum", F.col("first.id").alias("id0"), F.col("first.sum").alias("sum0"),
                            (F.col("at") - F.col("first.at")).alias("shift")).distinct()
@@ -163,7 +165,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     old = own.select(F.col("id").alias("id0"), F.col("sum").alias("sum0"), F.col("lines").alias("first"))
     beside = offsets.join(old, ["id0", "sum0"]).join(own, ["id", "sum"])
     runs = beside.select("id", "sum", extended("lines", "words", "first", "shift").alias("runs"))
-    return (runs.filter("size(runs) > 0").groupBy("id", "sum")
+    runs = staged(runs, batch=PAIRS).filter("size(runs) > 0")
+    return (runs.groupBy("id", "sum")
             .agg(F.flatten(F.collect_list("runs")).alias("runs")))
 
 

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_BATCH = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that the driver and all executors share: the checkpoint folder, else the warehouse."""
@@ -12,16 +14,26 @@ def shared_folder(spark: SparkSession) -> str:
     return folder.rstrip("/")
 
 
-def staged(df: DataFrame) -> DataFrame:
+def staged(df: DataFrame, batch: int | None = None) -> DataFrame:
     """``df`` written to the checkpoint folder and read from there.
 
+    ``batch`` is the number of rows that go to Python functions at a time, for
+    frames whose rows are large; without it the session's own number holds.
+
     The folder is the session's ``spark.checkpoint.dir``. Only a session that
     names none gets one, under its warehouse.
     """
     context = df.sparkSession.sparkContext
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_folder(df.sparkSession))
-    return df.checkpoint()
+    if batch is None:
+        return df.checkpoint()
+    conf, before = df.sparkSession.conf, df.sparkSession.conf.get(_BATCH, None)
+    conf.set(_BATCH, batch)
+    try:
+        return df.select("*").checkpoint()   # a new frame, planned under the setting
+    finally:
+        conf.unset(_BATCH) if before is None else conf.set(_BATCH, before)
 
 
 def bounded(df: DataFrame, key: str, limit: int) -> DataFrame:

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SPACE, WORD, SIGN = 0, 1, 2
-BLOCK_BYTES = 1 << 22            # texts are scanned in blocks of about this size
+BLOCK_BYTES = 1 << 20            # texts are scanned in blocks of about this size
 
 _P = np.uint64(0x9E3779B97F4A7C15)
 _P_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 1 << 64))
