@@ -87,7 +87,7 @@ def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Arra
 
 
 _SKETCH = pa.struct([("lines", pa.list_(pa.int32())), ("words", pa.list_(pa.int16())),
-                     ("at", pa.list_(pa.int32())), ("grams", pa.list_(pa.int64()))])
+                     ("at", pa.list_(pa.int32())), ("grams", pa.list_(pa.int64())), ("gaps", pa.list_(pa.int32()))])
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
@@ -96,12 +96,19 @@ def _sketch(texts: pa.Array) -> pa.Array:
         found = _Lines(part)
         at, gram = found.selected()
         row = np.searchsorted(found.rows, at, "right") - 1
-        ends = np.searchsorted(at, found.rows)
+        order = np.lexsort((at, gram, row))
+        at, gram, row = at[order], gram[order], row[order]
+        again = np.zeros(len(at), bool)
+        again[1:] = (row[1:] == row[:-1]) & (gram[1:] == gram[:-1])
+        gap = tokens.distinct(row[again] << 32 | (at[again] - at[np.flatnonzero(again) - 1]))
+        at, gram, row = at[~again], gram[~again], row[~again]
+        ends = np.searchsorted(row, np.arange(len(found.rows)))
         parts.append(pa.StructArray.from_arrays(
             [_lists(found.hash, found.rows, pa.int32()),
              _lists(np.minimum(found.words, SPAN), found.rows, pa.int16()),
-             _lists(at - found.rows[row], ends, pa.int32()), _lists(gram, ends, pa.int64())],
-            ["lines", "words", "at", "grams"]))
+             _lists(at - found.rows[row], ends, pa.int32()), _lists(gram, ends, pa.int64()),
+             _lists(gap & 0xFFFFFFFF, np.searchsorted(gap >> 32, np.arange(len(found.rows))), pa.int32())],
+            ["lines", "words", "at", "grams", "gaps"]))
     return pa.concat_arrays(parts) if parts else pa.array([], _SKETCH)
 
 
@@ -148,7 +155,7 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     """
     # ``words`` counts up to ``SPAN`` in each line, which is all that a run's length needs.
     sketched = F.arrow_udf(
-        _sketch, "struct<lines: array<int>, words: array<smallint>, at: array<int>, grams: array<long>>")
+        _sketch, "struct<lines: array<int>, words: array<smallint>, at: array<int>, grams: array<long>, gaps: array<int>>")
     extended = F.arrow_udf(_extended, "array<int>")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
     sketch = staged(texts.select("id", F.xxhash64("text").alias("sum"), sketched("text").alias("s"))
@@ -160,7 +167,8 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     later = picks.join(first, "gram").filter(F.struct("id", "sum", "at") != F.col("first"))
     offsets = later.select("id", "sum", F.col("first.id").alias("id0"), F.col("first.sum").alias("sum0"),
                            (F.col("at") - F.col("first.at")).alias("shift")).distinct()
-    # Only offsets to an earlier place count: another document, or further up in this one.
+    repeats = sketch.select("id", "sum", F.col("id").alias("id0"), F.col("sum").alias("sum0"), F.explode("gaps").alias("shift"))
+    offsets = offsets.union(repeats)
     own = sketch.select("id", "sum", "lines", "words").dropDuplicates(["id", "sum"])
     old = own.select(F.col("id").alias("id0"), F.col("sum").alias("sum0"), F.col("lines").alias("first"))
     beside = offsets.join(old, ["id0", "sum0"]).join(own, ["id", "sum"])
