@@ -14,6 +14,9 @@ if str(ROOT) not in sys.path:
     sys.path.insert(0, str(ROOT))
 
 os.environ.setdefault("TZ", "UTC")
+# The day on which the stored tables end.
+os.environ.setdefault("TICKFRAME_AS_OF", "2026-12-11")
+os.environ.setdefault("TICKFRAME_NOW", "2026-12-12T00:00:00Z")
 
 
 def data_dir() -> Path:

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from pyspark.sql import functions as F
 
 from tickframe import config, schemas
 from tickframe.plans import daily, views
 
+NOW = dt.datetime(2026, 12, 12, tzinfo=dt.timezone.utc)
+
 
 def _bars(spark, folder):
     return spark.read.schema(schemas.DAILY_BARS).parquet(f"{folder}/daily_bars.parquet")
@@ -17,7 +20,7 @@ def _tickers(spark, folder):
 
 
 def test_the_52_week_range_holds_the_close(spark, odd):
-    ind = daily.indicators(_bars(spark, odd), config.DEFAULT_NOW)
+    ind = daily.indicators(_bars(spark, odd), NOW)
     bad = ind.where(F.col("Close").isNotNull() & ((F.col("Low_52W") > F.col("Close")) | (F.col("Close") > F.col("High_52W"))))
     assert bad.count() == 0
 
@@ -34,7 +37,7 @@ def test_input_order_and_partitioning_do_not_change_results(spark, odd):
     for a, b in [
         (views.screener_of_series(daily.daily_series(daily.bars(bars)), tickers),
          views.screener_of_series(daily.daily_series(daily.bars(shuffled)), tickers.repartition(3))),
-        (daily.indicators(bars, config.DEFAULT_NOW), daily.indicators(shuffled, config.DEFAULT_NOW)),
+        (daily.indicators(bars, NOW), daily.indicators(shuffled, NOW)),
     ]:
         assert sorted(map(tuple, a.collect())) == sorted(map(tuple, b.collect()))
 

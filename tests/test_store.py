@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
+
 from tickframe.sources.store import Store
 
 
@@ -47,3 +49,18 @@ def test_listing_works_without_a_jvm_gateway(spark):
     remote = Store(_WithoutGateway(spark), store.location, sources)
     assert sorted(r[0] for r in remote.read("t").collect()) == [0, 1, 5]
     assert remote.landing_path("t") == f"{sources}/t.parquet"
+
+
+def test_replace_drops_earlier_batches_and_keeps_later_ones(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append("t", spark.range(3))
+    store.replace("t", spark.range(10, 12))
+    store.append("t", spark.range(20, 21))
+    assert sorted(r.id for r in store.read("t").collect()) == [10, 11, 20]
+
+
+def test_a_missing_table_is_an_error_except_bars(spark):
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    assert store.read("daily_bars").count() == 0
+    with pytest.raises(FileNotFoundError):
+        store.read("tickers")

@@ -4,21 +4,17 @@ Every job takes its business day (``as_of``) and its load stamp (``now``) as
 parameters, because the analytics are functions of the stored data and a
 fixed clock, never of the wall clock at the moment a query happens to run.
 When a caller passes neither, the session settings ``tickframe.as_of`` and
-``tickframe.now`` are used, and after them the business day of the current
-stored snapshot (``DEFAULT_AS_OF``), whose nightly run stamps at the
-following midnight UTC (``DEFAULT_NOW``).
+``tickframe.now`` are used, then the environment variables ``TICKFRAME_AS_OF``
+and ``TICKFRAME_NOW``, and after them the clock.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import SparkSession
 
-# Business day of the stored snapshot and the stamp of its nightly run.
-DEFAULT_AS_OF = dt.date(2026, 12, 11)
-DEFAULT_NOW = dt.datetime(2026, 12, 12, 0, 0, 0, tzinfo=dt.timezone.utc)
-
 AS_OF_KEY = "tickframe.as_of"
 NOW_KEY = "tickframe.now"
 STORE_KEY = "tickframe.store.dir"
@@ -76,9 +72,9 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def as_of_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.date:
-    """The business day: the argument, else the session setting, else the default."""
+    """The business day: the argument, else the settings, else today in UTC."""
     if as_of is None:
-        as_of = _conf(spark, AS_OF_KEY) or DEFAULT_AS_OF
+        as_of = _conf(spark, AS_OF_KEY) or os.environ.get("TICKFRAME_AS_OF") or dt.datetime.now(dt.timezone.utc).date()
     if isinstance(as_of, dt.datetime):
         return as_of.date()
     if isinstance(as_of, dt.date):
@@ -89,7 +85,7 @@ def as_of_date(spark: SparkSession, as_of: dt.date | str | None = None) -> dt.da
 def now_instant(spark: SparkSession, now: dt.datetime | str | None = None) -> dt.datetime:
     """The load stamp as an aware UTC instant."""
     if now is None:
-        now = _conf(spark, NOW_KEY) or DEFAULT_NOW
+        now = _conf(spark, NOW_KEY) or os.environ.get("TICKFRAME_NOW") or dt.datetime.now(dt.timezone.utc)
     if isinstance(now, str):
         text = now.strip().replace("Z", "+00:00")
         now = dt.datetime.fromisoformat(text)

@@ -275,13 +275,18 @@ def restated_bars(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.restated_bars(_read(spark, tables, "daily_feed"), daily.bars(_read(spark, tables, "daily_bars")))
 
 
+def _quarantine(store: Store, rejects: DataFrame) -> None:
+    """Appends the rejected rows that are not in the rejects table yet."""
+    store.append("rejects", rejects.exceptAll(store.read("rejects").select(*rejects.columns)))
+
+
 def run_ingest_daily(store: Store, as_of: dt.date, now: dt.datetime) -> int:
     """Appends the due daily bars to the store's ``daily_bars`` in one commit; returns the count.
 
     Unreadable feed rows are written to the rejects table first.
     """
     feed = store.read("daily_feed")
-    store.append("rejects", feeds.daily_rejects(feed))
+    _quarantine(store, feeds.daily_rejects(feed))
     rows = ingest.ingest_daily_rows(feed, store.read("daily_bars"), store.read("tickers"), as_of, now)
     return store.append("daily_bars", rows)
 
@@ -304,7 +309,7 @@ def run_ingest_intraday(store: Store, now: dt.datetime, cap: int = config.INTRAD
                         period_days: int = config.INTRADAY_PERIOD_DAYS) -> int:
     """Appends new intraday bars for the capped universe in one commit; returns the count."""
     feed = store.read("intraday_feed")
-    store.append("rejects", feeds.intraday_rejects(feed))
+    _quarantine(store, feeds.intraday_rejects(feed))
     rows = ingest.ingest_intraday_rows(feed, store.read("intraday_bars"), store.read("tickers"), now,
                                        cap, interval, period_days)
     return store.append("intraday_bars", rows)
@@ -373,8 +378,14 @@ def constituent_changes(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def run_load_constituents(store: Store, now: dt.datetime) -> int:
-    """Replaces the store's tickers table from the newest good list pages; returns the rows loaded."""
-    return store.replace("tickers", constituents.load_constituents(store.read("listing_pages"), now))
+    """Replaces the store's tickers table from the newest good list pages; returns the rows loaded.
+
+    Without a good page the old table stays and the load fails.
+    """
+    rows = constituents.load_constituents(store.read("listing_pages"), now)
+    if rows.isEmpty():
+        raise ValueError("no list page with constituents; the tickers table stays as it is")
+    return store.replace("tickers", rows)
 
 
 def load_constituents(spark: SparkSession, tables: str, now: dt.datetime | str | None = None) -> DataFrame:

@@ -29,6 +29,9 @@ from pyspark.sql.types import StructType
 
 from tickframe import config, schemas
 
+# Tables that start empty. Any other table that is missing is an error.
+MAY_BE_ABSENT = {"daily_bars", "intraday_bars", "rejects"}
+
 _COUNTER = itertools.count()
 
 
@@ -109,10 +112,23 @@ class Store:
         versions = [v for v in self._committed_children(f"{self.location}/{name}") if v.startswith("v-")]
         return f"{self.location}/{name}/{versions[-1]}" if versions else None
 
-    def batches(self, name: str) -> list[str]:
+    def all_batches(self, name: str) -> list[str]:
+        """Every committed batch, also those that a later version replaced."""
         root = f"{self.location}/{name}/_appends"
         return [f"{root}/{b}" for b in self._committed_children(root)]
 
+    def batches(self, name: str) -> list[str]:
+        """The committed batches that the current version does not replace."""
+        found, version = self.all_batches(name), self.current_version(name)
+        record = self._record(name, version) if version else None
+        if not found or not record or not self._exists(record + "/_SUCCESS"):
+            return found
+        replaced = {r.value for r in self.spark.read.text(record).collect()}
+        return [b for b in found if b.rsplit("/", 1)[-1] not in replaced]
+
+    def _record(self, name: str, version: str) -> str:
+        return f"{self.location}/{name}/_replaced/{version.rsplit('/', 1)[-1]}"
+
     def read(self, name: str, schema: StructType | None = None) -> DataFrame:
         """The current content of a table.
 
@@ -123,7 +139,7 @@ class Store:
         base = self.current_version(name) or self.source_path(name)
         paths = ([base] if base else []) + self.batches(name)
         if not paths:
-            if schema is None:
+            if schema is None or name not in MAY_BE_ABSENT:
                 raise FileNotFoundError(f"no table {name!r} in {self.location} or {self.sources}")
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
@@ -133,9 +149,17 @@ class Store:
 
     # -- writing ------------------------------------------------------------
     def replace(self, name: str, df: DataFrame) -> int:
-        """Publish ``df`` as the new content of ``name``; returns its row count."""
+        """Publish ``df`` as the new content of ``name``; returns its row count.
+
+        The batches committed so far are recorded as replaced before the new
+        version counts, so a batch still being written stays.
+        """
         obs = Observation(f"replace_{name}")
         path = f"{self.location}/{name}/v-{_stamp()}"
+        replaced = [(b.rsplit("/", 1)[-1],) for b in self.all_batches(name)]
+        if replaced:
+            (self.spark.createDataFrame(replaced, "value string").coalesce(1)
+             .write.mode("errorifexists").text(self._record(name, path)))
         df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
         return int(obs.get["rows"])
 

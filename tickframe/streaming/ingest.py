@@ -28,6 +28,7 @@ epochs have finished.
 from __future__ import annotations
 
 import datetime as dt
+import json
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -113,7 +114,12 @@ def intraday_stream_rows(feed_batch: DataFrame, store: Store, now: dt.datetime,
 
 
 def _committed(store: Store, table: str, tag: str) -> bool:
-    return any(p.rsplit("/", 1)[-1].endswith(tag) for p in store.batches(table))
+    return any(p.rsplit("/", 1)[-1].endswith(tag) for p in store.all_batches(table))
+
+
+def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that the checkpoint keeps for its stream; epochs count from 0 in each checkpoint."""
+    return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
 def _append_once(store: Store, table: str, tag: str, df: DataFrame) -> int:
@@ -137,7 +143,8 @@ def start_daily_stream(spark: SparkSession, store: Store, feed_path: str, checkp
     book = MarkBook(store, "daily_bars", "Date")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _append_once(store, "rejects", f"-e{epoch}", feeds.daily_rejects(batch))
+        own = f"-daily-{_stream_id(spark, checkpoint)}-e{epoch}"
+        _append_once(store, "rejects", own, feeds.daily_rejects(batch))
         rows = daily_stream_rows(batch, store, as_of, now, marks=book.marks()).persist()
         try:
             # Commit the feed batches in their own order, so that a restart in
@@ -148,7 +155,7 @@ def start_daily_stream(spark: SparkSession, store: Store, feed_path: str, checkp
                        .orderBy("_start", "batch_id").select("batch_id").collect())
             for (batch_id,) in ordered:
                 part = rows.where(F.col("batch_id") == F.lit(batch_id)).select(*DAILY_BAR_COLUMNS)
-                _append_once(store, "daily_bars", f"-e{epoch}-u{batch_id}", part)
+                _append_once(store, "daily_bars", f"{own}-u{batch_id}", part)
             book.publish()
         finally:
             rows.unpersist()
@@ -168,9 +175,10 @@ def start_intraday_stream(spark: SparkSession, store: Store, feed_path: str, che
     book = MarkBook(store, "intraday_bars", "Datetime")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        _append_once(store, "rejects", f"-e{epoch}", feeds.intraday_rejects(batch))
+        own = f"-intraday-{_stream_id(spark, checkpoint)}-e{epoch}"
+        _append_once(store, "rejects", own, feeds.intraday_rejects(batch))
         rows = intraday_stream_rows(batch, store, now, cap, interval, marks=book.marks())
-        _append_once(store, "intraday_bars", f"-e{epoch}", rows)
+        _append_once(store, "intraday_bars", own, rows)
         book.publish()
 
     stream = _file_stream(spark, feed_path, schemas.INTRADAY_FEED, max_files)
