@@ -4,8 +4,9 @@ Texts are read as lines; a line also ends after a sentence. The lines from
 one on that hold ``GRAM`` words have a hash, and of the hashes inside every
 stretch of ``SPAN`` words the smallest is selected (winnowing). Any two equal
 runs of whole lines with at least ``SPAN`` words therefore share a selected
-hash. Each selected hash is joined to its first position in the corpus, the
-two documents are laid side by side at that offset, and matches are extended
+hash. A document's first place with a selected hash is joined to the first one
+in the corpus, and its later places to the one before. The texts at both
+places are laid side by side, and matches are extended
 both ways over all equal lines. Runs of at least ``SPAN`` words that stand
 earlier elsewhere are deleted; the earliest copy always stays.
 
