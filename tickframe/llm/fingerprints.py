@@ -11,9 +11,11 @@ sample with the probability of their generalised Jaccard similarity: the sum
 of the smaller weights over the sum of the larger ones. A value belongs to one
 word and one t, so equal smallest values stand for equal samples.
 
-Instead of r and b, their products r * (1 - b) and r * b are drawn, which are
-independent and exponential: -ln(v) and -ln(w) for uniform v and w. The value
-is then c * v * exp(-r * t), and just c * v for the many words of weight one.
+For a weight of one, t is 0 and the value c * exp(-r * (1 - b)) is an
+exponential number. So a uniform number u is drawn for it, which stands for
+the value -ln(1 - u), and words of weight one are compared by u alone. For the
+others, exp(-r * b) is uniform too, and exp(-r * (1 - b)) is the share of the
+value in the sum of two exponential numbers.
 
 Everything is built-in column functions. Missing, empty and blank texts have
 no words; all their samples are empty, and they are fully alike.
@@ -27,26 +29,21 @@ from pyspark.sql import functions as F
 SAMPLES = 48
 TOGETHER = 4                     # samples drawn in one pass over a word
 MAX_POWER = 12                   # weights go up to 2 ** MAX_POWER
-# The quantile function of Gamma(2, 1) at s * s is close to s * polynomial(s) / (1.05 - s).
-_QUANTILE = [1.4742, -0.3814, -2.6076, 6.428, -7.4788, 2.8965]
 
 
-def _part(hash_: Column, k: int) -> Column:
-    """One of four uniform numbers between 0 and 1 from the bits of a hash."""
-    return (F.shiftrightunsigned(hash_, 16 * k).bitwiseAND(F.lit(0xFFFF)) + 0.5) / 65536.0
+def _uniform(bits: Column, n: int) -> Column:
+    """A number between 0 and 1 from ``n`` random bits."""
+    return (bits + 0.5) * 2.0 ** -n
 
 
 def _value(hash_: Column, log_weight: Column) -> Column:
-    """The value of a word in the sample that the hash belongs to."""
-    s = F.greatest(_part(hash_, 0), _part(hash_, 1))     # the root of a uniform number
-    curve = F.lit(_QUANTILE[-1])
-    for factor in reversed(_QUANTILE[:-1]):
-        curve = curve * s + factor
-    v = _part(hash_, 2)
-    w = F.ln(_part(hash_, 3))
-    r = -(F.ln(v) + w)
-    t = F.floor((log_weight - w) / r)
-    return s * curve / (1.05 - s) * v * F.when(log_weight == 0, 1.0).otherwise(F.exp(-r * t))
+    """The value of a word in the sample that the hash belongs to, as 1 - exp(-value)."""
+    u = _uniform(F.shiftrightunsigned(hash_, 12), 52)
+    more = F.xxhash64(hash_)
+    offset = -F.ln(_uniform(more.bitwiseAND(F.lit(0xFFFFFFFF)), 32))         # r * b
+    r = offset + F.log1p(F.ln(_uniform(F.shiftrightunsigned(more, 32), 32)) / F.log1p(-u))
+    room = log_weight + offset                                               # r * t is its whole part, in steps of r
+    return F.when(log_weight == 0, u).otherwise(1 - F.pow(1 - u, F.exp(room % r - room)))
 
 
 def word_weights(texts: DataFrame, text_col: str = "text") -> DataFrame:
