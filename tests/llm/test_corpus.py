@@ -60,6 +60,14 @@ def test_later_copies_of_a_passage_go(spark):
     assert kept == [texts[0], _text(7) + "\n" + _text(8), None, "", "short"]
 
 
+def test_passages_around_a_frequent_line_go(spark):
+    line = _text(9, 18).replace(".", "") + "."
+    passages = [f"{_text(20 + k, 17)}.\n{line}\n{_text(60 + k, 17)}." for k in range(20)]
+    texts = [line, *passages, *[f"{_text(100 + k)}.\n{p}" for k, p in enumerate(passages)]]
+    kept = [r.text for r in lines.without_repeats(_docs(spark, texts)).sort("doc_id").collect()]
+    assert kept == texts[:21] + [f"{_text(100 + k)}.\n" for k in range(20)]
+
+
 def test_benchmark_items_are_found(spark):
     items = [(k, _text(100 + k, 30)) for k in range(8)] + [(8, None), (9, "two words")]
     texts = [_text(1), _text(2) + " " + items[3][1] + " " + _text(4), None, "two words"]

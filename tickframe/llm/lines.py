@@ -1,14 +1,12 @@
 """Removes runs of lines that repeat an earlier part of the corpus.
 
-Texts are read as lines; a line also ends after a sentence. The lines from
-one on that hold ``GRAM`` words have a hash, and of the hashes inside every
-stretch of ``SPAN`` words the smallest is selected (winnowing). Any two equal
-runs of whole lines with at least ``SPAN`` words therefore share a selected
-hash. A document's first place with a selected hash is joined to the first one
-in the corpus, and its later places to the one before. The texts at both
-places are laid side by side, and matches are extended
-both ways over all equal lines. Runs of at least ``SPAN`` words that stand
-earlier elsewhere are deleted; the earliest copy always stays.
+Texts are read as lines; a line also ends after a sentence. From each line on,
+the fewest whole lines with at least ``SPAN`` words are a window, and so are
+the fewest ones up to each line. Every line of a run of at least ``SPAN`` words
+lies in a window inside that run. So each window is compared, by a hash of its
+lines, with the first equal one in the corpus, and all windows but the first
+are deleted; whole runs go, whatever stands around their copies. An earliest
+copy stays, except where it overlaps its own repeat.
 
 Documents come in the order of their ids. Repeated rows (same id and text)
 count as one document and get the same text. Texts that are missing or
@@ -26,11 +24,10 @@ from pyspark.sql import functions as F
 from tickframe.llm import tokens
 from tickframe.llm.staging import staged
 
-GRAM = 16                        # words behind one hash
 SPAN = 32                        # words of the shortest run that is found and deleted
-PAIRS = 256                      # pairs of documents compared at a time
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
+_SKETCH = pa.struct([("hashes", pa.list_(pa.int64())), ("places", pa.list_(pa.int64()))])
 
 
 class _Lines:
@@ -55,82 +52,34 @@ class _Lines:
         self.start, self.words = start, words
         self.close = end - blank[end - 1] if len(end) else end      # without the blank that ends the line
         self.rows = np.searchsorted(start, offsets)
-        self.hash = (part.hashes(start, self.close) >> np.uint64(32)).astype(np.uint32).view(np.int32)
         self.part = part
 
-    def selected(self) -> tuple[np.ndarray, np.ndarray]:
-        """Lines at which selected hashes begin, and these hashes."""
-        n = len(self.start)
-        if not n:
-            return np.zeros(0, np.int64), np.zeros(0, np.int64)
-        last = np.repeat(self.rows[1:], np.diff(self.rows))
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The windows in ascending order: first line, line after the last, and hash."""
+        line = np.arange(len(self.start))
+        sizes = np.diff(self.rows)
         before = np.concatenate([[0], np.cumsum(self.words)])
-        gram_end = np.searchsorted(before, before[:-1] + GRAM)
-        span_end = np.searchsorted(before, before[:-1] + SPAN)
-        line = np.arange(n)
-        gram = np.full(n, np.iinfo(np.int64).max)
-        whole = gram_end <= last
-        gram[whole] = self.part.hashes(self.start[whole], self.close[gram_end[whole] - 1]).view(np.int64)
-        at = line[span_end <= last]
-        best = at.copy()
-        for ahead in range(1, SPAN):
-            other = np.minimum(at + ahead, n - 1)
-            inside = gram_end[other] <= span_end[at]
-            if not inside.any():
-                break
-            best = np.where(inside & (gram[other] < gram[best]), other, best)
-        best = np.unique(best)
-        return best, gram[best]
-
-
-def _lists(values: np.ndarray, bounds: np.ndarray, kind: pa.DataType) -> pa.Array:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(values, kind))
-
-
-_SKETCH = pa.struct([("lines", pa.list_(pa.int32())), ("words", pa.list_(pa.int16())),
-                     ("at", pa.list_(pa.int32())), ("grams", pa.list_(pa.int64())), ("gaps", pa.list_(pa.int32()))])
+        end = np.searchsorted(before, before[:-1] + SPAN)
+        first = np.searchsorted(before, before[1:] - SPAN, "right") - 1
+        ahead, back = end <= np.repeat(self.rows[1:], sizes), first >= np.repeat(self.rows[:-1], sizes)
+        both = tokens.distinct(np.concatenate([line[ahead] << 32 | end[ahead], first[back] << 32 | line[back] + 1]))
+        first, end = both >> 32, both & 0xFFFFFFFF
+        return first, end, tokens.joined(self.part.hashes(self.start, self.close), first, end)
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
     parts = []
     for _, part in tokens.scan(texts, lower=False):
         found = _Lines(part)
-        at, gram = found.selected()
-        row = np.searchsorted(found.rows, at, "right") - 1
-        order = np.lexsort((at, gram, row))
-        at, gram, row = at[order], gram[order], row[order]
-        again = np.zeros(len(at), bool)
-        again[1:] = (row[1:] == row[:-1]) & (gram[1:] == gram[:-1])
-        gap = tokens.distinct(row[again] << 32 | (at[again] - at[np.flatnonzero(again) - 1]))
-        at, gram, row = at[~again], gram[~again], row[~again]
-        ends = np.searchsorted(row, np.arange(len(found.rows)))
+        first, end, hashes = found.windows()
+        bounds = pa.array(np.searchsorted(first, found.rows), pa.int32())
+        base = found.rows[np.searchsorted(found.rows, first, "right") - 1]
         parts.append(pa.StructArray.from_arrays(
-            [_lists(found.hash, found.rows, pa.int32()),
-             _lists(np.minimum(found.words, SPAN), found.rows, pa.int16()),
-             _lists(at - found.rows[row], ends, pa.int32()), _lists(gram, ends, pa.int64()),
-             _lists(gap & 0xFFFFFFFF, np.searchsorted(gap >> 32, np.arange(len(found.rows))), pa.int32())],
-            ["lines", "words", "at", "grams", "gaps"]))
+            [pa.ListArray.from_arrays(bounds, pa.array(hashes.view(np.int64))),
+             pa.ListArray.from_arrays(bounds, pa.array(first - base << 32 | end - base))], ["hashes", "places"]))
     return pa.concat_arrays(parts) if parts else pa.array([], _SKETCH)
 
 
-def _runs(lines: np.ndarray, words: np.ndarray, first: np.ndarray, shift: int) -> list[int]:
-    """Starts and ends, in turn, of the runs of ``lines`` that stand ``shift`` lines before in ``first``."""
-    low, high = max(shift, 0), min(len(lines), len(first) + shift)
-    same = np.zeros(high - low + 2, bool)
-    same[1:-1] = lines[low:high] == first[low - shift:high - shift]
-    edges = np.flatnonzero(same[1:] != same[:-1]) + low
-    total = np.concatenate([[0], np.cumsum(words, dtype=np.int64)])
-    starts, ends = edges[::2], edges[1::2]
-    long = total[ends] - total[starts] >= SPAN
-    return np.stack([starts[long], ends[long]], 1).ravel().tolist()
-
-
-def _extended(lines: pa.Array, words: pa.Array, first: pa.Array, shift: pa.Array) -> pa.Array:
-    rows = zip(lines, words, first, shift.to_pylist())
-    return pa.array([_runs(a.values.to_numpy(), b.values.to_numpy(), c.values.to_numpy(), s)
-                     for a, b, c, s in rows], pa.list_(pa.int32()))
-
-
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     out = texts.to_pylist()
     with_runs = [i for i, r in enumerate(runs) if r.is_valid and len(r)]
@@ -139,11 +88,10 @@ def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
         for k in range(len(part.offsets) - 1):
             low, high = part.offsets[k], part.offsets[k + 1]
             a, b = found.rows[k], found.rows[k + 1]
+            places = runs[with_runs[first + k]].values.to_numpy()
+            edges = np.bincount(places >> 32, minlength=b - a + 1) - np.bincount(places & 0xFFFFFFFF, minlength=b - a + 1)
             keep = np.ones(high - low, bool)
-            starts = np.append(found.start[a:b] - low, high - low)
-            marks = runs[with_runs[first + k]].values.to_numpy()
-            for s, e in zip(marks[::2], marks[1::2]):
-                keep[starts[s]:starts[e]] = False
+            keep[found.start[a] - low:] = np.repeat(np.cumsum(edges)[:-1] == 0, np.diff(np.append(found.start[a:b], high)))
             out[with_runs[first + k]] = part.data[low:high][keep].tobytes().decode()
     return pa.array(out, pa.string())
 
@@ -151,32 +99,21 @@ def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
 def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, sum, runs) per document with lines to delete.
 
-    ``sum`` is the text's hash; ``runs`` holds the first line and the line
-    after the last of each run, in turn.
+    ``sum`` is the text's hash; ``runs`` holds the windows to delete, each as its
+    first line in the upper and the line after its last in the lower 32 bits.
     """
-    # ``words`` counts up to ``SPAN`` in each line, which is all that a run's length needs.
-    sketched = F.arrow_udf(
-        _sketch, "struct<lines: array<int>, words: array<smallint>, at: array<int>, grams: array<long>, gaps: array<int>>")
-    extended = F.arrow_udf(_extended, "array<int>")
+    sketched = F.arrow_udf(_sketch, "struct<hashes: array<long>, places: array<long>>")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    sketch = staged(texts.select("id", F.xxhash64("text").alias("sum"), sketched("text").alias("s"))
-                    .select("id", "sum", "s.*")).filter("size(at) > 0")
-    place = F.explode(F.arrays_zip("at", "grams")).alias("p")
-    picks = sketch.select("id", "sum", place).select("id", "sum", F.col("p.at").alias("at"), F.col("p.grams").alias("gram"))
-    first = picks.groupBy("gram").agg(F.min(F.struct("id", "sum", "at")).alias("first"), F.count("*").alias("n"))
-    first = first.filter("n > 1").select("gram", "first")
-    later = picks.join(first, "gram").filter(F.struct("id", "sum", "at") != F.col("first"))
-    offsets = later.select("id", "sum", F.col("first.id").alias("id0"), F.col("first.sum").alias("sum0"),
-                           (F.col("at") - F.col("first.at")).alias("shift")).distinct()
-    repeats = sketch.select("id", "sum", F.col("id").alias("id0"), F.col("sum").alias("sum0"), F.explode("gaps").alias("shift"))
-    offsets = offsets.union(repeats)
-    own = sketch.select("id", "sum", "lines", "words").dropDuplicates(["id", "sum"])
-    old = own.select(F.col("id").alias("id0"), F.col("sum").alias("sum0"), F.col("lines").alias("first"))
-    beside = offsets.join(old, ["id0", "sum0"]).join(own, ["id", "sum"])
-    runs = beside.select("id", "sum", extended("lines", "words", "first", "shift").alias("runs"))
-    runs = staged(runs, batch=PAIRS).filter("size(runs) > 0")
-    return (runs.groupBy("id", "sum")
-            .agg(F.flatten(F.collect_list("runs")).alias("runs")))
+    sketch = staged(texts.select("id", F.xxhash64("text").alias("sum"), sketched("text").alias("s")))
+    windows = (sketch.select("id", "sum", F.explode(F.arrays_zip("s.hashes", "s.places")).alias("w"))
+               .select("id", "sum", F.col("w.hashes").alias("hash"), F.col("w.places").alias("place")))
+    # Most windows stand once, and only the others are sorted out. The small sides are stored
+    # before each join, so that Spark can split the windows of a frequent passage among tasks.
+    shared = staged(windows.groupBy("hash").count().filter("count > 1").select("hash"))
+    copies = staged(windows.join(shared, "hash"))
+    first = staged(copies.groupBy("hash").agg(F.min(F.struct("id", "sum", "place")).alias("first")))
+    later = copies.join(first, "hash").filter(F.struct("id", "sum", "place") != F.col("first"))
+    return later.groupBy("id", "sum").agg(F.collect_list("place").alias("runs"))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

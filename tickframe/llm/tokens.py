@@ -61,6 +61,14 @@ def _power_tables(n: int) -> list[np.ndarray]:
     return _powers
 
 
+def joined(values: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``values``, themselves hashes, from ``start`` to ``end``."""
+    powers, back = _power_tables(len(values))
+    sums = np.zeros(len(values) + 1, np.uint64)
+    np.cumsum(values * powers[:len(values)], out=sums[1:])
+    return mix((sums[end] - sums[start]) * back[start])
+
+
 @dataclass
 class Tokens:
     """The runs of one block of texts; ``rows`` bounds the runs of each text."""
