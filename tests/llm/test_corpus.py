@@ -8,6 +8,7 @@ import tempfile
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe.llm import bpe, decontaminate, fingerprints, licenses, lines, pii, simhash, warc
 
@@ -95,6 +96,29 @@ def test_personal_data_and_licences(spark):
     assert named[3] == ["MIT"] and not named[0] and not named[2]
 
 
+GNU = """    This program is free software{} you can redistribute it and/or modify
+    it under the terms of the GNU {} as published by
+    the Free Software Foundation{} either version {} of the License, or
+    (at your option) any later version.
+
+    This program is distributed in the hope that it will be useful,"""
+FULL_NOTICES = [
+    ("MIT", """The above copyright notice and this permission notice shall be included in all
+copies or substantial portions of the Software.
+
+THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
+IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
+FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"""),
+    ("GPL-3.0", GNU.format(":", "General Public License", ",", 3)),
+]
+
+
+def test_full_licence_notices(spark):
+    texts = [text for _, text in FULL_NOTICES]
+    found = _docs(spark, texts).sort("doc_id").select(licenses.licenses(F.col("text"))).collect()
+    assert [r[0] for r in found] == [[name] for name, _ in FULL_NOTICES]
+
+
 def test_fingerprints_estimate_the_likeness(spark):
     texts = [_text(1, 400), _text(1, 400), _text(1, 200) + " " + _text(2, 200), None, ""]
     found = [r.samples for r in fingerprints.samples(_docs(spark, texts), ["doc_id"]).sort("doc_id").collect()]

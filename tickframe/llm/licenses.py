@@ -13,6 +13,8 @@ licence; a licence named many times counts once.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -62,13 +64,14 @@ _HINT = "(?i)licen[sc]e|copyright|warrant|free software|CC BY"
 
 def rules() -> tuple[list[str], list[tuple[str, list[int]]]]:
     """The known sentences, numbered from 1, and the licences' lists of these numbers."""
+    # Without their openings, as in the texts.
     known: dict[str, int] = {}
     found = []
     for licence, names in NAMES.items():
         for name in [*names, licence.lower().translate(str.maketrans("-.", "  "))]:
             found.append((licence, [known.setdefault(name, len(known) + 1)]))
     for licence, sentences in NOTICES.items():
-        found.append((licence, [known.setdefault(s, len(known) + 1) for s in sentences]))
+        found.append((licence, [known.setdefault(re.sub(_OPENING, "", s), len(known) + 1) for s in sentences]))
     return list(known), found
 
 
