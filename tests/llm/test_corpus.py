@@ -96,6 +96,13 @@ def test_personal_data_and_licences(spark):
     assert named[3] == ["MIT"] and not named[0] and not named[2]
 
 
+def test_short_licence_notices(spark):
+    texts = {"Released under Apache-2.0.": "Apache-2.0", "Distributed under GPL version 3.": "GPL-3.0",
+             "Released under CC-BY-4.0.": "CC-BY-4.0"}
+    found = _docs(spark, texts).sort("doc_id").select(licenses.licenses(F.col("text"))).collect()
+    assert [r[0] for r in found] == [[name] for name in texts.values()]
+
+
 GNU = """    This program is free software{} you can redistribute it and/or modify
     it under the terms of the GNU {} as published by
     the Free Software Foundation{} either version {} of the License, or

@@ -59,7 +59,6 @@ NOTICES = {
         "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
     ],
 }
-_HINT = "(?i)licen[sc]e|copyright|warrant|free software|CC BY"
 
 
 def rules() -> tuple[list[str], list[tuple[str, list[int]]]]:
@@ -91,4 +90,4 @@ def licenses(text: Column) -> Column:
     read = F.array(identifiers(r"(?<=[.!?;])\s+|\s*\n\s*"), identifiers(r"(?<=[.!?;])\s+|\n\s*\n"))
     carried = F.flatten(F.transform(read, lambda r: F.filter(wanted, lambda w: r.contains(w["ids"]))))
     names = F.array_sort(F.array_distinct(F.transform(carried, lambda w: w["licence"])))
-    return F.when(text.rlike(_HINT), names).otherwise(F.array().cast("array<string>"))
+    return F.coalesce(names, F.array().cast("array<string>"))
