@@ -109,6 +109,22 @@ GNU = """    This program is free software{} you can redistribute it and/or modi
     (at your option) any later version.
 
     This program is distributed in the hope that it will be useful,"""
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+{}1. Redistributions of source code must retain the above copyright notice, this
+   list of conditions and the following disclaimer.
+{}2. Redistributions in binary form must reproduce the above copyright notice,
+   this list of conditions and the following disclaimer in the documentation
+   and/or other materials provided with the distribution.
+{}
+THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS"
+AND ANY EXPRESS OR IMPLIED WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE
+IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE
+DISCLAIMED. IN NO EVENT SHALL"""
+THIRD = """3. Neither the name of Example Inc. nor the names of its
+   contributors may be used to endorse or promote products derived from
+   this software without specific prior written permission.
+"""
 FULL_NOTICES = [
     ("MIT", """The above copyright notice and this permission notice shall be included in all
 copies or substantial portions of the Software.
@@ -117,6 +133,37 @@ THE SOFTWARE IS PROVIDED "AS IS", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR
 IMPLIED, INCLUDING BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY,
 FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT. IN NO EVENT SHALL THE"""),
     ("GPL-3.0", GNU.format(":", "General Public License", ",", 3)),
+    ("GPL-2.0", GNU.format(";", "General Public License", ";", 2)),
+    ("LGPL-3.0", GNU.format(":", "Lesser General Public License", ",", 3)),
+    ("AGPL-3.0", GNU.format(":", "Affero General Public License", ",", 3)),
+    ("Apache-2.0", """# Copyright 2020 Example
+#
+# Licensed under the Apache License, Version 2.0 (the "License");
+# you may not use this file except in compliance with the License.
+# You may obtain a copy of the License at
+#
+#     http://www.apache.org/licenses/LICENSE-2.0
+#
+# Unless required by applicable law"""),
+    ("Apache-2.0", """you may not use this file except in compliance with the License.
+You may obtain a copy of the License at
+
+    http://www.apache.org/licenses/LICENSE-2.0
+
+Unless required by applicable law"""),
+    ("BSD-2-Clause", BSD.format("", "", "")), ("BSD-2-Clause", BSD.format("\n", "\n", "")),
+    ("BSD-3-Clause", BSD.format("", "", THIRD)), ("BSD-3-Clause", BSD.format("\n", "\n", "\n" + THIRD)),
+    ("ISC", """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""),
+    ("MPL-2.0", """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""),
+    *[(f"CC-{kind.upper()}-4.0", f"""This work is licensed under the Creative Commons {name} 4.0
+International License. To view a copy of this license, visit
+http://creativecommons.org/licenses/{kind}/4.0/ or send a letter to Creative
+Commons, PO Box 1866, Mountain View, CA 94042, USA.""") for kind, name in [
+        ("by", "Attribution"), ("by-sa", "Attribution-ShareAlike"), ("by-nc", "Attribution-NonCommercial")]],
 ]
 
 

@@ -1,7 +1,8 @@
 """Recognises licence notices by their sentences.
 
-Sentences are put in lower case with single blanks for all other signs. A
-known sentence has an identifier; a licence's rule is an ordered list of
+Sentences are put in lower case with single blanks for all other signs, and
+lose openings that vary, such as the name of the program or its holder. Known
+notices are read in the same way as texts. A known sentence has an identifier; a licence's rule is an ordered list of
 identifiers, and a text carries the licence when its own identifiers hold the
 list without a gap. Everything is built-in column functions on one row, so
 nothing is shuffled.
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 # What short notices call each licence, by SPDX identifier.
 NAMES = {
-    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license"],
+    "Apache-2.0": ["apache license version 2 0", "apache license version 2 0 the license", "apache license 2 0", "apache 2 0 license"],
     "MIT": ["mit license"],
     "BSD-2-Clause": ["bsd 2 clause license", "simplified bsd license"],
     "BSD-3-Clause": ["bsd 3 clause license", "new bsd license"],
@@ -34,43 +35,94 @@ NAMES = {
     "CC-BY-SA-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
     "CC-BY-NC-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
 }
-_OPENING = ("^((this|the) (work|project|software|program|code|file) is )?"
-            "((licensed|released|distributed|available) under |spdx license identifier )?(the |a )?")
+_OPENING = ("^([0-9] )?(.* is free software (?=you can )|neither the name of .* nor the names of its contributors "
+            "|this software is provided by .* as is and any "
+            "|((this|the) (work|project|software|program|code|file) is )?"
+            "((licensed|released|distributed|available) under |spdx license identifier )?(the |a )?)")
+# Sentences end at these signs, before lists, and at line ends or at lines without words.
+_END = r"(?<=[.!?;])\s++(?!nor )|:\s+(?=[*#/-]|\(?[0-9][.)]\s)|"
+_ENDS = [_END + r"\s*\n\s*", _END + r"\n[\s*#/;-]*\n"]
+_NUMBER = "^[0-9]?$"              # what is left of a list's numbers
 
-# Longer notices, sentence by sentence.
+_BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that the \
+following conditions are met:
+
+1. Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.
+
+2. Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following \
+disclaimer in the documentation and/or other materials provided with the distribution.
+
+"""
+_ISC = ("Permission to use, copy, modify, {} distribute this software for any purpose with or without fee is hereby granted, "
+        "provided that the above copyright notice and this permission notice appear in all copies.")
+_APACHE = ("you may not use this file except in compliance with the License. You may obtain a copy of the License at{}"
+           "http://www.apache.org/licenses/LICENSE-2.0")
+
+
+def _gnu(name: str, version: int) -> list[str]:
+    """The header of GNU licences, in its usual wordings."""
+    start = f"you can redistribute it and/or modify it under the terms of the GNU {name}"
+    by = "as published by the Free Software Foundation"
+    ends = [f"either version {version} of the License, or (at your option) any later version.",
+            f"version {version} of the License.", f"version {version}."]
+    return [f"{start} {by}{sign} {end}" for sign in ",;" for end in ends] + [f"{start} version {version} {by}."]
+
+
+def _creative_commons(kind: str) -> list[str]:
+    """Where the licence can be read, as its notice tells it."""
+    return [f"To view a copy of this license, visit {web}://creativecommons.org/licenses/{kind}/4.0/{end}"
+            for web in ("http", "https")
+            for end in ("", " or send a letter to Creative Commons, PO Box 1866, Mountain View, CA 94042, USA.")]
+
+
+# The licences' standard notices; each of the texts is enough.
 NOTICES = {
-    "Apache-2.0": [
-        "you may not use this file except in compliance with the license",
-        "you may obtain a copy of the license at http www apache org licenses license 2 0",
-    ],
+    "Apache-2.0": [_APACHE.format(" "), _APACHE.format("\n\n")],
     "MIT": [
-        "the above copyright notice and this permission notice shall be included in all copies or substantial "
-        "portions of the software",
-        "the software is provided as is without warranty of any kind express or implied including but not limited "
-        "to the warranties of merchantability fitness for a particular purpose and noninfringement",
+        "The above copyright notice and this permission notice shall be included in all copies or substantial portions "
+        "of the Software.\n\nTHE SOFTWARE IS PROVIDED \"AS IS\", WITHOUT WARRANTY OF ANY KIND, EXPRESS OR IMPLIED, INCLUDING "
+        "BUT NOT LIMITED TO THE WARRANTIES OF MERCHANTABILITY, FITNESS FOR A PARTICULAR PURPOSE AND NONINFRINGEMENT.",
     ],
-    "GPL-3.0": [
-        "this program is free software you can redistribute it and or modify it under the terms of the gnu general "
-        "public license as published by the free software foundation either version 3 of the license or at your "
-        "option any later version",
+    "BSD-2-Clause": [
+        _BSD + "THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS \"AS IS\" AND ANY EXPRESS OR IMPLIED "
+        "WARRANTIES, INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR "
+        "PURPOSE ARE DISCLAIMED.",
     ],
+    "BSD-3-Clause": [
+        _BSD + "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or "
+        "promote products derived from this software without specific prior written permission.",
+    ],
+    "ISC": [_ISC.format("and/or"), _ISC.format("and")],
     "MPL-2.0": [
-        "this source code form is subject to the terms of the mozilla public license v 2 0",
-        "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
+        "Mozilla Public License, v. 2.0.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.",
     ],
+    "GPL-2.0": _gnu("General Public License", 2),
+    "GPL-3.0": _gnu("General Public License", 3),
+    "LGPL-3.0": _gnu("Lesser General Public License", 3),
+    "AGPL-3.0": _gnu("Affero General Public License", 3),
+    "CC-BY-4.0": _creative_commons("by"),
+    "CC-BY-SA-4.0": _creative_commons("by-sa"),
+    "CC-BY-NC-4.0": _creative_commons("by-nc"),
 }
 
 
+def _sentences(notice: str) -> list[str]:
+    """A known notice's sentences, read as ``licenses`` reads texts."""
+    plain = [re.sub(_OPENING, "", re.sub("[^a-z0-9]+", " ", s.lower()).strip()) for s in re.split(_ENDS[1], notice)]
+    return [s for s in plain if not re.search(_NUMBER, s)]
+
+
 def rules() -> tuple[list[str], list[tuple[str, list[int]]]]:
     """The known sentences, numbered from 1, and the licences' lists of these numbers."""
-    # Without their openings, as in the texts.
     known: dict[str, int] = {}
     found = []
     for licence, names in NAMES.items():
         for name in [*names, licence.lower().translate(str.maketrans("-.", "  "))]:
             found.append((licence, [known.setdefault(name, len(known) + 1)]))
-    for licence, sentences in NOTICES.items():
-        found.append((licence, [known.setdefault(re.sub(_OPENING, "", s), len(known) + 1) for s in sentences]))
+    for licence, notices in NOTICES.items():
+        for notice in notices:
+            found.append((licence, [known.setdefault(s, len(known) + 1) for s in _sentences(notice)]))
     return list(known), found
 
 
@@ -84,10 +136,10 @@ def licenses(text: Column) -> Column:
     def identifiers(sentence_end: str) -> Column:
         plain = F.transform(F.split(text, sentence_end), lambda s: F.regexp_replace(
             F.trim(F.regexp_replace(F.lower(s), "[^a-z0-9]+", " ")), _OPENING, ""))
-        own = F.array_join(F.transform(plain, lambda s: F.try_element_at(numbers, s)), " ", "0")
+        own = F.array_join(F.transform(F.filter(plain, lambda s: ~s.rlike(_NUMBER)), lambda s: F.try_element_at(numbers, s)), " ", "0")
         return F.concat(F.lit(" "), own, F.lit(" "))
 
-    read = F.array(identifiers(r"(?<=[.!?;])\s+|\s*\n\s*"), identifiers(r"(?<=[.!?;])\s+|\n\s*\n"))
+    read = F.array(*[identifiers(end) for end in _ENDS])
     carried = F.flatten(F.transform(read, lambda r: F.filter(wanted, lambda w: r.contains(w["ids"]))))
     names = F.array_sort(F.array_distinct(F.transform(carried, lambda w: w["licence"])))
     return F.coalesce(names, F.array().cast("array<string>"))
