@@ -173,6 +173,13 @@ def test_full_licence_notices(spark):
     assert [r[0] for r in found] == [[name] for name, _ in FULL_NOTICES]
 
 
+def test_words_weigh_as_often_as_they_stand(spark):
+    texts = ["a b a c a", "d " * 4999 + "d", None, ""]
+    found = fingerprints.word_weights(_docs(spark, texts)).collect()
+    assert sorted((r.doc_id, r.weight) for r in found) == [(0, 1), (0, 1), (0, 3), (1, 5000), (2, 1), (3, 1)]
+    assert {r.doc_id for r in found if r.word is None} == {2, 3}
+
+
 def test_fingerprints_estimate_the_likeness(spark):
     texts = [_text(1, 400), _text(1, 400), _text(1, 200) + " " + _text(2, 200), None, ""]
     found = [r.samples for r in fingerprints.samples(_docs(spark, texts), ["doc_id"]).sort("doc_id").collect()]

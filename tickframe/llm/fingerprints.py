@@ -1,8 +1,8 @@
 """Document fingerprints by consistent weighted sampling.
 
 A text is a weighted set: its words, each weighted by how often it stands
-there, rounded down to a power of two. For each sample, random numbers that depend on the word alone (r and c from a
-Gamma(2, 1) distribution, b uniform) turn the word's weight S into
+there. For each sample, random numbers that depend on the word alone (r and c
+from a Gamma(2, 1) distribution, b uniform) turn the word's weight S into
 
     t = floor(ln S / r + b),   value = c * exp(-r * (t - b + 1))
 
@@ -28,7 +28,6 @@ from pyspark.sql import functions as F
 
 SAMPLES = 48
 TOGETHER = 4                     # samples drawn in one pass over a word
-MAX_POWER = 12                   # weights go up to 2 ** MAX_POWER
 
 
 def _uniform(bits: Column, n: int) -> Column:
@@ -51,21 +50,23 @@ def word_weights(texts: DataFrame, text_col: str = "text") -> DataFrame:
 
     A row without words has one with the word NULL.
 
-    The hashes are sorted within the row, so equal words stand together, and
-    looking back 1, 3, 7, ... places from the last of them tells how many
-    there are. Nothing is shuffled.
+    The hashes are sorted within the row, so equal words stand together, and the
+    distance between the last ones of two neighbouring words is the exact count
+    of the second. Nothing is shuffled.
     """
     others = [c for c in texts.columns if c != text_col]
     words = F.split(F.lower(text_col), r"\s+")
     hashes = F.sort_array(F.transform(words, lambda w: F.xxhash64(w)))
-    each = texts.select(*others, hashes.alias("_all")).select(
-        *others, "_all", F.posexplode_outer("_all").alias("_at", "word"))
-    last = F.coalesce(F.get("_all", F.col("_at") + 1) != F.col("word"), F.lit(True))
-    weight = F.lit(1.0)
-    for power in range(1, MAX_POWER + 1):
-        weight = F.when(F.get("_all", F.col("_at") - ((1 << power) - 1)) == F.col("word"), 2.0 ** power).otherwise(weight)
-    blank = F.col("word") == F.xxhash64(F.lit(""))
-    return each.filter(last).select(*others, F.when(~blank, F.col("word")).alias("word"), weight.alias("weight"))
+    sorted_ = texts.select(*others, hashes.alias("_all"))
+    ends = F.filter(F.sequence(F.lit(1), F.size("_all")),
+                    lambda n: ~F.get("_all", n).eqNullSafe(F.get("_all", n - 1)))
+    ended = sorted_.select(*others, "_all", F.when(F.col("_all").isNotNull(), ends).alias("_ends"))
+    counted = F.transform("_ends", lambda end, k: F.struct(
+        F.get("_all", end - 1).alias("word"), (end - F.coalesce(F.get("_ends", k - 1), F.lit(0))).alias("weight")))
+    each = ended.select(*others, F.explode_outer(counted).alias("_each"))
+    word = F.col("_each.word")
+    return each.select(*others, F.when(word != F.xxhash64(F.lit("")), word).alias("word"),
+                       F.coalesce("_each.weight", F.lit(1)).cast("double").alias("weight"))
 
 
 def samples(texts: DataFrame, keys: list[str], text_col: str = "text") -> DataFrame:
