@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, decontaminate, licenses, lines, pii, quality, simhash, toxicity, warc
+from tickframe.llm import bpe, collocations, decontaminate, licenses, lines, pii, quality, simhash, toxicity, warc
 from tickframe.llm.staging import shared_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -97,3 +97,8 @@ def archived_pages(spark: SparkSession, tables: str) -> DataFrame:
     found = warc.read(warc.write(_read(spark, tables, "pages"), folder), folder)
     return found.select("page_id", F.col("length").alias("payload_bytes"), F.col("digest").alias("payload_digest"),
                         F.col("type").alias("record_type"), "refers_to")
+
+
+def phrases(spark: SparkSession, tables: str) -> DataFrame:
+    """Per language: the phrases whose words most often stand together, with their counts and scores."""
+    return collocations.collocations(_read(spark, tables, "documents"))

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,3 +33,13 @@ def bounded(df: DataFrame, key: str, limit: int) -> DataFrame:
         return df
     share = int(0.95 * limit / total * (1 << 30))
     return df.filter(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 30)) < share).limit(limit)
+
+
+def stored(df: DataFrame) -> DataFrame:
+    """``df`` written as Parquet to a new folder beside the checkpoints, and read from there.
+
+    Columns with few values take little room there, and joins know the table's size.
+    """
+    folder = f"{shared_folder(df.sparkSession)}/table-{uuid.uuid4().hex}"
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
