@@ -12,7 +12,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickframe.llm import bpe, collocations, decontaminate, licenses, lines, pii, quality, simhash, toxicity, warc
+from tickframe.llm import bpe, collocations, decontaminate, jaccard, licenses, lines, pii, quality, simhash, toxicity, warc
 from tickframe.llm.staging import shared_folder
 
 VOCABULARY = "word_bpe_49k.json"
@@ -80,6 +80,11 @@ def near_duplicates(spark: SparkSession, tables: str) -> DataFrame:
     return found.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def overlapping_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Per document: how many word shingles it has, and the smallest id of its group of near copies."""
+    return jaccard.groups(_read(spark, tables, "documents"))
+
+
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
     """Per document: counts of personal data by kind, all spans, and a digest of those with a fixed form."""
     found = pii.summary(_read(spark, tables, "documents"))
