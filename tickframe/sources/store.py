@@ -13,13 +13,21 @@ publish their results:
   from the table never runs ahead of rows that are missing.
 
 Folders are named by a monotonically increasing stamp; the newest committed
-version wins. Old versions are left in place for readers still holding them.
+version wins. Replaced data stays in place for readers still holding it, until
+``remove_replaced`` deletes it.
+
+A derived table can note which parts of its source it has taken in (``taken``),
+so a later run finds what is new, whoever wrote it. ``at`` gives the landed
+tables as they stood at an earlier instant.
 """
 
 from __future__ import annotations
 
+import copy
+import datetime as dt
 import itertools
 import os
+import shutil
 import time
 import uuid
 
@@ -30,7 +38,12 @@ from pyspark.sql.types import StructType
 from tickframe import config, schemas
 
 # Tables that start empty. Any other table that is missing is an error.
-MAY_BE_ABSENT = {"daily_bars", "intraday_bars", "rejects"}
+MAY_BE_ABSENT = {"daily_bars", "intraday_bars", "rejects", "indicators", "channel_alerts"}
+
+# When a row of a landed table arrived.
+ARRIVED = {"listing_pages": "fetched_at", "daily_feed": "landed_at", "intraday_feed": "fetched_at"}
+
+RETENTION = dt.timedelta(days=7)     # how long replaced data stays for readers still holding it
 
 _COUNTER = itertools.count()
 
@@ -39,6 +52,10 @@ def _stamp() -> str:
     return f"{time.time_ns():020d}{next(_COUNTER) % 1000:03d}"
 
 
+def _last(path: str) -> str:
+    return path.rstrip("/").rsplit("/", 1)[-1]
+
+
 class Store:
     """Landed tables under ``sources`` and job output under ``location``."""
 
@@ -46,6 +63,8 @@ class Store:
         self.spark = spark
         self.location = location.rstrip("/")
         self.sources = sources.rstrip("/") if sources else None
+        self.until: dt.datetime | None = None
+        self.made: list[str] = []
 
     @classmethod
     def fresh(cls, spark: SparkSession, sources: str, location: str | None = None) -> "Store":
@@ -64,7 +83,7 @@ class Store:
         p = jvm.org.apache.hadoop.fs.Path(path)
         return p.getFileSystem(self.spark._jsc.hadoopConfiguration()), p
 
-    def _exists(self, path: str) -> bool:
+    def exists(self, path: str) -> bool:
         fs, p = self._fs_path(path)
         return os.path.exists(p) if fs is None else bool(fs.exists(p))
 
@@ -88,11 +107,17 @@ class Store:
         return sorted(names)
 
     # -- reading ------------------------------------------------------------
+    def at(self, instant: dt.datetime) -> "Store":
+        """The same store, with its landed sources as they stood just before ``instant``."""
+        view = copy.copy(self)
+        view.until = instant
+        return view
+
     def source_path(self, name: str) -> str | None:
         if not self.sources:
             return None
         path = f"{self.sources}/{name}.parquet"
-        return path if self._exists(path) else None
+        return path if self.exists(path) else None
 
     def landing_path(self, name: str) -> str:
         """A path a file stream can watch for a landed table.
@@ -120,59 +145,109 @@ class Store:
     def batches(self, name: str) -> list[str]:
         """The committed batches that the current version does not replace."""
         found, version = self.all_batches(name), self.current_version(name)
-        record = self._record(name, version) if version else None
-        if not found or not record or not self._exists(record + "/_SUCCESS"):
-            return found
-        replaced = {r.value for r in self.spark.read.text(record).collect()}
-        return [b for b in found if b.rsplit("/", 1)[-1] not in replaced]
+        replaced = set(self._lines("_replaced", name, version)) if found and version else set()
+        return [b for b in found if _last(b) not in replaced]
+
+    def parts(self, name: str) -> list[str]:
+        """The folders and files that make up the table now: its version or landed base, and its batches."""
+        base = self.current_version(name) or self.source_path(name)
+        return ([base] if base else []) + self.batches(name)
+
+    def taken(self, name: str) -> list[str]:
+        """The parts of other tables that the derived table ``name`` has taken in so far."""
+        newest = sorted(self.parts(name), key=lambda p: _last(p)[2:], reverse=True)
+        return next((found for p in newest if (found := self._lines("_taken", name, p))), [])
+
+    def _lines(self, kind: str, name: str, part: str) -> list[str]:
+        path = f"{self.location}/{name}/{kind}/{_last(part)}"
+        if not self.exists(path + "/_SUCCESS"):
+            return []
+        return [r.value for r in self.spark.read.text(path).collect()]
 
-    def _record(self, name: str, version: str) -> str:
-        return f"{self.location}/{name}/_replaced/{version.rsplit('/', 1)[-1]}"
+    def _note(self, kind: str, name: str, part: str, lines: list[str]) -> None:
+        """Writes a short record about a part before the part itself counts."""
+        if lines:
+            (self.spark.createDataFrame([(line,) for line in lines], "value string").coalesce(1)
+             .write.mode("errorifexists").text(f"{self.location}/{name}/{kind}/{_last(part)}"))
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
-        """The current content of a table.
+    def read(self, name: str, schema: StructType | None = None, parts: list[str] | None = None) -> DataFrame:
+        """The current content of a table, or that of the given ``parts`` of it.
 
         The newest replaced version if there is one, else the landed base;
         plus every committed appended batch.
         """
         schema = schema or schemas.TABLES.get(name)
-        base = self.current_version(name) or self.source_path(name)
-        paths = ([base] if base else []) + self.batches(name)
-        if not paths:
-            if schema is None or name not in MAY_BE_ABSENT:
+        if parts is None:
+            parts = self.parts(name)
+            if not parts and (schema is None or name not in MAY_BE_ABSENT):
                 raise FileNotFoundError(f"no table {name!r} in {self.location} or {self.sources}")
+        if not parts:
             return self.spark.createDataFrame([], schema)
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.parquet(*paths)
+        df = reader.parquet(*parts)
+        if self.until is not None and name in ARRIVED:
+            df = df.where(F.col(ARRIVED[name]) < F.lit(self.until).cast("timestamp"))
+        return df
 
     # -- writing ------------------------------------------------------------
-    def replace(self, name: str, df: DataFrame) -> int:
+    def replace(self, name: str, df: DataFrame, over: list[str] | None = None, taken: list[str] | None = None) -> int:
         """Publish ``df`` as the new content of ``name``; returns its row count.
 
-        The batches committed so far are recorded as replaced before the new
-        version counts, so a batch still being written stays.
+        ``over`` lists the parts that ``df`` stands for, by default all present
+        ones. Batches committed since, or still being written, stay. ``taken``
+        lists the parts of other tables that ``df`` was built from.
         """
-        obs = Observation(f"replace_{name}")
         path = f"{self.location}/{name}/v-{_stamp()}"
-        replaced = [(b.rsplit("/", 1)[-1],) for b in self.all_batches(name)]
-        if replaced:
-            (self.spark.createDataFrame(replaced, "value string").coalesce(1)
-             .write.mode("errorifexists").text(self._record(name, path)))
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return int(obs.get["rows"])
-
-    def append(self, name: str, df: DataFrame, tag: str = "") -> int:
+        stays = set(self.batches(name)) - set(over) if over is not None else set()
+        self._note("_replaced", name, path, [_last(b) for b in self.all_batches(name) if b not in stays])
+        self._note("_taken", name, path, taken or [])
+        return self._write(path, df)
+
+    def append(self, name: str, df: DataFrame, tag: str = "", taken: list[str] | None = None) -> int:
         """Append ``df`` to ``name`` as one committed batch; returns the row count.
 
         ``tag`` ends the batch's folder name, so a caller can tell whether a
         batch it identifies (such as a stream epoch) is already committed.
+        ``taken`` lists all parts of other tables taken in with this batch.
 
         An empty batch commits an empty directory, which readers skip over
         at no cost; the count tells the caller whether anything landed.
         """
-        obs = Observation(f"append_{name}")
         path = f"{self.location}/{name}/_appends/b-{_stamp()}{tag}"
-        df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
-        return int(obs.get["rows"])
+        self._note("_taken", name, path, taken or [])
+        return self._write(path, df)
+
+    def _write(self, path: str, df: DataFrame) -> int:
+        rows = Observation()
+        df.observe(rows, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists").parquet(path)
+        self.made.append(path)
+        return int(rows.get["rows"])
+
+    def merge(self, name: str) -> int:
+        """Folds a table's version and batches into one new version; returns its row count.
+
+        Rows are taken over as they are. Batches committed meanwhile stay beside
+        the new version, and if the merge fails the table stays as it was.
+        """
+        parts = self.parts(name)
+        return self.replace(name, self.read(name, parts=parts), over=parts)
+
+    def remove_replaced(self, name: str, retention: dt.timedelta = RETENTION) -> list[str]:
+        """Deletes what the current version replaced at least ``retention`` ago; returns the folders.
+
+        Readers that began before the replacement have that long to finish.
+        Only folders that this store object wrote itself are deleted.
+        """
+        version = self.current_version(name)
+        if version is None or time.time_ns() - int(_last(version)[2:22]) < retention.total_seconds() * 1e9:
+            return []
+        used = set(self.parts(name))
+        old = [p for p in self.made if p.startswith(f"{self.location}/{name}/") and p not in used
+               and _last(p)[2:] < _last(version)[2:]]
+        for path in old:
+            fs, p = self._fs_path(path)
+            shutil.rmtree(p) if fs is None else fs.delete(p, True)
+            self.made.remove(path)
+        return old

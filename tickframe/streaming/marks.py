@@ -8,9 +8,9 @@ bar batches committed after it give the current marks, and after a
 micro-batch the folded result is published as the next version. The first
 micro-batch of a store builds the marks once from the stored table.
 
-Versions and batches are ordered by the stamps in their folder names, so a
-batch committed after a marks version is always counted, even when a job
-died between appending and publishing the marks.
+Each marks version notes the parts of the bar table that it counts. Any other
+part is added when the marks are read, so a batch is counted however late it was
+committed, even when a job died between appending and publishing the marks.
 """
 
 from __future__ import annotations
@@ -18,15 +18,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickframe import schemas
 from tickframe.sources.store import Store
 
 
-def _stamp(path: str) -> str:
-    name = path.rstrip("/").rsplit("/", 1)[-1]
-    return name[2:25]
-
-
 class MarkBook:
     """The marks of ``table``'s ``time_col`` per Ticker, maintained in ``store``."""
 
@@ -34,24 +28,23 @@ class MarkBook:
         self.store, self.table, self.time_col = store, table, time_col
         self.name = f"marks_{table}"
 
-    def _fold(self, df: DataFrame) -> DataFrame:
-        return df.groupBy("Ticker").agg(F.max(self.time_col).alias("Mark"))
+    def _fold(self, parts: list[str]) -> DataFrame:
+        bars = self.store.read(self.table, parts=parts)
+        return bars.groupBy("Ticker").agg(F.max(self.time_col).alias("Mark"))
 
-    def marks(self) -> DataFrame:
+    def marks(self, parts: list[str] | None = None) -> DataFrame:
         """Ticker, Mark: the latest stored time per ticker, counting every committed batch."""
+        parts = self.store.parts(self.table) if parts is None else parts
         version = self.store.current_version(self.name)
         if version is None:
-            return self._fold(self.store.read(self.table).select("Ticker", self.time_col))
-        since = _stamp(version)
-        newer = [b for b in self.store.batches(self.table) if _stamp(b) > since]
-        kept = self.store.spark.read.parquet(version)
+            return self._fold(parts)
+        kept, counted = self.store.spark.read.parquet(version), set(self.store.taken(self.name))
+        newer = [p for p in parts if p not in counted]
         if not newer:
             return kept
-        schema = schemas.TABLES[self.table]
-        appended = self.store.spark.read.schema(schema).parquet(*newer).select("Ticker", self.time_col)
-        folded = self._fold(appended)
-        return kept.unionByName(folded).groupBy("Ticker").agg(F.max("Mark").alias("Mark"))
+        return kept.unionByName(self._fold(newer)).groupBy("Ticker").agg(F.max("Mark").alias("Mark"))
 
     def publish(self) -> None:
         """Stores the current marks as a new version (one row per ticker)."""
-        self.store.replace(self.name, self.marks())
+        parts = self.store.parts(self.table)
+        self.store.replace(self.name, self.marks(parts), taken=parts)
