@@ -5,12 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
-from tickframe.plans import daily, jobs, refresh
+from tickframe.plans import daily, jobs, refresh, upkeep
 from tickframe.sources.store import Store
 
-from compare import assert_same_rows
-from tickframe.plans.sql import reference_sql
-
 AS_OF = dt.date(2026, 12, 11)
 NOW = dt.datetime(2026, 12, 12, tzinfo=dt.timezone.utc)
 
@@ -53,12 +50,20 @@ def test_failed_derived_step_skips_its_dependants(spark, sf001):
 
 def test_incremental_indicators_equal_a_full_rebuild(spark, sf001, odd):
     for folder in (sf001, odd):
-        df = refresh.incremental_indicators(spark, folder)
-        assert_same_rows(df, folder, reference_sql()["incremental_indicators"])
+        store = Store(spark, tempfile.mkdtemp(prefix="incremental-"), folder)
+        jobs.run_ingest_daily(store, AS_OF, NOW)
+        want = daily.indicators(store.read("daily_bars"), NOW)
+        key, columns = ["Ticker", "Date"], ["Close", *daily.INDICATOR_VALUES, "Updated"]
+        found = upkeep.incremental_indicators(spark, folder)
+        both = found.alias("a").join(want.alias("b"), key, "full")
+        same = " and ".join(f"(a.{c} <=> b.{c} or abs(a.{c} - b.{c}) <= 1e-9)" for c in columns[:-1])
+        assert found.count() == want.count() and both.where(f"not ({same} and a.Updated <=> b.Updated)").isEmpty()
 
 
 def test_second_ingest_leaves_indicators_unchanged(spark, sf001):
     store = Store(spark, tempfile.mkdtemp(prefix="incremental-"), sf001)
-    store.replace("indicators", daily.indicators(store.read("daily_bars"), NOW))
-    assert jobs.run_ingest_daily(store, AS_OF, NOW) > 0
-    assert jobs.run_ingest_daily(store, AS_OF, NOW) == 0
+    added = jobs.run_ingest_daily(store, AS_OF, NOW)
+    assert upkeep.catch_up_indicators(store, NOW).count() == store.read("daily_bars").select("Ticker", "Date").distinct().count()
+    assert added > 0 and jobs.run_ingest_daily(store, AS_OF, NOW) == 0
+    before = store.read("indicators").count()
+    assert upkeep.catch_up_indicators(store, NOW).isEmpty() and store.read("indicators").count() == before

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from tickframe import schemas
 from tickframe.plans.sql import reference_sql
 from tickframe.sources.store import Store
-from tickframe.streaming import ingest, latest
+from tickframe.streaming import alerts, ingest, latest
+from tickframe.streaming.ingest import drain
 
 from compare import assert_same_rows
 
@@ -105,3 +106,27 @@ def test_latest_prices_do_not_depend_on_the_split(spark, sf001):
     assert_same_rows(got.select(*latest.LATEST_COLUMNS), sf001, reference_sql()["stream_latest_prices"])
     batch = latest.latest_state(feed)
     assert sorted(map(tuple, batch.collect())) == sorted(map(tuple, got.select(*latest.LATEST_COLUMNS).collect()))
+
+
+def test_alerts_do_not_depend_on_how_the_stream_is_split(spark):
+    # Made-up responses: A leaves its channel upwards twice, B downwards, and one repeat arrives late.
+    day, zone = dt.date(2024, 1, 3), dt.timezone.utc
+    start = dt.datetime(2024, 1, 3, 15, tzinfo=zone)
+    feed = [(t, start + dt.timedelta(minutes=5 * k), c, start + dt.timedelta(minutes=5 * f)) for t, k, c, f in [
+        ("A", 0, 10.5, 1), ("A", 1, 99.0, 2), ("A", 1, 98.0, 2), ("A", 2, 97.0, 2), ("A", 1, 99.0, 9), ("A", 0, 1.0, 7),
+        ("B", 0, 1.0, 3), ("B", 3, float("nan"), 4), ("C", 0, 99.0, 1)]]
+    rows = [(1, t, at.strftime("%Y-%m-%dT%H:%M:%S+00:00"), c, c, c, c, 1.0, "5m", "1d", seen) for t, at, c, seen in feed]
+    bars = spark.createDataFrame([(t, day - dt.timedelta(days=3 - n), c, c + 1, c - 1, c, 1, start) for t in "AB"
+                                  for n, c in enumerate([10.0, 11.0, 10.0, 500.0])], schemas.DAILY_BARS)
+    want = {("A", "above", 2, 1, 99.0), ("A", "below", 7, 0, 1.0), ("B", "below", 3, 0, 1.0)}
+    for split in 1, 3, len(rows):
+        landing = tempfile.mkdtemp(prefix="landing-")
+        store = Store(spark, tempfile.mkdtemp(prefix="alerts-"))
+        checkpoint = tempfile.mkdtemp(prefix="checkpoint-")
+        store.replace("session_channels", alerts.session_channels(bars, day, start))
+        for k in range(split):       # each part lands after a stop of the stream
+            spark.createDataFrame(rows[k::split], schemas.INTRADAY_FEED).coalesce(1).write.mode("append").parquet(landing)
+            drain(alerts.start_channel_alerts(spark, store, landing, checkpoint))
+        found = {(r.Ticker, r.Signal, *[(x.replace(tzinfo=zone) - start).seconds // 300 for x in (r.RaisedAt, r.Datetime)], r.Price)
+                 for r in alerts.raised_alerts(store).collect()}
+        assert found == want

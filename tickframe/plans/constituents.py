@@ -21,14 +21,14 @@ def newest_good_fetches(pages: DataFrame) -> DataFrame:
     return good.join(newest.select("page_id"), "page_id", "left_semi")
 
 
-def load_constituents(pages: DataFrame, now: dt.datetime) -> DataFrame:
-    """One row per data row of the first table of each url's newest good fetch, stamped ``now``.
+def page_rows(pages: DataFrame) -> DataFrame:
+    """(page_id, row_index and the dimension's columns) per data row of each page's first table.
 
     Columns are named from the header row (see :func:`header_name`); cells
-    stay text as written, an empty cell is NULL, and rows of all urls are
-    combined with repeats kept. A header a page lacks gives NULLs.
+    stay text as written, and an empty cell is NULL. A header a page lacks
+    gives NULLs.
     """
-    cells = first_table_cells(newest_good_fetches(pages))
+    cells = first_table_cells(pages)
     headers = cells.where(F.col("row_index") == 0).select(
         "page_id", "col_index", header_name(F.col("raw")).alias("name"))
     data = cells.where(F.col("row_index") > 0).join(headers, ["page_id", "col_index"], "left")
@@ -37,10 +37,38 @@ def load_constituents(pages: DataFrame, now: dt.datetime) -> DataFrame:
         # The first column carrying this name; cells under other names are ignored.
         return F.min_by("text", F.when(F.col("name") == name, F.col("col_index"))).alias(name)
 
-    rows = data.groupBy("page_id", "row_index").agg(*[column(c) for c in DIMENSION_COLUMNS])
+    return data.groupBy("page_id", "row_index").agg(*[column(c) for c in DIMENSION_COLUMNS])
+
+
+def load_constituents(pages: DataFrame, now: dt.datetime) -> DataFrame:
+    """One row per data row of the first table of each url's newest good fetch, stamped ``now``.
+
+    Rows of all urls are combined with repeats kept.
+    """
+    rows = page_rows(newest_good_fetches(pages))
     return rows.select(*DIMENSION_COLUMNS, F.lit(now).cast("timestamp").alias("Updated"))
 
 
+def constituent_history(pages: DataFrame) -> DataFrame:
+    """Every version of each listed company, with the span over which its list showed it.
+
+    A version is a row whose cells stay exactly the same over an unbroken run
+    of good fetches of one url. It ends at the first good fetch that no longer
+    shows it, and has no end while the newest one does. In a run, the number
+    of the fetch and the number of the row's own appearance grow together, so
+    their difference names the run.
+    """
+    order = Window.partitionBy("url").orderBy("fetched_at", "page_id")
+    fetches = good_pages(pages).select("url", "page_id", "fetched_at", F.row_number().over(order).alias("_fetch"),
+                                       F.lead("fetched_at").over(order).alias("_next"))
+    shown = page_rows(pages).select("page_id", *DIMENSION_COLUMNS).distinct().join(fetches, "page_id")
+    content = ["url", *DIMENSION_COLUMNS]
+    seen = F.row_number().over(Window.partitionBy(*content).orderBy("_fetch"))
+    runs = shown.withColumn("_run", F.col("_fetch") - seen).groupBy(*content, "_run")
+    return (runs.agg(F.min_by("fetched_at", "_fetch").alias("ValidFrom"), F.max_by("_next", "_fetch").alias("ValidTo"))
+            .drop("_run"))
+
+
 def listed_symbols(pages: DataFrame) -> DataFrame:
     """(page_id, Ticker): the distinct symbols in the first table of every good fetch."""
     cells = first_table_cells(good_pages(pages))

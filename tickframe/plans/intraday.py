@@ -13,10 +13,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe import schemas
-from tickframe.functions.prices import simple_return
+from tickframe import config, schemas
+from tickframe.functions.prices import band, position_in, simple_return, true_range
 from tickframe.operators.dedupe import dedupe_bars, pick_max
+from tickframe.operators.series import with_indicators, with_newest_rank
 from tickframe.plans.daily import attributes
+from tickframe.plans.daily import bars as daily_bars_of
 
 INTRADAY_COLUMNS = [f.name for f in schemas.INTRADAY_BARS.fields]
 # Exchange time of the session; bar dates are trading dates in this zone.
@@ -104,3 +106,50 @@ def intraday_snapshot(stored: DataFrame, tickers: DataFrame) -> DataFrame:
     attrs = attributes(tickers, "Security", "GICS_Sector")
     return newest.join(attrs, "Ticker", "left").select(
         "Ticker", "Datetime", "Open", "High", "Low", "Close", "Volume", "Security", "GICS_Sector")
+
+
+def intraday_indicators(bars: DataFrame, atr_bars: int = config.ATR_BARS, band_atrs: float = config.BAND_ATRS,
+                        zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:
+    """Each bar's session high and low so far, average true range and channel bands.
+
+    Nothing carries over from another session, so the windows run per ticker
+    and session, and later bars never change earlier rows.
+    """
+    session = Window.partitionBy("Ticker", "Session").orderBy("Datetime")
+    so_far = session.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    df = (bars.withColumn("Session", trading_date(F.col("Datetime"), zone))
+          .withColumn("PrevClose", F.lag("Close").over(session))
+          .withColumn("TrueRange", true_range("High", "Low", "PrevClose"))
+          .withColumn("High_Session", F.max("Close").over(so_far))
+          .withColumn("Low_Session", F.min("Close").over(so_far))
+          .withColumn("ATR", F.avg("TrueRange").over(session.rowsBetween(1 - atr_bars, Window.currentRow))))
+    return df.select("Ticker", "Session", "Datetime", "Close", "High_Session", "Low_Session", "ATR",
+                     band("Close", "ATR", band_atrs).alias("KCUpper"), band("Close", "ATR", -band_atrs).alias("KCLower"))
+
+
+def live_screener(stored: DataFrame, daily_bars: DataFrame, tickers: DataFrame,
+                  zone: str = EXCHANGE_TIME_ZONE) -> DataFrame:
+    """Each ticker's newest intraday price set against its last earlier daily bar.
+
+    The daily bar is the latest one dated before the price's exchange date.
+    Its 52-week range is widened by the live price, so the position lies from
+    0 to 100. Bars from that date on are left out before the windows; frames
+    look back only, so the bar's indicators are the same.
+    """
+    live = (intraday_snapshot(stored, tickers).withColumnRenamed("Close", "LivePrice")
+            .select("Ticker", "Security", "GICS_Sector", "Datetime", "LivePrice"))
+    sessions = live.select("Ticker", trading_date(F.col("Datetime"), zone).alias("_session"))
+    earlier = daily_bars_of(daily_bars).join(sessions, "Ticker").where(F.col("Date") < F.col("_session"))
+    base = (with_newest_rank(with_indicators(earlier), "_rank").where("_rank = 1")
+            .select("Ticker", F.col("Date").alias("BaseDate"), F.col("Close").alias("BaseClose"),
+                    "High_52W", "Low_52W", "KCUpper", "KCLower"))
+    price = F.col("LivePrice")
+    known = price.isNotNull() & F.col("High_52W").isNotNull()
+    channel = (F.when(price > F.col("KCUpper"), "above").when(price < F.col("KCLower"), "below")
+               .when(price.isNotNull() & F.col("KCUpper").isNotNull(), "inside"))
+    return live.join(base, "Ticker", "left").select(
+        "Ticker", "Security", "GICS_Sector", "Datetime", "LivePrice", "BaseDate", "BaseClose",
+        (simple_return("LivePrice", "BaseClose") * 100).alias("Change_pct"),
+        F.when(known, position_in(price, F.least("Low_52W", "LivePrice"), F.greatest("High_52W", "LivePrice")))
+        .alias("Position_52W_pct"),
+        channel.alias("Channel"))

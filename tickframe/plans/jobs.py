@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickframe import config, schemas
 from tickframe.operators import quality
 from tickframe.operators.series import daily_series
-from tickframe.plans import constituents, daily, ingest, intraday, reports, views
+from tickframe.plans import actions, constituents, daily, ingest, intraday, reports, research, views
 from tickframe.sources import feeds, html
 from tickframe.sources.store import Store
 
@@ -109,6 +109,26 @@ def rejects_summary(spark: SparkSession, tables: str) -> DataFrame:
     return quality.rejects_summary(rejects)
 
 
+def restate_for_actions(spark: SparkSession, tables: str) -> DataFrame:
+    """The stored daily bars in prices that reflect all splits and dividends since they were stored."""
+    return actions.restated_for_actions(_read(spark, tables, "daily_bars"), _read(spark, tables, "daily_feed"))
+
+
+def sector_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Each sector's daily return and index level over the whole stored history."""
+    return research.sector_history(_read(spark, tables, "daily_bars"), _read(spark, tables, "tickers"))
+
+
+def risk_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Each ticker's volatility, beta and deepest fall over its latest year."""
+    return research.risk_report(_read(spark, tables, "daily_bars"), _read(spark, tables, "tickers"))
+
+
+def screener_backtest(spark: SparkSession, tables: str, measure: str = "OneMonth") -> DataFrame:
+    """Next month's mean returns of the stocks ranked by one screener measure, in five groups."""
+    return research.screener_backtest(_read(spark, tables, "daily_bars"), measure)
+
+
 # -- views ----------------------------------------------------------------------
 
 def _series(spark: SparkSession, tables: str) -> DataFrame:
@@ -275,7 +295,7 @@ def restated_bars(spark: SparkSession, tables: str) -> DataFrame:
     return ingest.restated_bars(_read(spark, tables, "daily_feed"), daily.bars(_read(spark, tables, "daily_bars")))
 
 
-def _quarantine(store: Store, rejects: DataFrame) -> None:
+def quarantine(store: Store, rejects: DataFrame) -> None:
     """Appends the rejected rows that are not in the rejects table yet."""
     store.append("rejects", rejects.exceptAll(store.read("rejects").select(*rejects.columns)))
 
@@ -286,7 +306,7 @@ def run_ingest_daily(store: Store, as_of: dt.date, now: dt.datetime) -> int:
     Unreadable feed rows are written to the rejects table first.
     """
     feed = store.read("daily_feed")
-    _quarantine(store, feeds.daily_rejects(feed))
+    quarantine(store, feeds.daily_rejects(feed))
     rows = ingest.ingest_daily_rows(feed, store.read("daily_bars"), store.read("tickers"), as_of, now)
     return store.append("daily_bars", rows)
 
@@ -309,7 +329,7 @@ def run_ingest_intraday(store: Store, now: dt.datetime, cap: int = config.INTRAD
                         period_days: int = config.INTRADAY_PERIOD_DAYS) -> int:
     """Appends new intraday bars for the capped universe in one commit; returns the count."""
     feed = store.read("intraday_feed")
-    _quarantine(store, feeds.intraday_rejects(feed))
+    quarantine(store, feeds.intraday_rejects(feed))
     rows = ingest.ingest_intraday_rows(feed, store.read("intraday_bars"), store.read("tickers"), now,
                                        cap, interval, period_days)
     return store.append("intraday_bars", rows)
@@ -355,6 +375,16 @@ def intraday_snapshot(spark: SparkSession, tables: str) -> DataFrame:
     return intraday.intraday_snapshot(_read(spark, tables, "intraday_bars"), _read(spark, tables, "tickers"))
 
 
+def intraday_indicators(spark: SparkSession, tables: str) -> DataFrame:
+    """Per stored 5-minute bar, its session's range so far, average true range and channel bands."""
+    return intraday.intraday_indicators(_intraday(spark, tables))
+
+
+def live_screener(spark: SparkSession, tables: str) -> DataFrame:
+    """Each ticker's newest 5-minute price against its last earlier daily bar."""
+    return intraday.live_screener(*[_read(spark, tables, t) for t in ("intraday_bars", "daily_bars", "tickers")])
+
+
 # -- list pages -----------------------------------------------------------------------
 
 def html_table_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -377,6 +407,11 @@ def constituent_changes(spark: SparkSession, tables: str) -> DataFrame:
     return constituents.constituent_changes(_read(spark, tables, "listing_pages"))
 
 
+def constituent_history(spark: SparkSession, tables: str) -> DataFrame:
+    """Every version of each listed company across the fetches of its list, with the span it held."""
+    return constituents.constituent_history(_read(spark, tables, "listing_pages"))
+
+
 def run_load_constituents(store: Store, now: dt.datetime) -> int:
     """Replaces the store's tickers table from the newest good list pages; returns the rows loaded.
 

@@ -1,18 +1,22 @@
-"""The nightly refresh and the incremental upkeep of the indicators table."""
+"""The nightly refresh of a store: loads, derived tables, and the views served from them.
+
+A store lasts from night to night. Each derived table is named by its refresh
+step and can also be rebuilt alone.
+"""
 
 from __future__ import annotations
 
 import datetime as dt
 import logging
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DateType, LongType, StringType, StructField, StructType
 
 from tickframe import config
-from tickframe.operators.series import with_indicators, with_newest_rank
-from tickframe.plans import daily, jobs
+from tickframe.plans import daily, jobs, views
 from tickframe.sources.store import Store
 
 log = logging.getLogger(__name__)
@@ -22,6 +26,51 @@ REPORT = StructType([
     StructField("status", StringType()),
     StructField("rows", LongType()),
 ])
+REBUILD_REPORT = StructType([
+    StructField("table", StringType()),
+    StructField("rebuilt", BooleanType()),
+    StructField("rows", LongType()),
+])
+NIGHT_REPORT = StructType([StructField("Night", DateType())] + [
+    StructField(name, LongType())
+    for name in ("Listed", "Appended", "StoredBars", "IndicatorRows", "SnapshotRows", "Rejected")])
+
+
+class Derived(NamedTuple):
+    """A table built from others: its name in the store, the derived tables it reads, and how it is built."""
+
+    table: str
+    needs: tuple[str, ...]
+    build: Callable[[Store, dt.datetime], DataFrame]
+
+
+DERIVED = {
+    "returns": Derived("prices_with_returns", (), lambda store, now: daily.prices_with_returns(
+        store.read("daily_bars"))),
+    "indicators": Derived("indicators", ("returns",), lambda store, now: daily.indicators_from_table(
+        store.read("prices_with_returns"), now)),
+    "snapshot_today": Derived("today_snapshot", ("returns", "indicators"), lambda store, now: daily.snapshot_from_tables(
+        store.read("prices_with_returns"), store.read("indicators"), store.read("tickers"), now)),
+    "agg_prices": Derived("agg_prices", ("returns",), lambda store, now: daily.agg_prices_from_table(
+        store.read("prices_with_returns"), store.read("tickers"))),
+    "agg_returns": Derived("agg_returns", ("returns",), lambda store, now: daily.agg_returns_from_table(
+        store.read("prices_with_returns"), store.read("tickers"))),
+}
+
+
+def rebuild(store: Store, name: str, now: dt.datetime) -> int:
+    """Replaces one derived table whole from what is stored now; returns its row count.
+
+    Sources that are out of date are used as they stand, no other table
+    changes, and if the rebuild fails the old table stays. The table notes
+    which bars it has taken in: those stored now for the returns, and for the
+    others those that the stored returns have taken in.
+    """
+    if name not in DERIVED:
+        raise ValueError(f"no derived table {name!r}; there are {', '.join(DERIVED)}")
+    step = DERIVED[name]
+    bars = store.parts("daily_bars") if name == "returns" else store.taken("prices_with_returns")
+    return store.replace(step.table, step.build(store, now), taken=bars)
 
 
 def refresh(store: Store, as_of: dt.date, now: dt.datetime) -> list[tuple[str, str, int | None]]:
@@ -43,38 +92,16 @@ def refresh(store: Store, as_of: dt.date, now: dt.datetime) -> list[tuple[str, s
             return
         try:
             rows = body()
-            report.append((name, "ok", rows))
+            report.append((name, "ok", None if name in DERIVED else rows))
         except Exception:
             log.exception("refresh step %s failed", name)
             failed.add(name)
             report.append((name, "error", None))
 
-    def returns() -> None:
-        store.replace("prices_with_returns", daily.prices_with_returns(store.read("daily_bars")))
-
-    def indicators() -> None:
-        store.replace("indicators", daily.indicators_from_table(store.read("prices_with_returns"), now))
-
-    def snapshot() -> None:
-        snap = daily.snapshot_from_tables(store.read("prices_with_returns"), store.read("indicators"),
-                                          store.read("tickers"), now)
-        store.replace("today_snapshot", snap)
-
-    def agg_prices() -> None:
-        store.replace("agg_prices", daily.agg_prices_from_table(store.read("prices_with_returns"),
-                                                                store.read("tickers")))
-
-    def agg_returns() -> None:
-        store.replace("agg_returns", daily.agg_returns_from_table(store.read("prices_with_returns"),
-                                                                  store.read("tickers")))
-
     step("tickers", (), lambda: jobs.run_load_constituents(store, now))
     step("daily_prices", (), lambda: jobs.run_ingest_daily(store, as_of, now))
-    step("returns", (), returns)
-    step("indicators", ("returns",), indicators)
-    step("snapshot_today", ("returns", "indicators"), snapshot)
-    step("agg_prices", ("returns",), agg_prices)
-    step("agg_returns", ("returns",), agg_returns)
+    for name, derived in DERIVED.items():
+        step(name, derived.needs, lambda name=name: rebuild(store, name, now))
     return report
 
 
@@ -86,47 +113,57 @@ def refresh_all(spark: SparkSession, tables: str, as_of: dt.date | str | None =
     return spark.createDataFrame(report, REPORT)
 
 
-def update_indicators(store: Store, appended: DataFrame, now: dt.datetime,
-                      high_low_bars: int = config.HIGH_LOW_BARS, atr_bars: int = config.ATR_BARS) -> int:
-    """Appends the indicator rows of newly appended bars to the store's indicators table.
+def served_screener(store: Store) -> DataFrame:
+    """The screener from the published snapshot and returns tables alone.
 
-    Frames look back only, and appended bars are later than every stored bar
-    of their ticker, so no stored row's frames reach a new bar: those rows
-    keep their values. A new bar's frames need at most the ticker's last
-    ``max(high_low_bars, atr_bars) - 1`` stored bars, so only those, and only
-    for tickers that received bars, are read back as context. Returns the
-    number of indicator rows appended.
-    """
-    context_bars = max(high_low_bars, atr_bars) - 1
-    new = appended.select(*daily.BAR_COLUMNS)
-    touched = new.select("Ticker").distinct()
-    stored = daily.bars(store.read("daily_bars").join(new.select("Ticker", "Date"), ["Ticker", "Date"], "left_anti"))
-    context = (with_newest_rank(stored.join(touched, "Ticker", "left_semi"), "_rank")
-               .where(F.col("_rank") <= context_bars).drop("_rank"))
-    marks = context.groupBy("Ticker").agg(F.max("Date").alias("_mark"))
-    frames = with_indicators(context.withColumn("_new", F.lit(False))
-                             .unionByName(new.withColumn("_new", F.lit(True))),
-                             high_low_bars=high_low_bars, atr_bars=atr_bars)
-    fresh = (frames.where(F.col("_new")).join(marks, "Ticker", "left")
-             .where(F.col("_mark").isNull() | (F.col("Date") > F.col("_mark"))))
-    rows = fresh.withColumn("Updated", F.lit(now).cast("timestamp")).select(*daily.INDICATOR_COLUMNS)
-    return store.append("indicators", rows)
-
-
-def incremental_indicators(spark: SparkSession, tables: str, as_of: dt.date | str | None = None,
-                           now: dt.datetime | str | None = None) -> DataFrame:
-    """Builds the indicators table, ingests the daily feed, then updates the table in place.
-
-    The result is the stored indicators table after the update, which equals
-    a full rebuild over the grown bar table.
+    Bars stored since the last refresh don't show. A missing table is an error.
     """
+    return views.screener(store.read("today_snapshot"), store.read("agg_returns"))
+
+
+def published_screener(spark: SparkSession, tables: str, as_of: dt.date | str | None = None,
+                       now: dt.datetime | str | None = None) -> DataFrame:
+    """Refreshes a store over the given tables and serves the screener from what it published."""
+    store = Store.fresh(spark, tables)
+    refresh(store, config.as_of_date(spark, as_of), config.now_instant(spark, now))
+    return served_screener(store)
+
+
+def rebuild_derived_table(spark: SparkSession, tables: str, table: str = "returns", as_of: dt.date | str | None = None,
+                          now: dt.datetime | str | None = None) -> DataFrame:
+    """Rebuilds one derived table of a store whose bars have grown since; reports all their row counts."""
+    if table not in DERIVED:
+        raise ValueError(f"no derived table {table!r}; there are {', '.join(DERIVED)}")
     day, stamp = config.as_of_date(spark, as_of), config.now_instant(spark, now)
     store = Store.fresh(spark, tables)
-    if store.current_version("indicators") is None:
-        store.replace("indicators", daily.indicators(store.read("daily_bars"), stamp))
-    before = set(store.batches("daily_bars"))
-    if jobs.run_ingest_daily(store, day, stamp):
-        paths = [p for p in store.batches("daily_bars") if p not in before]
-        appended = spark.read.schema(store.read("daily_bars").schema).parquet(*paths)
-        update_indicators(store, appended, stamp)
-    return store.read("indicators")
+    for name in DERIVED:
+        rebuild(store, name, stamp)
+    jobs.run_ingest_daily(store, day, stamp)
+    rebuild(store, table, stamp)
+    report = [(name, name == table, store.read(step.table).count()) for name, step in DERIVED.items()]
+    return spark.createDataFrame(report, REBUILD_REPORT)
+
+
+def landed_nights(store: Store) -> list[dt.date]:
+    """The UTC dates on which daily feed files landed, ascending: one per night, whatever the feed's size."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("landed_at") / 86400).cast("int"))
+    return [r.night for r in store.read("daily_feed").select(day.alias("night")).distinct().sort("night").collect()]
+
+
+def run_night(store: Store, night: dt.date) -> tuple[dt.date, int, int, int, int, int, int]:
+    """Refreshes ``store`` as it would have run at the end of ``night``, and counts what it then holds.
+
+    Only pages and feed rows that had arrived by then are seen. Running the
+    same night again appends and rejects nothing more.
+    """
+    now = dt.datetime.combine(night + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    appended = dict((step, rows) for step, _, rows in refresh(store.at(now), night, now))["daily_prices"]
+    return (night, store.read("tickers").select("Ticker").where("Ticker is not null").distinct().count(), appended or 0,
+            store.read("daily_bars").select("Ticker", "Date").distinct().count(), store.read("indicators").count(),
+            store.read("today_snapshot").count(), store.read("rejects").where("source = 'daily_feed'").count())
+
+
+def replay_nights(spark: SparkSession, tables: str) -> DataFrame:
+    """Runs the refresh for each landed night in order on one lasting store; one row of counts per night."""
+    store = Store.fresh(spark, tables)
+    return spark.createDataFrame([run_night(store, night) for night in landed_nights(store)], NIGHT_REPORT)

@@ -11,14 +11,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe import config
 from tickframe.functions.display import candle_direction, gauge, percent, rounded
 from tickframe.functions.parse import months_back
 from tickframe.functions.prices import compounded, position_in
-from tickframe.operators.ranking import SortKey, number_rows
 from tickframe.plans.daily import attributes, constituents
 
 SCREENER_COLUMNS = [
@@ -171,22 +170,41 @@ def screener_by_sector(screener_rows: DataFrame, sector: str = ALL_SECTORS) -> D
     return screener_rows.where(F.col("GICS_Sector") == F.lit(sector))
 
 
+def ranked_by(rows: DataFrame, value: str, tie: str) -> DataFrame:
+    """Adds Rank: 1 for the largest ``value``, NULLs last, ties by ``tie``.
+
+    A row's rank is the number of rows with a larger value, plus its place
+    among those with the same one. So only the distinct values are put in
+    order in one task, and both steps read the rows from one shuffle.
+    """
+    spread = rows.repartition(value)
+    larger = Window.orderBy(F.desc_nulls_last("_value")).rowsBetween(Window.unboundedPreceding, -1)
+    before = (spread.groupBy(F.col(value).alias("_value")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_value", F.coalesce(F.sum("_n").over(larger), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(value).orderBy(tie))
+    numbered = spread.withColumn("_place", place)
+    return (numbered.join(before, F.col(value).eqNullSafe(F.col("_value")))
+            .select((F.col("_before") + F.col("_place")).cast("int").alias("Rank"), *rows.columns))
+
+
 def rank_screener(screener_rows: DataFrame, sector: str = ALL_SECTORS,
                   sort_by: str = "OneMonth_pct") -> DataFrame:
     """The sector's screener rows numbered by ``sort_by``, largest first, NULLs last, ties by Ticker."""
     if sort_by not in SORTABLE:
         raise ValueError(f"sort_by must be one of {SORTABLE}, not {sort_by!r}")
     rows = screener_by_sector(screener_rows, sector)
-    ranked = number_rows(rows, [SortKey(sort_by, descending=True), SortKey("Ticker")], "Rank")
-    return ranked.select(F.col("Rank").cast("int").alias("Rank"), *SCREENER_COLUMNS).orderBy("Rank")
+    return ranked_by(rows, sort_by, "Ticker").select("Rank", *SCREENER_COLUMNS).orderBy("Rank")
 
 
 def sectors_by_period(sector_rows: DataFrame, period: str = "OneWeek_pct") -> DataFrame:
-    """Sector returns numbered by one period, smallest first, NULLs last, ties by Sector."""
+    """Sector returns numbered by one period, smallest first, NULLs last, ties by Sector.
+
+    There are few sectors, so one ordered window numbers them all.
+    """
     if period not in PERIOD_COLUMNS:
         raise ValueError(f"period must be one of {PERIOD_COLUMNS}, not {period!r}")
-    ranked = number_rows(sector_rows, [SortKey(period), SortKey("Sector")], "Rank")
-    return ranked.select("Sector", F.col("Rank").cast("int").alias("Rank"), F.col(period).alias("Value"), *PERIOD_COLUMNS).orderBy("Rank")
+    rank = F.row_number().over(Window.orderBy(F.asc_nulls_last(period), F.asc("Sector")))
+    return sector_rows.select("Sector", rank.alias("Rank"), F.col(period).alias("Value"), *PERIOD_COLUMNS).orderBy("Rank")
 
 
 def ticker_metrics(screener_rows: DataFrame, tickers: Iterable[str] | None = None) -> DataFrame:

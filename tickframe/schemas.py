@@ -75,6 +75,8 @@ AGG_RETURNS = _schema(
 
 REJECTS = _schema(("source", S), ("source_id", L), ("Ticker", S), ("raw", S), ("reason", S))
 
+CHANNEL_ALERTS = _schema(("Ticker", S), ("Session", D), ("Signal", S), ("RaisedAt", T), ("Datetime", T), ("Price", F))
+
 # Stored tables by name, as the store and the landed folders hold them.
 TABLES = {
     "listing_pages": LISTING_PAGES,
@@ -88,6 +90,7 @@ TABLES = {
     "agg_prices": AGG_PRICES,
     "agg_returns": AGG_RETURNS,
     "rejects": REJECTS,
+    "channel_alerts": CHANNEL_ALERTS,
 }
 
 BAR_MEASURES = ("Open", "High", "Low", "Close", "Volume")

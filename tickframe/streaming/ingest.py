@@ -117,19 +117,21 @@ def _committed(store: Store, table: str, tag: str) -> bool:
     return any(p.rsplit("/", 1)[-1].endswith(tag) for p in store.all_batches(table))
 
 
-def _stream_id(spark: SparkSession, checkpoint: str) -> str:
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The id that the checkpoint keeps for its stream; epochs count from 0 in each checkpoint."""
     return json.loads(spark.read.text(f"{checkpoint}/metadata").first()[0])["id"]
 
 
-def _append_once(store: Store, table: str, tag: str, df: DataFrame) -> int:
+def append_once(store: Store, table: str, tag: str, df: DataFrame) -> int:
+    """Appends ``df`` unless a batch with this tag is committed; returns the rows appended."""
     if _committed(store, table, tag):
         return 0
     return store.append(table, df, tag=tag)
 
 
-def _file_stream(spark: SparkSession, path: str, schema, max_files: int | None) -> DataFrame:
-    reader = spark.readStream.schema(schema)
+def feed_stream(spark: SparkSession, path: str, table: str, max_files: int | None) -> DataFrame:
+    """The landed files of ``table`` under ``path`` as a stream."""
+    reader = spark.readStream.schema(schemas.TABLES[table])
     if max_files:
         reader = reader.option("maxFilesPerTrigger", int(max_files))
     return reader.parquet(path)
@@ -143,8 +145,8 @@ def start_daily_stream(spark: SparkSession, store: Store, feed_path: str, checkp
     book = MarkBook(store, "daily_bars", "Date")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        own = f"-daily-{_stream_id(spark, checkpoint)}-e{epoch}"
-        _append_once(store, "rejects", own, feeds.daily_rejects(batch))
+        own = f"-daily-{stream_id(spark, checkpoint)}-e{epoch}"
+        append_once(store, "rejects", own, feeds.daily_rejects(batch))
         rows = daily_stream_rows(batch, store, as_of, now, marks=book.marks()).persist()
         try:
             # Commit the feed batches in their own order, so that a restart in
@@ -155,12 +157,12 @@ def start_daily_stream(spark: SparkSession, store: Store, feed_path: str, checkp
                        .orderBy("_start", "batch_id").select("batch_id").collect())
             for (batch_id,) in ordered:
                 part = rows.where(F.col("batch_id") == F.lit(batch_id)).select(*DAILY_BAR_COLUMNS)
-                _append_once(store, "daily_bars", f"{own}-u{batch_id}", part)
+                append_once(store, "daily_bars", f"{own}-u{batch_id}", part)
             book.publish()
         finally:
             rows.unpersist()
 
-    stream = _file_stream(spark, feed_path, schemas.DAILY_FEED, max_files)
+    stream = feed_stream(spark, feed_path, "daily_feed", max_files)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -175,13 +177,13 @@ def start_intraday_stream(spark: SparkSession, store: Store, feed_path: str, che
     book = MarkBook(store, "intraday_bars", "Datetime")
 
     def handle(batch: DataFrame, epoch: int) -> None:
-        own = f"-intraday-{_stream_id(spark, checkpoint)}-e{epoch}"
-        _append_once(store, "rejects", own, feeds.intraday_rejects(batch))
+        own = f"-intraday-{stream_id(spark, checkpoint)}-e{epoch}"
+        append_once(store, "rejects", own, feeds.intraday_rejects(batch))
         rows = intraday_stream_rows(batch, store, now, cap, interval, marks=book.marks())
-        _append_once(store, "intraday_bars", own, rows)
+        append_once(store, "intraday_bars", own, rows)
         book.publish()
 
-    stream = _file_stream(spark, feed_path, schemas.INTRADAY_FEED, max_files)
+    stream = feed_stream(spark, feed_path, "intraday_feed", max_files)
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
@@ -204,14 +206,17 @@ def appended_rows(store: Store, table: str) -> DataFrame:
     return store.spark.read.schema(schema).parquet(*paths)
 
 
+def run_daily_stream(store: Store, as_of: dt.date, now: dt.datetime) -> None:
+    """Streams everything in the store's landed daily feed into it, with a checkpoint of the store's own."""
+    checkpoint = config.checkpoint_location(store.spark, store.location.rsplit("/", 1)[-1] + "-daily")
+    drain(start_daily_stream(store.spark, store, store.landing_path("daily_feed"), checkpoint, as_of, now))
+
+
 def stream_ingest_daily(spark: SparkSession, tables: str, as_of: dt.date | str | None = None,
                         now: dt.datetime | str | None = None) -> DataFrame:
     """Streams the landed daily feed into a fresh store and returns every appended bar."""
     store = Store.fresh(spark, tables)
-    checkpoint = config.checkpoint_location(spark, store.location.rsplit("/", 1)[-1] + "-daily")
-    query = start_daily_stream(spark, store, store.landing_path("daily_feed"), checkpoint,
-                               config.as_of_date(spark, as_of), config.now_instant(spark, now))
-    drain(query)
+    run_daily_stream(store, config.as_of_date(spark, as_of), config.now_instant(spark, now))
     return appended_rows(store, "daily_bars")
 
 
