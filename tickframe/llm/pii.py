@@ -9,8 +9,11 @@ instance that is no seed is as good as its patterns together make it. In the
 end, instances of patterns with enough seeds and a high score are added as
 spans of their pattern's kind.
 
-Missing and empty texts have no spans. Rows without an id are left out, and
-repeated ids are read as one document.
+Long tokens of mixed letters and digits are secrets: spans of their own kind, and
+seeds like the others, so that shorter secrets in like contexts are found too.
+
+Missing and empty texts have no spans. Rows without an id are left out. Rows with
+the same id are read as one document, whose equal spans count once.
 """
 
 from __future__ import annotations
@@ -21,6 +24,7 @@ from pyspark.sql import functions as F
 from tickframe.llm.staging import staged
 
 KINDS = ("email", "ip", "card", "phone")
+SECRET = "secret"
 ROUNDS = 3
 LEAST_SEEDS = 5                  # distinct seeds behind a pattern that may add spans
 LEAST_SCORE = 0.9
@@ -34,6 +38,7 @@ _CARD = r"[0-9](?:[\x20-]?[0-9])++"
 _PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
 _TOKEN = r"(?:(?<![A-Za-z0-9_@.%+-])|\G)[A-Za-z_.%+-]*+[0-9@][A-Za-z0-9_@.%+-]*+"
 _FORMS = dict(zip((*KINDS, "token"), (_EMAIL, _IP, _CARD, _PHONE, _TOKEN)))
+_RANDOM = r"^(?=.*[0-9])(?=.*[A-Za-z])[A-Za-z0-9_-]{32,}$"
 _PART = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
 
@@ -73,16 +78,19 @@ def matches(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") ->
         forms.append(F.struct(F.lit(kind).alias("kind"), F.when(there, parts).alias("parts")))
     texts = docs.select(F.col(id_col).alias("id"), text_col if text_col == "text" else F.col(text_col).alias("text"))
     texts = texts.filter("id is not null").filter(text.rlike("[0-9@]"))
-    found = (texts.select("id", F.explode(F.array(*forms)).alias("f"))
-             .select("id", "f.kind", F.posexplode("f.parts").alias("at", "p"))
-             .select("id", "kind", "at", F.col("p.value").alias("value"), F.col("p.gap.tail").alias("before"),
+    found = (texts.select("id", F.monotonically_increasing_id().alias("row"), F.array(*forms).alias("forms"))
+             .select("id", "row", F.explode("forms").alias("f"))
+             .select("id", "row", "f.kind", F.posexplode("f.parts").alias("at", "p"))
+             .select("id", "row", "kind", "at", F.col("p.value").alias("value"), F.col("p.gap.tail").alias("before"),
                      F.col("p.gap.n").alias("gap"))
              .filter("value is not null"))
-    order = Window.partitionBy("id", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    order = Window.partitionBy("id", "row", "kind").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
     size = F.length("value")
     end = F.sum(F.col("gap") + size).over(order)
     found = found.select("id", "kind", (end - size).alias("start"), end.alias("end"), "value", "before")
-    return found.filter(_valid(F.col("kind"), F.col("value")))
+    secret = (F.col("kind") == "token") & F.col("value").rlike(_RANDOM)
+    return (found.filter(_valid(F.col("kind"), F.col("value"))).distinct()
+            .withColumn("kind", F.when(secret, SECRET).otherwise(F.col("kind"))))
 
 
 def learned(found: DataFrame) -> DataFrame:
@@ -115,13 +123,13 @@ def learned(found: DataFrame) -> DataFrame:
 def spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row (id, kind, start, end, base) per span; ``base`` spans match a fixed form."""
     found = staged(matches(docs, id_col, text_col))
-    base = found.filter(F.col("kind") != "token").select("id", "kind", "start", "end", F.lit(True).alias("base"))
+    base = found.filter(F.col("kind") != "token").select("id", "kind", "start", "end", (F.col("kind") != SECRET).alias("base"))
     return base.union(learned(found).select("*", F.lit(False).alias("base")))
 
 
 def summary(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Per document: counts of base spans by kind, and all spans as 'kind:start:end', by kind and start."""
-    kind = F.array_position(F.array(*map(F.lit, KINDS)), F.col("kind"))
+    kind = F.array_position(F.array(*map(F.lit, (*KINDS, SECRET))), F.col("kind"))
     each = spans(docs, id_col, text_col).groupBy("id").agg(
         F.sort_array(F.collect_list(F.struct(kind.alias("k"), "start", "end", "kind", "base"))).alias("all"))
 
