@@ -19,7 +19,7 @@ index names are read, so a lost executor leaves at most unused files.
 
 from __future__ import annotations
 
-import hashlib
+import datetime as dt
 import struct
 import uuid
 from collections.abc import Iterator
@@ -46,22 +46,27 @@ def open_folder(path: str) -> tuple[fs.FileSystem, str]:
     return fs.LocalFileSystem(), path
 
 
-def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None) -> bytes:
-    """One WARC record; a revisit names the record that holds its payload and has none itself."""
+def record(page_id: int, url: str, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+    """One WARC record with the page as an HTTP response.
+
+    A revisit names the record that holds its payload and has only the HTTP head itself.
+    """
     kind = "response" if refers_to is None else "revisit"
     head = ["WARC/1.1", f"WARC-Type: {kind}", f"WARC-Record-ID: <urn:page:{page_id}>",
-            "WARC-Target-URI: " + "".join(c for c in url if c >= " "), f"WARC-Payload-Digest: sha1:{digest}",
+            f"WARC-Date: {date}", "Content-Type: application/http;msgtype=response", "WARC-Target-URI: " + "".join(c for c in url if c >= " "), f"WARC-Payload-Digest: sha1:{digest}",
             f"X-Payload-Length: {len(payload)}"]
+    block = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     if refers_to is not None:
         head += [f"WARC-Refers-To: <urn:page:{refers_to}>",
                  "WARC-Profile: http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"]
-        payload = b""
-    head.append(f"Content-Length: {len(payload)}")
-    return "\r\n".join(head).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
+    else:
+        block += payload
+    head.append(f"Content-Length: {len(block)}")
+    return "\r\n".join(head).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
 def parse(data: bytes) -> tuple[dict[str, str], bytes]:
-    """A record's header fields and its content."""
+    """A record's header fields and its block."""
     head, _, rest = data.partition(b"\r\n\r\n")
     fields = dict(line.split(": ", 1) for line in head.decode().split("\r\n")[1:])
     return fields, rest[:int(fields["Content-Length"])]
@@ -139,12 +144,14 @@ def write(pages: DataFrame, folder: str) -> DataFrame:
     store, path = open_folder(folder)
     store.create_dir(path, recursive=True)
 
+    date = dt.datetime.now(dt.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
+
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bundle = None
         for batch in batches:
             for row in batch.to_pylist():
                 bundle = bundle or _Bundle(folder)
-                bundle.add(row["page_id"], record(row["page_id"], row["url"], row["payload"], row["digest"], row["holder"]))
+                bundle.add(row["page_id"], record(row["page_id"], row["url"], row["payload"], row["digest"], row["holder"], date))
                 if bundle.written >= BUNDLE_BYTES:
                     yield _batch(bundle.close(), _INDEX_NAMES, _INDEX_KINDS)
                     bundle = None
@@ -174,11 +181,11 @@ def read(index: DataFrame, folder: str) -> DataFrame:
                     data = zstandard.decompress(file.read(packed), max_output_size=unpacked)
                 rows = []
                 for place in row["records"]:
-                    head, content = parse(data[place["offset"]:place["offset"] + place["size"]])
+                    head, block = parse(data[place["offset"]:place["offset"] + place["size"]])
                     holder = head.get("WARC-Refers-To")
                     rows.append((int(head["WARC-Record-ID"][10:-1]), head["WARC-Target-URI"], head["WARC-Type"],
                                  head["WARC-Payload-Digest"][5:], int(head["X-Payload-Length"]),
-                                 int(holder[10:-1]) if holder else None, content))
+                                 int(holder[10:-1]) if holder else None, block.partition(b"\r\n\r\n")[2]))
                 yield _batch(rows, names, kinds)
 
     # A frame holds a bounded number of bytes, so its list of records is short.
