@@ -37,6 +37,17 @@ def test_byte_pairs_equal_the_tokenizers_library():
     assert own.encode([None]) == [b""]
 
 
+def test_every_code_point_is_read_as_the_library_does():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, own = Tokenizer.from_file(path), bpe.Codec(path)
+    points = [c for c in range(1, 0x30000) if not 0xD800 <= c < 0xE000]
+    texts = ["".join(f"{chr(c)}a" for c in points[i:i + 97]) for i in range(0, len(points), 97)]
+    for text, ids in zip(texts, own.encode(texts)):
+        assert np.frombuffer(ids, "<u4").tolist() == known.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_simhash_groups_equal_comparing_all(spark):
     texts = [_text(1), _text(1), _text(2), None, "", _text(1) + " more", "one", _text(3)]
     found = {r.doc_id: r for r in simhash.groups(_docs(spark, texts)).collect()}
@@ -84,6 +95,10 @@ def test_archives_return_every_page(spark):
     index = warc.write(spark.createDataFrame(pages, "page_id long, url string, html string"), folder)
     found = {r.page_id: r for r in warc.read(index, folder).collect()}
     assert {k: r.type for k, r in found.items()} == {1: "revisit", 2: "response", 3: "response", 4: "response"}
+    data = warc.record(1, "http://a", b"<p>", "0", None, "2024-01-01T00:00:00Z")
+    head, block = warc.parse(data)
+    assert head["WARC-Date"] == "2024-01-01T00:00:00Z" and head["Content-Type"] == "application/http;msgtype=response"
+    assert block.startswith(b"HTTP/1.1 200 OK\r\n") and block.endswith(b"Content-Length: 3\r\n\r\n<p>")
     assert found[1].refers_to == 2 and bytes(found[4].content) == "é".encode() and found[3].length == 0
 
 
@@ -96,6 +111,15 @@ def test_personal_data_and_licences(spark):
     assert named[3] == ["MIT"] and not named[0] and not named[2]
 
 
+def test_repeated_rows_and_secrets_in_personal_data(spark):
+    # Made-up secrets: five long random ones teach the context in which the short one stands.
+    texts = [f'token = "{k}f3ef4d6b2755a36d7d9c25bd72c4d5f67e061fd{k}" mail a{k}@b.example' for k in range(6)] + ['token = "ab12cd34ef"']
+    docs = _docs(spark, texts)
+    found = {r.doc_id: r for r in pii.summary(docs.union(docs)).distinct().collect()}
+    assert len(found) == 7 and found[0].n_email == 1 and found[0].base_spans == "email:57:69"
+    assert found[0].spans == "email:57:69,secret:9:50" and found[6].spans == "secret:9:19"
+
+
 def test_short_licence_notices(spark):
     texts = {"Released under Apache-2.0.": "Apache-2.0", "Distributed under GPL version 3.": "GPL-3.0",
              "Released under CC-BY-4.0.": "CC-BY-4.0"}
@@ -103,6 +127,20 @@ def test_short_licence_notices(spark):
     assert [r[0] for r in found] == [[name] for name in texts.values()]
 
 
+def test_everyday_licence_notices(spark):
+    texts = {
+        "This project is licensed under the MIT License - see the LICENSE file for details.": ["MIT"],
+        "SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"], "# SPDX-License-Identifier: GPL-2.0-only\nx = 1": ["GPL-2.0"],
+        "/* SPDX-License-Identifier: (MIT OR Apache-2.0) */": ["Apache-2.0", "MIT"], "It is dual licensed (MIT OR Apache-2.0).": ["Apache-2.0", "MIT"],
+        "Licensed under GPL v3": ["GPL-3.0"], "It was released under the GPLv3.": ["GPL-3.0"], "Use it under MIT.": ["MIT"],
+        "You may use it under the terms of the 3-clause BSD license.": ["BSD-3-Clause"],
+        "                    GNU GENERAL PUBLIC LICENSE\n                       Version 3, 29 June 2007\n": ["GPL-3.0"],
+        "He got his degree in 1999. MIT. Then he left.": [], "MIT": [], "ISC\n": [], "She worked under MIT professors.": [],
+        "The license of the driver (HIS OR HERS) had expired under the new law.": [], "Version 3, 29 June 2007": []}
+    found = _docs(spark, texts).sort("doc_id").select(licenses.licenses(F.col("text"))).collect()
+    assert [(t, r[0]) for t, r in zip(texts, found)] == list(texts.items())
+
+
 GNU = """    This program is free software{} you can redistribute it and/or modify
     it under the terms of the GNU {} as published by
     the Free Software Foundation{} either version {} of the License, or

@@ -8,8 +8,9 @@ makes join the lists of their own ranks. Ranks only grow on the way, so each
 word's merges come in the order the vocabulary asks for.
 
 No token spans a blank, so texts are looked up blank by blank and only new
-stretches are split into words. Which signs are letters follows the Unicode
-version of the ``regex`` package.
+stretches are split into words. What is a letter and what its lower case is depends
+on the Unicode version, so stretches beyond ASCII are put in lower case and split
+with the functions of the ``tokenizers`` package.
 
 Missing and empty texts have no tokens and decode to the empty text.
 """
@@ -26,13 +27,15 @@ import pyarrow as pa
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from unicodedata import normalize
+from tokenizers import Regex, normalizers, pre_tokenizers
 
 from tickframe.llm.tokens import distinct
 
 KNOWN = 200_000                  # encoded stretches between blanks kept from batch to batch
 WORDS = r"\p{L}++|\p{N}|'(?:s|t|re|ve|m|ll|d)|[^\s\p{L}\p{N}]++"
 
+LIBRARY_WORDS = WORDS.replace("++", "+")             # its engine reads '++' in another way
+
 
 def _byte_letters() -> list[str]:
     """The printable letter that stands for each byte in the vocabulary."""
@@ -73,6 +76,8 @@ class Codec:
                 raise ValueError(f"{path}: merge {r} comes before its parts or repeats a token")
             made[new] = r
         self.words = regex.compile(WORDS)
+        self.plain = normalizers.Sequence([normalizers.NFC(), normalizers.Lowercase()])
+        self.cut = pre_tokenizers.Split(Regex(LIBRARY_WORDS), "removed", invert=True)
         self.marks = regex.compile("|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))))
         self.known: dict[str, bytes] = {}
 
@@ -139,9 +144,9 @@ class Codec:
         return dict(zip(words, [ids[a:b] for a, b in zip(cuts, cuts[1:])]))
 
     def _split(self, text: str) -> list[str]:
-        if not text.isascii():
-            text = normalize("NFC", text).replace("Σ", "σ")  # sigma: the same letter at a word's end
-        return self.words.findall(text.lower())
+        if text.isascii():
+            return self.words.findall(text.lower())
+        return [word for word, _ in self.cut.pre_tokenize_str(self.plain.normalize_str(text))]
 
     def _learn(self, chunks: list[str]) -> None:
         """Encode stretches of text without blanks into ``known``."""
