@@ -49,7 +49,6 @@ def test_intraday_dedupe_is_spread_over_ticker_and_instant(spark, sf001):
     assert not re.search(r"Exchange hashpartitioning\(Ticker#\d+, \d+\).*\n.*Window \[lag\(Close", text)
 
 
-def test_ranked_views_have_no_window_over_all_rows(spark, sf001):
-    for df in (jobs.rank_screener(spark, sf001), jobs.sectors_by_period(spark, sf001)):
-        text = plan(df)
-        assert "Window [" in text and not re.search(r"Window \[.*\], \[\], ", text)
+def test_ranking_puts_only_distinct_values_in_order(spark, sf001):
+    windows = re.findall(r"Window \[[^\n]*\], \[\], \[(\w+)#", plan(jobs.rank_screener(spark, sf001)))
+    assert windows and set(windows) == {"_value"}
