@@ -6,8 +6,10 @@ import datetime as dt
 import math
 
 import pytest
+from pyspark.sql import functions as F
 
 from tickframe import schemas
+from tickframe.operators import quality
 from tickframe.plans import actions, constituents, daily, intraday, research
 
 from test_daily_golden import bars_df, tickers_df
@@ -115,3 +117,10 @@ def test_live_price_against_the_last_earlier_day(spark):
     assert (a["BaseDate"], a["BaseClose"], a["Channel"], a["Position_52W_pct"]) == (dt.date(2024, 1, 2), 11.0, "above", 100.0)
     assert math.isclose(a["Change_pct"], 1900 / 11) and a["GICS_Sector"] == "Tech"
     assert (b["Channel"], b["Position_52W_pct"], c["BaseDate"], c["Channel"], c["LivePrice"]) == ("inside", 50.0, None, None, 5.0)
+
+
+def test_daily_bars_agree_to_a_cent(spark):
+    daily_rows = bars_df(spark, [("A", _day(n), 1.0, 2.0, 0.5, c) for n, c in enumerate([1.5, 1.5, None])])
+    built = bars_df(spark, [("A", _day(n), 1.004, 2.0, 0.5, c, 7) for n, c in enumerate([1.499, 1.51, 1.5])]).withColumn("Bars", F.lit(3))
+    rows = quality.bar_agreement(daily_rows, built).sort("Date").collect()
+    assert [r["Agrees"] for r in rows] == [True, False, False] and rows[2]["CloseGap"] is None

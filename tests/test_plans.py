@@ -50,5 +50,6 @@ def test_intraday_dedupe_is_spread_over_ticker_and_instant(spark, sf001):
 
 
 def test_ranking_puts_only_distinct_values_in_order(spark, sf001):
-    windows = re.findall(r"Window \[[^\n]*\], \[\], \[(\w+)#", plan(jobs.rank_screener(spark, sf001)))
-    assert windows and set(windows) == {"_value"}
+    lines = plan(jobs.rank_screener(spark, sf001)).splitlines()
+    together = [i for i, line in enumerate(lines) if "Exchange SinglePartition" in line]
+    assert len(together) == 1 and any("Window [sum(_n#" in line for line in lines[together[0] - 3:together[0]])

@@ -29,14 +29,14 @@ BAR_TIE_ORDER = ("Updated", "Close", "Open", "High", "Low", "Volume")
 def pick_max(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
     """One row per ``keys``: the row whose ``order`` values are largest, compared left to right.
 
-    Every other column rides along in the struct after the ordering fields,
-    so two rows only tie when they are exact repeats, and any of those is the
-    same row. The output keeps ``df``'s column order.
+    The columns that give no order ride along in the struct after the ordering
+    fields, so two rows only tie when they are exact repeats, and any of those
+    is the same row. The output keeps ``df``'s column order.
     """
     columns = df.columns
     rest = [c for c in columns if c not in keys]
-    order_cols = [F.col(o) if isinstance(o, str) else o for o in order]
-    fields = [c.alias(f"_k{i}") for i, c in enumerate(order_cols)] + [F.col(c) for c in rest]
+    named = [F.col(o) if isinstance(o, str) else o.alias(f"_k{i}") for i, o in enumerate(order)]
+    fields = named + [F.col(c) for c in rest if c not in [o for o in order if isinstance(o, str)]]
     picked = df.groupBy(*keys).agg(F.max(F.struct(*fields)).alias("_row"))
     return picked.select(*[F.col(k) for k in keys], *[F.col(f"_row.{c}").alias(c) for c in rest]).select(*columns)
 

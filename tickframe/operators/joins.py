@@ -3,16 +3,14 @@
 Marks, fetch plans and universes hold one row per ticker, which is small
 next to the feeds they filter, but Spark's static size estimate for an
 aggregate is the size of the table it scans, so at scale the planner would
-shuffle the large side for a sort-merge join. Here the small side is built
-once (kept in Spark's block manager, spilling to disk), its rows are
-counted, and only a side with at most ``max_rows`` rows carries a broadcast
-hint. A larger side is joined by an ordinary shuffle join, with adaptive
-skew splitting.
+shuffle the large side for a sort-merge join. Here at most ``max_rows`` rows
+of the small side, and one more, are fetched. If that is all of it, they are
+broadcast as they are. A larger side is joined by an ordinary shuffle join,
+with adaptive skew splitting.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,6 @@ MAX_BROADCAST_ROWS = 1_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``df`` with a broadcast hint when its measured row count is at most ``max_rows``."""
-    kept = df.persist(StorageLevel.MEMORY_AND_DISK)
-    return F.broadcast(kept) if kept.count() <= max_rows else kept
+    """``df`` as fetched rows with a broadcast hint when it has at most ``max_rows`` rows, else unchanged."""
+    rows = df.limit(max_rows + 1).toArrow()
+    return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema)) if rows.num_rows <= max_rows else df

@@ -71,8 +71,8 @@ def bar_agreement(daily: DataFrame, from_intraday: DataFrame) -> DataFrame:
 
     One row per (Ticker, Date) present in both. The gaps are intraday minus
     daily; ``Agrees`` is true when open, high, low and close match to a
-    cent and the volumes are equal. NULL on either side gives a NULL gap
-    and never agrees.
+    cent. Volumes are shown, but the feeds count them differently. NULL on
+    either side gives a NULL gap and never agrees.
     """
     d = daily.select("Ticker", "Date", *[F.col(c).alias(f"Daily{c}") for c in ("Open", "High", "Low", "Close", "Volume")])
     i = from_intraday.select("Ticker", "Date", "Bars",
@@ -80,8 +80,7 @@ def bar_agreement(daily: DataFrame, from_intraday: DataFrame) -> DataFrame:
     df = d.join(i, ["Ticker", "Date"], "inner")
     gaps = {c: F.col(f"Intraday{c}") - F.col(f"Daily{c}") for c in ("Open", "High", "Low", "Close")}
     cents = [F.coalesce(F.abs(g) < F.lit(0.005), F.lit(False)) for g in gaps.values()]
-    volume = F.coalesce(F.col("IntradayVolume") == F.col("DailyVolume"), F.lit(False))
-    agrees = cents[0] & cents[1] & cents[2] & cents[3] & volume
+    agrees = cents[0] & cents[1] & cents[2] & cents[3]
     return df.select(
         "Ticker", "Date", "Bars", "DailyClose", "IntradayClose",
         gaps["Open"].alias("OpenGap"), gaps["High"].alias("HighGap"), gaps["Low"].alias("LowGap"),

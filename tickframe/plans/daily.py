@@ -33,10 +33,10 @@ SNAPSHOT_BAR = ["Ticker", "Date", "Open", "High", "Low", "Close", "Volume", "Ret
 def bars(daily_bars: DataFrame) -> DataFrame:
     """The stored daily bars reduced to one per (Ticker, Date), all columns as stored.
 
-    The per-ticker windows that follow shuffle this once by ticker; each
-    ticker's series then holds at most one bar per trading day.
+    They are shuffled once, by ticker. The per-ticker windows that follow use
+    the same partitions; a ticker has at most one bar per trading day, and few copies.
     """
-    return dedupe_bars(daily_bars.select(*BAR_COLUMNS), "Date")
+    return dedupe_bars(daily_bars.select(*BAR_COLUMNS).repartition("Ticker"), "Date")
 
 
 def prices_with_returns(daily_bars: DataFrame) -> DataFrame:

@@ -151,7 +151,9 @@ def ingest_intraday_rows(feed: DataFrame, intraday_bars: DataFrame, tickers: Dat
     collapsed before the shuffle and spread over its instants after it.
     """
     universe = F.broadcast(capped_universe(tickers, cap))
-    rows = (normalize_intraday_feed(feed)
+    # A bar's text begins with its local date, at most a day from the UTC one, so older rows are skipped in the scan.
+    oldest = str((now - dt.timedelta(days=period_days + 1)).date())
+    rows = (normalize_intraday_feed(feed.where(F.col("Datetime") >= oldest))
             .where((F.col("interval") == F.lit(interval))
                    & (F.col("Datetime") >= F.lit(now - dt.timedelta(days=period_days)).cast("timestamp")))
             .join(universe, "Ticker", "left_semi"))

@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickframe import config, schemas
 from tickframe.operators import quality
+from tickframe.operators.dedupe import dedupe_bars
 from tickframe.operators.series import daily_series
 from tickframe.plans import actions, constituents, daily, ingest, intraday, reports, research, views
 from tickframe.sources import feeds, html
@@ -42,7 +43,7 @@ def _published(spark: SparkSession, tables: str, name: str, df: DataFrame) -> Da
 
 def dedupe_daily_bars(spark: SparkSession, tables: str) -> DataFrame:
     """One stored daily bar per ticker and day (latest insert, then largest values)."""
-    return daily.bars(_read(spark, tables, "daily_bars"))
+    return dedupe_bars(_read(spark, tables, "daily_bars"))
 
 
 def prices_with_returns(spark: SparkSession, tables: str) -> DataFrame:
@@ -98,7 +99,7 @@ def unlisted_tickers(spark: SparkSession, tables: str) -> DataFrame:
 
 def bar_agreement(spark: SparkSession, tables: str) -> DataFrame:
     """Stored daily bars compared with the daily bars built from the stored intraday bars."""
-    bars = daily.bars(_read(spark, tables, "daily_bars"))
+    bars = dedupe_bars(_read(spark, tables, "daily_bars"))
     built = intraday.intraday_to_daily(intraday.intraday_bars(_read(spark, tables, "intraday_bars")))
     return quality.bar_agreement(bars, built)
 
@@ -292,7 +293,7 @@ def missing_feed_report(spark: SparkSession, tables: str, as_of: dt.date | str |
 
 def restated_bars(spark: SparkSession, tables: str) -> DataFrame:
     """Feed bars that restate a stored bar with different values."""
-    return ingest.restated_bars(_read(spark, tables, "daily_feed"), daily.bars(_read(spark, tables, "daily_bars")))
+    return ingest.restated_bars(_read(spark, tables, "daily_feed"), dedupe_bars(_read(spark, tables, "daily_bars")))
 
 
 def quarantine(store: Store, rejects: DataFrame) -> None:

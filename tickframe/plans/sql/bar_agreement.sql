@@ -20,6 +20,5 @@ SELECT d.Ticker, d.Date, i.Bars, d.Close AS DailyClose, i.Close AS IntradayClose
        i.Open - d.Open AS OpenGap, i.High - d.High AS HighGap, i.Low - d.Low AS LowGap, i.Close - d.Close AS CloseGap,
        d.Volume AS DailyVolume, i.Volume AS IntradayVolume,
        coalesce(abs(i.Open - d.Open) < 0.005, false) AND coalesce(abs(i.High - d.High) < 0.005, false)
-       AND coalesce(abs(i.Low - d.Low) < 0.005, false) AND coalesce(abs(i.Close - d.Close) < 0.005, false)
-       AND coalesce(i.Volume = d.Volume, false) AS Agrees
+       AND coalesce(abs(i.Low - d.Low) < 0.005, false) AND coalesce(abs(i.Close - d.Close) < 0.005, false) AS Agrees
 FROM bars d JOIN built i ON i.Ticker = d.Ticker AND i.Date = d.Date

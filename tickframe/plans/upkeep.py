@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickframe import config, schemas
-from tickframe.operators.dedupe import pick_max
+from tickframe.operators.dedupe import dedupe_bars, pick_max
 from tickframe.operators.series import with_indicators, with_newest_rank
 from tickframe.plans import daily, intraday, jobs
 from tickframe.sources import feeds
@@ -138,7 +138,7 @@ def repaired_daily_bars(feed: DataFrame, stored: DataFrame, now: dt.datetime) ->
     fed = pick_max(feeds.normalize_daily_feed(feed).where("Close is not null")
                    .select(*BAR_KEY, *schemas.BAR_MEASURES, "landed_at"), BAR_KEY, order)
     fed = fed.select(*BAR_KEY, F.struct(*schemas.BAR_MEASURES).alias("fed"), "landed_at")
-    old = daily.bars(stored).select(*BAR_KEY, F.struct(*schemas.BAR_MEASURES).alias("old"), "Updated")
+    old = dedupe_bars(stored.select(*daily.BAR_COLUMNS), "Date").select(*BAR_KEY, F.struct(*schemas.BAR_MEASURES).alias("old"), "Updated")
     marks = stored.groupBy("Ticker").agg(F.max("Date").alias("_last"))
     both = old.join(fed, BAR_KEY, "full").join(marks, "Ticker")
     differs = F.lit(False)
