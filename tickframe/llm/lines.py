@@ -3,10 +3,15 @@
 Texts are read as lines; a line also ends after a sentence. From each line on,
 the fewest whole lines with at least ``SPAN`` words are a window, and so are
 the fewest ones up to each line. Every line of a run of at least ``SPAN`` words
-lies in a window inside that run. So each window is compared, by a hash of its
-lines, with the first equal one in the corpus, and all windows but the first
-are deleted; whole runs go, whatever stands around their copies. An earliest
-copy stays, except where it overlaps its own repeat.
+lies in a window inside that run.
+
+Windows are winnowed: each selects its line with the smallest hash, and equal
+windows select equal lines. So a window whose selected line is selected at no
+other place in the corpus has no copy. Only the others are compared, by hashes
+of the selected line and of the whole window, with the first equal one in the
+corpus. Each match is a whole run of at least ``SPAN`` words, matches that touch
+or overlap join into longer runs, and all but the first copy are deleted, whatever
+stands around them. An earliest copy stays, except where it overlaps its own repeat.
 
 Documents come in the order of their ids. Repeated rows (same id and text)
 count as one document and get the same text. Texts that are missing or
@@ -22,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import tokens
-from tickframe.llm.staging import staged
+from tickframe.llm.staging import sent, staged, stored
 
 SPAN = 32                        # words of the shortest run that is found and deleted
+SENT = 4_000_000                 # hashes of lines selected twice, 8 bytes each, that every task may be sent
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
-_SKETCH = pa.struct([("hashes", pa.list_(pa.int64())), ("places", pa.list_(pa.int64()))])
+_SKETCH = pa.struct([(name, pa.list_(pa.int64())) for name in ("hashes", "places", "picks", "picked")])
+_WINDOW = pa.struct([(name, pa.int64()) for name in ("pick", "hash", "place")])
 
 
 class _Lines:
@@ -52,10 +59,10 @@ class _Lines:
         self.start, self.words = start, words
         self.close = end - blank[end - 1] if len(end) else end      # without the blank that ends the line
         self.rows = np.searchsorted(start, offsets)
-        self.part = part
+        self.hashes = part.hashes(self.start, self.close)
 
-    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The windows in ascending order: first line, line after the last, and hash."""
+    def windows(self) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """The windows in ascending order: first line, line after the last, hash, and selected line."""
         line = np.arange(len(self.start))
         sizes = np.diff(self.rows)
         before = np.concatenate([[0], np.cumsum(self.words)])
@@ -64,22 +71,56 @@ class _Lines:
         ahead, back = end <= np.repeat(self.rows[1:], sizes), first >= np.repeat(self.rows[:-1], sizes)
         both = tokens.distinct(np.concatenate([line[ahead] << 32 | end[ahead], first[back] << 32 | line[back] + 1]))
         first, end = both >> 32, both & 0xFFFFFFFF
-        return first, end, tokens.joined(self.part.hashes(self.start, self.close), first, end)
+        return first, end, tokens.joined(self.hashes, first, end), _smallest(self.hashes, first, end)
+
+
+def _smallest(values: np.ndarray, first: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """The place of the smallest value in each stretch, the first one if several are equal.
+
+    A stretch is covered by two overlapping ones whose length is a power of two.
+    """
+    place, width = np.arange(len(values)), 1
+    found = np.zeros(len(first), np.int64)
+    while len(first) and width <= (end - first).max():
+        size = end - first
+        now = (size >= width) & (size < 2 * width)
+        a, b = place[first[now]], place[end[now] - width]
+        found[now] = np.where(values[b] < values[a], b, a)
+        b = place[width:]
+        a = place[:len(b)]
+        place, width = np.where(values[b] < values[a], b, a), 2 * width
+    return found
 
 
 def _sketch(texts: pa.Array) -> pa.Array:
     parts = []
     for _, part in tokens.scan(texts, lower=False):
         found = _Lines(part)
-        first, end, hashes = found.windows()
+        first, end, hashes, selected = found.windows()
         bounds = pa.array(np.searchsorted(first, found.rows), pa.int32())
         base = found.rows[np.searchsorted(found.rows, first, "right") - 1]
-        parts.append(pa.StructArray.from_arrays(
-            [pa.ListArray.from_arrays(bounds, pa.array(hashes.view(np.int64))),
-             pa.ListArray.from_arrays(bounds, pa.array(first - base << 32 | end - base))], ["hashes", "places"]))
+        lines, once = found.hashes.view(np.int64), tokens.distinct(selected)
+        columns = [(bounds, hashes.view(np.int64)), (bounds, first - base << 32 | end - base), (bounds, lines[selected]),
+                   (pa.array(np.searchsorted(once, found.rows), pa.int32()), lines[once])]
+        parts.append(pa.StructArray.from_arrays([pa.ListArray.from_arrays(b, pa.array(v)) for b, v in columns],
+                                                fields=list(_SKETCH)))
     return pa.concat_arrays(parts) if parts else pa.array([], _SKETCH)
 
 
+def _with_copies(shared: np.ndarray):
+    """Keeps the windows (pick, hash, place) of each text whose selected line is among the ``shared`` ones."""
+
+    def of(picks: pa.Array, hashes: pa.Array, places: pa.Array) -> pa.Array:
+        bounds = picks.offsets.to_numpy()
+        columns = [c.values.to_numpy()[c.offsets[0].as_py():c.offsets[-1].as_py()] for c in (picks, hashes, places)]
+        kept = tokens.among(columns[0], shared)
+        ends = np.concatenate([[0], np.cumsum(kept)])[bounds - bounds[0]]
+        return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
+            [pa.array(c[kept]) for c in columns], fields=list(_WINDOW)))
+
+    return F.arrow_udf(of, "array<struct<pick: long, hash: long, place: long>>")
+
+
 def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
     out = texts.to_pylist()
     with_runs = [i for i, r in enumerate(runs) if r.is_valid and len(r)]
@@ -102,17 +143,22 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     ``sum`` is the text's hash; ``runs`` holds the windows to delete, each as its
     first line in the upper and the line after its last in the lower 32 bits.
     """
-    sketched = F.arrow_udf(_sketch, "struct<hashes: array<long>, places: array<long>>")
+    sketched = F.arrow_udf(_sketch, "struct<hashes: array<long>, places: array<long>, picks: array<long>, picked: array<long>>")
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).filter("id is not null")
-    sketch = staged(texts.select("id", F.xxhash64("text").alias("sum"), sketched("text").alias("s")))
-    windows = (sketch.select("id", "sum", F.explode(F.arrays_zip("s.hashes", "s.places")).alias("w"))
-               .select("id", "sum", F.col("w.hashes").alias("hash"), F.col("w.places").alias("place")))
-    # Most windows stand once, and only the others are sorted out. The small sides are stored
-    # before each join, so that Spark can split the windows of a frequent passage among tasks.
-    shared = staged(windows.groupBy("hash").count().filter("count > 1").select("hash"))
-    copies = staged(windows.join(shared, "hash"))
-    first = staged(copies.groupBy("hash").agg(F.min(F.struct("id", "sum", "place")).alias("first")))
-    later = copies.join(first, "hash").filter(F.struct("id", "sum", "place") != F.col("first"))
+    sketch = stored(texts.select("id", F.xxhash64("text").alias("sum"), sketched("text").alias("s")).select("id", "sum", "s.*"))
+    # Small sides are stored before each join, so that Spark can split the rows of a frequent line among tasks.
+    often = stored(sketch.select(F.explode("picked").alias("pick")).groupBy("pick").count().filter("count > 1").select("pick"))
+    shared = sent(often, "pick", SENT)
+    if shared is not None:
+        windows = sketch.select("id", "sum", F.explode(_with_copies(shared)("picks", "hashes", "places")).alias("w"))
+    else:
+        windows = sketch.select("id", "sum", F.explode(F.arrays_zip(
+            F.col("picks").alias("pick"), F.col("hashes").alias("hash"), F.col("places").alias("place"))).alias("w"))
+    windows = windows.select("id", "sum", "w.*")
+    windows = stored(windows if shared is not None else windows.join(often, "pick", "left_semi"))
+    first = staged(windows.groupBy("pick", "hash").agg(F.min(F.struct("id", "sum", "place")).alias("first"), F.count("*").alias("n"))
+                   .filter("n > 1").drop("n"))
+    later = windows.join(first, ["pick", "hash"]).filter(F.struct("id", "sum", "place") != F.col("first"))
     return later.groupBy("id", "sum").agg(F.collect_list("place").alias("runs"))
 
 
