@@ -69,12 +69,13 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
-def fit_texts(positives: pa.Array, unlabelled: pa.Array, prior: float, rounds: int = 60,
+def fit_texts(positives: pa.Array, unlabelled: pa.Array, prior: float, rounds: int = 300,
               rate: float = 0.3, sparsity: float = 1e-3) -> Model:
     """Fit by full-gradient steps with per-weight step sizes and shrinkage to zero.
 
     ``prior`` is the share of toxic texts among the unlabelled. While the
-    estimated risk on clean text is below zero, steps only undo that excess.
+    estimated risk on clean text is below zero, steps only undo that excess, so
+    single steps swing; the model is the mean over the second half of them.
     """
     if not len(positives) or not len(unlabelled):
         return Model(np.zeros(1 << BITS, np.float32), float(np.log(prior / (1 - prior))))
@@ -93,7 +94,8 @@ def fit_texts(positives: pa.Array, unlabelled: pa.Array, prior: float, rounds: i
     w, b = np.zeros(len(used)), float(np.log(prior / (1 - prior)))
     seen, seen_b = np.full(len(used), 1e-8), 1e-8
     n_pos, n_all = len(positives), len(unlabelled)
-    for _ in range(rounds):
+    mean_w, mean_b, last = np.zeros(len(used)), 0.0, rounds - rounds // 2
+    for turn in range(rounds):
         pos, rest = (_sigmoid(b + _sums(w[a], c)) for a, c in zip(at, bounds))
         # Logistic risks: as toxic -log(p), as clean -log(1 - p).
         clean = -np.log1p(-np.minimum(rest, 1 - 1e-9)).mean() + prior * np.log1p(-np.minimum(pos, 1 - 1e-9)).mean()
@@ -109,9 +111,11 @@ def fit_texts(positives: pa.Array, unlabelled: pa.Array, prior: float, rounds: i
         g_b = g_pos.sum() + g_rest.sum()
         seen_b += g_b * g_b
         b -= rate / np.sqrt(seen_b) * g_b
+        if turn >= rounds - last:
+            mean_w, mean_b = mean_w + w / last, mean_b + b / last
     weights = np.zeros(1 << BITS, np.float32)
-    weights[used] = w
-    return Model(weights, b)
+    weights[used] = mean_w
+    return Model(weights, mean_b)
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
