@@ -74,6 +74,14 @@ def test_sets_crowded_into_one_range_share_a_tile():
     assert len(np.intersect1d(jaccard.keys(low), jaccard.keys(low[1:])))
 
 
+def test_long_near_copies_are_linked(spark):
+    pick = random.Random(8)
+    words = [f"w{pick.randrange(5000)}" for _ in range(1050)]
+    texts = [" ".join(words[:n]) for n in (1050, 1015, 960, 930)] + [" ".join(words[:700] + words[:330])]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert sorted(tuple(r) for r in jaccard.groups(docs).collect()) == _brute(texts, 90)
+
+
 def test_odd_rows(spark):
     rows = [(3, "a b c d", "x"), (3, "a b c d", "x"), (None, "a b c d", "y"), (1, None, None), (None, None, None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, id string").selectExpr("*", "1 as node", "2 as sum")

@@ -13,9 +13,12 @@ have them. All links that matter for the groups are found, exactly:
   the overlap from above, and most pairs end there.
 * The rest are decided by intersecting the sorted arrays of both texts' hashes.
 
-Every set is first compared with one representative of its tiles. Only tiles
-that then still hold several groups are compared pair by pair, and only across
-groups, so large groups of near copies cost little more than their number.
+Every set is first compared with the leader of its tiles, the set that shares
+most tiles with others: among edited copies of one text, mostly that text. Only
+tiles that then still hold several groups are compared pair by pair, and only
+across groups. Of the pairs that may join two groups, the closest is decided first;
+one link makes the others needless. So large groups of near copies cost little more
+than their number.
 
 Texts without words have an empty set and are linked with nothing. Repeated rows
 are documents with equal sets. Rows without an id belong to a group, but never
@@ -30,7 +33,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickframe.llm.components import components
@@ -39,7 +42,8 @@ from tickframe.llm.tokens import distinct, mix
 
 SHINGLE = 3                      # words
 PERCENT = 90
-WIDTH = 8                        # 64-bit words of a bitmap
+WIDTH = 8                        # 64-bit words of a bitmap; larger sets have at least a bit an element
+SENT = 500_000                   # documents, 24 bytes each, that may be sent to every task to pick their texts
 _GROWTH = 1.5                    # sizes of one band differ by at most this factor
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _SKETCH = pa.struct([("size", pa.int64()), ("digest", pa.binary()), ("bits", pa.list_(pa.int64())),
@@ -92,7 +96,10 @@ def keys(hashes: np.ndarray, percent: int = PERCENT) -> np.ndarray:
 
 
 def _bitmap(hashes: np.ndarray) -> np.ndarray:
-    odd = np.bincount((hashes % np.uint64(64 * WIDTH)).astype(np.int64), minlength=64 * WIDTH) & 1
+    bits = 64 * WIDTH
+    while bits < len(hashes):
+        bits *= 2
+    odd = np.bincount((hashes % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
@@ -111,14 +118,27 @@ def sketch(text: Column, percent: int = PERCENT, words: int = SHINGLE) -> Column
     return F.arrow_udf(of, "struct<size: long, digest: binary, bits: array<long>, keys: array<long>>")(text)
 
 
+def _apart() -> Column:
+    """In how many bits the bitmaps of the rows ``a`` and ``b`` differ; one twice as long is folded onto itself."""
+    words = F.least(F.size("a.bits"), F.size("b.bits"))
+
+    def folded(bits: str) -> Column:
+        half = F.transform(F.sequence(F.lit(0), words - 1), lambda i: F.get(bits, i).bitwiseXOR(F.get(bits, i + words)))
+        return F.when(F.size(bits) == words, F.col(bits)).otherwise(half)
+
+    return F.aggregate(F.zip_with(folded("a.bits"), folded("b.bits"), lambda x, y: F.bit_count(x.bitwiseXOR(y))),
+                       F.lit(0), lambda total, n: total + n)
+
+
 def _may_link(percent: int) -> Column:
-    """Whether the bitmaps of the rows ``a`` and ``b`` allow a link."""
-    apart = sum(F.bit_count(F.col("a.bits")[k].bitwiseXOR(F.col("b.bits")[k])) for k in range(WIDTH))
-    return apart * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent)
+    """Whether the sizes and bitmaps of the rows ``a`` and ``b`` allow a link."""
+    sizes = F.col("a.size"), F.col("b.size")
+    near = 100 * F.least(*sizes) >= percent * F.greatest(*sizes)
+    return near & (_apart() * (100 + percent) <= (F.col("a.size") + F.col("b.size")) * (100 - percent))
 
 
-def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
-    """Those of the pairs (a, b) of sets that are linked, by the texts of their first documents."""
+def _linked(texts: DataFrame, pairs: DataFrame, percent: int, words: int) -> DataFrame:
+    """Those of the pairs (a, b) of sets that are linked, given a text (node, text) of each."""
 
     def alike(first: pa.Array, second: pa.Array) -> pa.Array:
         out = []
@@ -128,13 +148,40 @@ def _linked(docs: DataFrame, sets: DataFrame, pairs: DataFrame, percent: int, wo
             out.append(100 * both >= percent * (len(x) + len(y) - both))
         return pa.array(out, pa.bool_())
 
-    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node")).join(sets.select("node", "id", "sum"), "node")
-    wanted = stored(sides.select("a", "b", F.col("id").alias("id0"), F.col("sum").alias("sum0")))
-    texts = docs.join(wanted, (F.col("sum") == F.col("sum0")) & F.col("id").eqNullSafe(F.col("id0")))
-    both = texts.groupBy("a", "b").agg(F.min("text").alias("first"), F.max("text").alias("second"))
+    sides = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    both = texts.join(sides, "node").groupBy("a", "b").agg(F.min("text").alias("first"), F.max("text").alias("second"))
     return stored(both.filter(F.arrow_udf(alike, "boolean")("first", "second")).select("a", "b"))
 
 
+def _texts(docs: DataFrame, sets: DataFrame, tiles: DataFrame) -> DataFrame:
+    """(node, text) of the sets that share a tile: the text of the first document with each."""
+    wanted = stored(tiles.select("node").distinct().join(sets, "node").select("node", F.col("id").alias("id0"), F.col("sum").alias("sum0")))
+    wanted = F.broadcast(wanted) if wanted.count() <= SENT else wanted
+    return stored(docs.join(wanted, (F.col("sum") == F.col("sum0")) & F.col("id").eqNullSafe(F.col("id0"))).select("node", "text"))
+
+
+def _across(tiles: DataFrame, marks: DataFrame, known: DataFrame, percent: int) -> DataFrame:
+    """(a, b, apart): the pairs in a tile, from different groups, whose bitmaps allow a link."""
+    placed = tiles.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("group"))
+    mixed = placed.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high")).filter("low < high")
+    left = stored(placed.join(mixed.select("key"), "key").join(marks, "node"))
+    a, b = left.alias("a"), left.alias("b")
+    pairs = a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
+                   & (F.col("a.group") != F.col("b.group")) & _may_link(percent))
+    return stored(pairs.select("a.node", "b.node", _apart()).toDF("a", "b", "apart").distinct())
+
+
+def _between_groups(pairs: DataFrame, known: DataFrame, tries: int) -> DataFrame:
+    """Of the pairs whose sets are still in different groups, the ``tries`` closest for every two groups."""
+    for side in "a", "b":
+        group = known.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}"))
+        pairs = pairs.join(group, side, "left").withColumn(f"of_{side}", F.coalesce(f"of_{side}", side))
+    groups_ = [F.least("of_a", "of_b"), F.greatest("of_a", "of_b")]
+    order = Window.partitionBy(*groups_).orderBy("apart", "a", "b")
+    return (pairs.filter("of_a <> of_b").withColumn("n", F.row_number().over(order)).filter(F.col("n") <= tries)
+            .select("a", "b"))
+
+
 def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", percent: int = PERCENT,
            words: int = SHINGLE) -> DataFrame:
     """One row (doc_id, n_shingles, component_id) per document; the smallest id of a group names it."""
@@ -147,27 +194,32 @@ def groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", perc
                   .select(F.monotonically_increasing_id().alias("node"), "digest", "first.*"))
 
     keyed = sets.select("node", F.explode("keys").alias("key")).repartition("key")
-    shared = keyed.groupBy("key").agg(F.min("node").alias("first"), F.count("*").alias("n")).filter("n > 1")
-    tiles = stored(keyed.join(shared.drop("n"), "key"))
+    shared = keyed.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1")
+    tiles = stored(keyed.join(shared, "key"))
+    texts = _texts(docs, sets, tiles)
     marks = sets.select("node", "size", "bits")
 
-    nearest = tiles.groupBy("node").agg(F.min("first").alias("first")).filter("first < node")
+    rank = F.struct("weight", "node")
+    ranked = tiles.join(tiles.groupBy("node").agg(F.sum("n").alias("weight")), "node")
+    leaders = ranked.groupBy("key").agg(F.max(rank).alias("leader"))
+    nearest = tiles.join(leaders, "key").groupBy("node").agg(F.max("leader").alias("leader"))
+    nearest = (nearest.select(F.least("node", "leader.node").alias("low"), F.greatest("node", "leader.node").alias("high"))
+               .filter("low < high").distinct())
     a, b = marks.alias("a"), marks.alias("b")
-    pairs = (nearest.join(a, F.col("first") == F.col("a.node")).join(b, nearest["node"] == F.col("b.node"))
+    pairs = (nearest.join(a, F.col("low") == F.col("a.node")).join(b, F.col("high") == F.col("b.node"))
              .filter(_may_link(percent)).select(F.col("a.node").alias("a"), F.col("b.node").alias("b")))
-    links = _linked(docs, sets, pairs, percent, words)
-
-    known = components(links)
-    placed = tiles.join(known, "node", "left").select("key", "node", F.coalesce("component", "node").alias("component"))
-    mixed = placed.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high")
-    left = stored(placed.join(mixed.select("key"), "key").join(marks, "node"))
-    a, b = left.alias("a"), left.alias("b")
-    pairs = (a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.node") < F.col("b.node"))
-                    & (F.col("a.component") != F.col("b.component")) & _may_link(percent))
-             .select(F.col("a.node").alias("a"), F.col("b.node").alias("b")).distinct())
-    links = links.union(_linked(docs, sets, pairs, percent, words))
-
-    found = sets.select("node", "digest", "id").join(components(links), "node", "left")
+    links = _linked(texts, pairs, percent, words)
+
+    known, tries = stored(components(links)), 1
+    undecided = _across(tiles, marks, known, percent)
+    while not (tested := stored(_between_groups(undecided, known, tries))).isEmpty():
+        found = _linked(texts, tested, percent, words)
+        if not found.isEmpty():
+            links = stored(links.union(found))
+            known = stored(components(links))
+        undecided, tries = stored(undecided.join(tested, ["a", "b"], "left_anti")), 16 * tries
+
+    found = sets.select("node", "digest", "id").join(known, "node", "left")
     found = found.select("digest", "id", F.coalesce("component", "node").alias("component"))
     names = found.groupBy("component").agg(F.min("id").alias("component_id"))
     names = found.join(names, "component").select("digest", "component_id")
