@@ -57,6 +57,14 @@ def test_phrases_equal_a_direct_count(spark):
         assert found == _brute(rows, least, 4, best) and len(found) > 10
 
 
+def test_frequent_phrases_too_many_to_send_are_joined(spark, monkeypatch):
+    rows = _rows(2)
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    monkeypatch.setattr(collocations, "SENT", 0)
+    found = [tuple(r) for r in collocations.collocations(docs, least=5).sort("lang", "rank").collect()]
+    assert found == _brute(rows, 5, 4, 2000)
+
+
 def test_large_counts_are_exact(spark):
     big = 9_000_000_000_000_000
     counts = spark.createDataFrame([("en", "a", 1, big + 1), ("en", "b", 1, big + 2), ("en", "a b", 2, big)],

@@ -2,14 +2,17 @@
 
 Texts are lower-cased (A to Z only) and cut at punctuation and line ends into
 pieces; a phrase lies within one piece. The search keeps relations of
-occurrences, (piece, position, phrase), and works on them with sorts and joins
-alone. From the occurrences of frequent phrases of one length, a merge of each
-with the next position of the same piece gives those one word longer. These are
-counted, and only occurrences of frequent ones are kept before the next step. A
-phrase can only be frequent if its parts are, so none is missed.
+occurrences, sorted by text and position. A merge of each occurrence of a
+frequent phrase with the one at the next position gives the phrases one word
+longer. These are counted over the corpus, and only occurrences of frequent ones
+are kept for the next step. A phrase can only be frequent if its parts are, so
+none is missed. Punctuation takes up a position of its own, so no phrase reaches
+over it.
 
-Pairs come straight from the texts. They are first counted by a hash, since most
-are rare and need not be moved as text; all counts returned are of the phrases.
+Occurrences never leave their text: a relation has one row per block of text,
+with the positions and the 64-bit hashes of its phrases. Only counts are
+shuffled. Up to ``SENT`` frequent phrases are sent to every task to sort out the
+rest; more are joined.
 
 Missing texts are empty, and missing languages are ``und``. Repeated rows count
 as often as they stand. An empty table gives no phrases. Columns other than the
@@ -18,71 +21,205 @@ text and the language are not looked at.
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
+import re
+from collections import Counter, defaultdict
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.staging import stored
+from tickframe.llm.staging import sent, stored
+from tickframe.llm.tokens import among, mix
 
 FREQUENT = 30                    # occurrences that make a phrase a candidate
 LONGEST = 4                      # words
 COVERED = 80                     # percent of the occurrences that a longer phrase must take to replace it
 BEST = 2000                      # phrases returned for each language
+SENT = 2_000_000                 # hashes of frequent phrases, 8 bytes each, that every task may be sent
 _SHARDS = 64                     # parts in which a language's phrases are ranked first
+_BLOCK = 1 << 20                 # bytes of text read at a time
+_KNOWN = 1 << 17                 # words and phrases that a task remembers
+_BREAKS = b".,;:!?\n\x0b\x0c\r"
+_BREAK = re.compile(rb"[.,;:!?\n-\r]")
+_TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
+_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def pieces(docs: DataFrame, text_col: str = "text", lang_col: str = "lang") -> DataFrame:
-    """One row (lang, piece, words) per piece with words; ``piece`` tells them apart."""
-    lower = F.translate(F.col(text_col), ascii_uppercase, ascii_lowercase)
-    parts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"),
-                        F.explode(F.split(lower, r"[.,;:!?\n-\r]")).alias("part"))
-    words = F.split(F.trim(F.col("part"), F.lit(" \t")), r"[ \t]+")
-    return (parts.select("lang", F.monotonically_increasing_id().alias("piece"), words.alias("words"))
-            .filter("words[0] <> ''"))
+class _Codes(dict):
+    """The hash of each word; a break has 0."""
 
+    def __missing__(self, word: bytes) -> int:
+        if len(self) > _KNOWN:
+            self.clear()
+        code = self[word] = 0 if word in _BREAKS else xxhash.xxh64_intdigest(word) | 1
+        return code
 
-def _pairs(found: DataFrame) -> DataFrame:
-    """All pairs of neighbouring words (lang, piece, pos, word, following)."""
-    longer = found.filter(F.size("words") > 1)
-    both = F.arrays_zip(F.col("words").alias("a"), F.slice("words", 2, F.size("words") - 1).alias("b"))
-    return (longer.select("lang", "piece", F.posexplode(both).alias("pos", "pair"))
-            .select("lang", "piece", "pos", F.col("pair.a").alias("word"), F.col("pair.b").alias("following"))
-            .filter("following is not null"))
 
+def _blocks(text: bytes) -> Iterator[tuple[int, list[bytes]]]:
+    """The words and breaks of a text in blocks that end at a break, each with its first position."""
+    text, at, position = text.lower(), 0, 0          # bytes: ASCII letters only
+    while at < len(text):
+        found = _BREAK.search(text, at + _BLOCK)
+        end = found.end() if found else len(text)
+        tokens = _TOKEN.findall(text, at, end)
+        yield position, tokens
+        at, position = end, position + len(tokens)
 
-def _frequent(occurrences: DataFrame, least: int) -> DataFrame:
-    return (occurrences.groupBy("lang", "phrase").agg(F.count("*").alias("f")).filter(F.col("f") >= least))
 
+def _pair_keys(codes: np.ndarray, lang: str) -> tuple[np.ndarray, np.ndarray]:
+    """The places of all pairs of neighbouring words, and the pairs' hashes."""
+    place = np.flatnonzero((codes[:-1] != 0) & (codes[1:] != 0))
+    salt = np.uint64(xxhash.xxh64_intdigest(lang))
+    return place, mix(codes[place] * _A + codes[place + 1] * _B + salt).view(np.int64)
+
+
+def _texts(batch: pa.RecordBatch) -> Iterator[tuple[str, int, list[bytes]]]:
+    for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+        for first, tokens in _blocks(text.as_buffer().to_pybytes() if text.is_valid else b""):
+            yield lang, first, tokens
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Partial counts of words and pairs; a row with neither counts all words of its language."""
+    codes, words, keys, waiting = _Codes(), defaultdict(Counter), [], 0
+
+    def flushed() -> Iterator[pa.RecordBatch]:
+        for lang, counts in words.items():
+            for sign in _BREAKS:
+                counts.pop(bytes([sign]), None)
+            f = np.fromiter(counts.values(), np.int64, len(counts))
+            names = pa.array([*counts, None], pa.binary())
+            yield _counts(pa.array([lang] * len(names)), names, pa.nulls(len(names)), np.append(f, f.sum()))
+        found, f = np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_counts=True)
+        yield _counts(pa.nulls(len(f)), pa.nulls(len(f)), found, f)
+        words.clear()
+        keys.clear()
+
+    for batch in batches:
+        for lang, _, tokens in _texts(batch):
+            words[lang].update(tokens)
+            keys.append(_pair_keys(np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens)), lang)[1])
+            waiting += len(tokens)
+            if waiting > _BLOCK // 2:
+                yield from flushed()
+                waiting = 0
+    yield from flushed()
 
-def _longer(occurrences: DataFrame) -> DataFrame:
-    """The occurrences one word longer: each joined with the one at the next position of its piece."""
-    order = Window.partitionBy("piece").orderBy("pos")
-    following = F.when(F.lead("pos").over(order) == F.col("pos") + 1, F.lead("phrase").over(order))
-    return (occurrences.withColumn("following", following).filter("following is not null")
-            .select("lang", "piece", "pos", F.concat_ws(" ", "phrase", F.substring_index("following", " ", -1)).alias("phrase")))
 
+def _counts(lang, phrase, key, f) -> pa.RecordBatch:
+    columns = [lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(key, pa.int64()), pa.array(f, pa.int64())]
+    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "key", "f"])
 
-def phrase_counts(found: DataFrame, least: int = FREQUENT, longest: int = LONGEST) -> DataFrame:
-    """(lang, phrase, size, f): every phrase of up to ``longest`` words that occurs ``least`` times or more.
 
-    ``found`` holds the pieces of the texts.
+def _pairs(texts: DataFrame, often: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The occurrences (pos, keys) of the pairs in ``often`` per block of text, and each pair's (key, lang, phrase).
+
+    A task names a pair when it first meets it.
     """
-    words = found.select("lang", F.explode("words").alias("phrase"))
-    counts = [stored(_frequent(words, least))]
-    pairs = _pairs(found).withColumn("key", F.xxhash64("lang", "word", "following"))
-    often = stored(pairs.groupBy("key").agg(F.count("*").alias("f")).filter(F.col("f") >= least).select("key"))
-    kept = pairs.join(often, "key", "left_semi").select("lang", "piece", "pos", F.concat_ws(" ", "word", "following").alias("phrase"))
+    wanted = sent(often, "key", SENT)
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codes, named, rows = _Codes(), set(), []
+        for batch in batches:
+            for lang, first, tokens in _texts(batch):
+                place, keys = _pair_keys(np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens)), lang)
+                if wanted is not None:
+                    kept = among(keys, wanted)
+                    place, keys = place[kept], keys[kept]
+                new = {k: i for k, i in zip(keys.tolist(), place.tolist()) if k not in named}
+                named.update(new)
+                rows.append((first + place, keys, [(k, lang, b" ".join(tokens[i:i + 2]).decode()) for k, i in new.items()]))
+                if len(rows) == 200:
+                    yield _blocks_of(rows)
+                if len(named) > _KNOWN:
+                    named.clear()
+        yield _blocks_of(rows)
+
+    found = stored(texts.mapInArrow(of, "pos array<long>, keys array<long>, names array<struct<key: long, lang: string, phrase: string>>"))
+    names = found.select(F.explode("names").alias("n")).select("n.*").distinct()
+    return (found if wanted is not None else _only(found, often)), names
+
+
+def _blocks_of(rows: list) -> pa.RecordBatch:
+    longs = pa.list_(pa.int64())
+    names = pa.list_(pa.struct([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string())]))
+    columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((longs, longs, names))]
+    rows.clear()
+    return pa.RecordBatch.from_arrays(columns, ["pos", "keys", "names"])
+
+
+def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
+    bounds = lists.offsets.to_numpy()
+    return lists.values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def _rows(kept: np.ndarray, bounds: np.ndarray, *columns: np.ndarray) -> pa.StructArray:
+    ends = pa.array(np.concatenate([[0], np.cumsum(kept)])[bounds], pa.int32())
+    names = ["pos", "keys", "left", "right"][:len(columns)]
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns], names)
+
+
+def _only(occurrences: DataFrame, often: DataFrame) -> DataFrame:
+    """The occurrences of the phrases whose hashes ``often`` lists."""
+    wanted = sent(often, "key", SENT)
+    if wanted is None:
+        rows = (occurrences.select(F.monotonically_increasing_id().alias("row"), F.arrays_zip("pos", "keys").alias("all"))
+                .select("row", F.explode("all").alias("o")))
+        kept = rows.join(often, rows["o.keys"] == often["key"], "left_semi").groupBy("row").agg(F.array_sort(F.collect_list("o")).alias("o"))
+        return stored(kept.select("o.pos", "o.keys"))
+
+    def of(pos: pa.Array, keys: pa.Array) -> pa.Array:
+        (places, bounds), (hashes, _) = _flat(pos), _flat(keys)
+        kept = among(hashes, wanted)
+        return _rows(kept, bounds, places[kept], hashes[kept])
+
+    return occurrences.select(F.arrow_udf(of, "struct<pos: array<long>, keys: array<long>>")("pos", "keys").alias("o")).select("o.*")
+
+
+def _longer(occurrences: DataFrame) -> DataFrame:
+    """The occurrences one word longer, each with the hashes of the two that make it up."""
+
+    def of(pos: pa.Array, keys: pa.Array) -> pa.Array:
+        (places, bounds), (hashes, _) = _flat(pos), _flat(keys)
+        meets = np.zeros(len(places), bool)
+        meets[:-1] = places[1:] == places[:-1] + 1
+        meets[bounds[1:][bounds[1:] > 0] - 1] = False
+        left = hashes[meets]
+        right = hashes[np.flatnonzero(meets) + 1]
+        both = mix(left.view(np.uint64) * _A + right.view(np.uint64) * _B).view(np.int64)
+        return _rows(meets, bounds, places[meets], both, left, right)
+
+    kind = "struct<pos: array<long>, keys: array<long>, left: array<long>, right: array<long>>"
+    return occurrences.select(F.arrow_udf(of, kind)("pos", "keys").alias("o")).select("o.*")
+
+
+def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = FREQUENT,
+                  longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
+    """(lang, phrase, size, f) of each phrase that occurs ``least`` times or more, and (lang, n) of all words."""
+    texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
+    total = F.col("phrase").isNull() & F.col("key").isNull()
+    found = stored(texts.mapInArrow(_count, "lang string, phrase string, key long, f long")
+                   .groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f")).filter(total | (F.col("f") >= least)))
+    table = found.filter("phrase is not null").select("lang", "phrase", F.lit(1).alias("size"), "f")
+    often = found.filter("key is not null").select("key", "f")
+    occurrences, names = _pairs(texts, often)
     for size in range(2, longest + 1):
-        occurrences = stored(kept)
-        counts.append(stored(_frequent(occurrences, least)))
-        if size < longest:
-            kept = _longer(occurrences.join(counts[-1], ["lang", "phrase"], "left_semi"))
-    sized = [c.withColumn("size", F.lit(k + 1)) for k, c in enumerate(counts)]
-    table = sized[0]
-    for more in sized[1:]:
-        table = table.unionByName(more)
-    return table
+        if size > 2:
+            longer = stored(_longer(occurrences))
+            parts = longer.select(F.explode(F.arrays_zip("keys", "left", "right")).alias("o"))
+            often = stored(parts.groupBy(F.col("o.keys").alias("key"))
+                           .agg(F.count("*").alias("f"), F.min("o.left").alias("left"), F.min("o.right").alias("right"))
+                           .filter(F.col("f") >= least))
+            occurrences = _only(longer, often)
+            first = names.select(F.col("key").alias("left"), "lang", "phrase")
+            last = names.select(F.col("key").alias("right"), F.substring_index("phrase", " ", -1).alias("last"))
+            names = stored(often.join(first, "left").join(last, "right")
+                           .select("key", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase")))
+        table = table.unionByName(often.join(names, "key").select("lang", "phrase", F.lit(size).alias("size"), "f"))
+    return table, found.filter(total & (F.col("f") > 0)).select("lang", F.col("f").alias("n"))
 
 
 def _part(first, size):
@@ -127,9 +264,7 @@ def collocations(docs: DataFrame, text_col: str = "text", lang_col: str = "lang"
     ``n`` counts all words of the language. Phrases rank by score, then by
     their count ``a``, both descending, then by their bytes.
     """
-    found = pieces(docs, text_col, lang_col)
-    total = found.groupBy("lang").agg(F.sum(F.size("words")).alias("n"))
-    counts = phrase_counts(found, least, longest)
+    counts, total = phrase_counts(docs, text_col, lang_col, least, longest)
     phrases = scored(counts).join(_covered(counts, percent), ["lang", "phrase"], "left_anti")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     shard = F.pmod(F.xxhash64("phrase"), F.lit(_SHARDS))
