@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tickframe import schemas
 from tickframe.operators import quality
-from tickframe.plans import actions, constituents, daily, intraday, research
+from tickframe.plans import actions, constituents, intraday, research
 
 from test_daily_golden import bars_df, tickers_df
 
