@@ -5,8 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 from tickframe.llm import collocations
+from tickframe.llm.staging import shared_folder
 
 
 def _brute(rows, least, longest, best):
@@ -76,3 +78,23 @@ def test_empty_table_and_clashing_columns(spark):
     docs = spark.createDataFrame([("a b. " * 40, "en", 1, "x")], "text string, lang string, piece int, phrase string")
     assert [r.phrase for r in collocations.collocations(docs).collect()] == ["a b"]
     assert collocations.collocations(docs.limit(0)).count() == 0
+
+
+def test_long_texts_are_cut_between_pieces(spark, monkeypatch):
+    monkeypatch.setattr(collocations, "_BLOCK", 40)
+    rows = _rows(3)
+    docs = spark.createDataFrame(rows, "text string, lang string")
+    found = [tuple(r) for r in collocations.collocations(docs, least=5).sort("lang", "rank").collect()]
+    assert found == _brute(rows, 5, 4, 2000)
+
+
+def _written(spark):
+    folder = Path(shared_folder(spark).removeprefix("file:"))
+    return sum(p.stat().st_size for p in folder.rglob("*.parquet"))
+
+
+def test_only_counts_are_written_not_occurrences(spark):
+    pick, before = random.Random(4), _written(spark)
+    texts = [(" ".join(pick.choices("abcdef", k=5000)), "en") for _ in range(100)]
+    assert collocations.collocations(spark.createDataFrame(texts, "text string, lang string")).count()
+    assert _written(spark) - before < 250_000

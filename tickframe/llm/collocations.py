@@ -1,18 +1,15 @@
 """Mines the phrases of each language whose words belong together.
 
 Texts are lower-cased (A to Z only) and cut at punctuation and line ends into
-pieces; a phrase lies within one piece. The search keeps relations of
-occurrences, sorted by text and position. A merge of each occurrence of a
-frequent phrase with the one at the next position gives the phrases one word
-longer. These are counted over the corpus, and only occurrences of frequent ones
-are kept for the next step. A phrase can only be frequent if its parts are, so
-none is missed. Punctuation takes up a position of its own, so no phrase reaches
-over it.
-
-Occurrences never leave their text: a relation has one row per block of text,
-with the positions and the 64-bit hashes of its phrases. Only counts are
-shuffled. Up to ``SENT`` frequent phrases are sent to every task to sort out the
-rest; more are joined.
+pieces; a phrase lies within one piece. The texts are read once for each length
+of phrase. The first time, all words and pairs are counted over the corpus. After
+that, a phrase can only be frequent if the two phrases one word shorter that make
+it up are, so only such phrases are counted, and none is missed. A last reading
+spells out the frequent ones.
+
+Only counts are shuffled and stored, never single occurrences. Frequent phrases
+are sent to every task as marks of bounded size. A phrase marked by chance costs
+some counts more and changes no result, since these are exact.
 
 Missing texts are empty, and missing languages are ``und``. Repeated rows count
 as often as they stand. An empty table gives no phrases. Columns other than the
@@ -22,204 +19,160 @@ text and the language are not looked at.
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import xxhash
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickframe.llm.staging import sent, stored
-from tickframe.llm.tokens import among, mix
+from tickframe.llm.staging import Marks, marked, stored
+from tickframe.llm.tokens import joined, mix, text_bytes
 
 FREQUENT = 30                    # occurrences that make a phrase a candidate
 LONGEST = 4                      # words
 COVERED = 80                     # percent of the occurrences that a longer phrase must take to replace it
 BEST = 2000                      # phrases returned for each language
-SENT = 2_000_000                 # hashes of frequent phrases, 8 bytes each, that every task may be sent
+SENT = 1 << 27                   # bits of the marks of frequent phrases, which every task is sent
 _SHARDS = 64                     # parts in which a language's phrases are ranked first
 _BLOCK = 1 << 20                 # bytes of text read at a time
-_KNOWN = 1 << 17                 # words and phrases that a task remembers
-_BREAKS = b".,;:!?\n\x0b\x0c\r"
+_WAITING = 1 << 21               # occurrences that a task counts together
+_ROWS = 1 << 16                  # counts handed over at a time
+_SPELT = 1 << 20                 # places in which a task notes the phrases that it has spelt out
 _BREAK = re.compile(rb"[.,;:!?\n-\r]")
-_TOKEN = re.compile(rb"[^ \t.,;:!?\n-\r]+|[.,;:!?\n-\r]")
-_A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
-
-
-class _Codes(dict):
-    """The hash of each word; a break has 0."""
-
-    def __missing__(self, word: bytes) -> int:
-        if len(self) > _KNOWN:
-            self.clear()
-        code = self[word] = 0 if word in _BREAKS else xxhash.xxh64_intdigest(word) | 1
-        return code
-
-
-def _blocks(text: bytes) -> Iterator[tuple[int, list[bytes]]]:
-    """The words and breaks of a text in blocks that end at a break, each with its first position."""
-    text, at, position = text.lower(), 0, 0          # bytes: ASCII letters only
-    while at < len(text):
-        found = _BREAK.search(text, at + _BLOCK)
-        end = found.end() if found else len(text)
-        tokens = _TOKEN.findall(text, at, end)
-        yield position, tokens
-        at, position = end, position + len(tokens)
-
-
-def _pair_keys(codes: np.ndarray, lang: str) -> tuple[np.ndarray, np.ndarray]:
-    """The places of all pairs of neighbouring words, and the pairs' hashes."""
-    place = np.flatnonzero((codes[:-1] != 0) & (codes[1:] != 0))
-    salt = np.uint64(xxhash.xxh64_intdigest(lang))
-    return place, mix(codes[place] * _A + codes[place + 1] * _B + salt).view(np.int64)
-
-
-def _texts(batch: pa.RecordBatch) -> Iterator[tuple[str, int, list[bytes]]]:
-    for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
-        for first, tokens in _blocks(text.as_buffer().to_pybytes() if text.is_valid else b""):
-            yield lang, first, tokens
-
-
-def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Partial counts of words and pairs; a row with neither counts all words of its language."""
-    codes, words, keys, waiting = _Codes(), defaultdict(Counter), [], 0
-
-    def flushed() -> Iterator[pa.RecordBatch]:
-        for lang, counts in words.items():
-            for sign in _BREAKS:
-                counts.pop(bytes([sign]), None)
-            f = np.fromiter(counts.values(), np.int64, len(counts))
-            names = pa.array([*counts, None], pa.binary())
-            yield _counts(pa.array([lang] * len(names)), names, pa.nulls(len(names)), np.append(f, f.sum()))
-        found, f = np.unique(np.concatenate(keys or [np.zeros(0, np.int64)]), return_counts=True)
-        yield _counts(pa.nulls(len(f)), pa.nulls(len(f)), found, f)
-        words.clear()
-        keys.clear()
-
+_BLANK, _WORD, _STOP = 0, 1, 2
+_KIND = np.full(256, _WORD, np.uint8)
+_KIND[list(b" \t")] = _BLANK
+_KIND[list(b".,;:!?\n\x0b\x0c\r")] = _STOP
+_LOWER = np.frombuffer(bytes(range(256)).lower(), np.uint8)      # bytes: ASCII letters only
+_CODE = mix(np.arange(1, 257, dtype=np.uint64))[_LOWER]
+
+
+class _Words:
+    """The words of a block of texts, their hashes, and the piece in which each one lies."""
+
+    def __init__(self, data: np.ndarray, texts: np.ndarray, salts: np.ndarray):
+        self.data, n = data, len(data)
+        kind = _KIND[data]
+        edge = np.ones(n + 1, bool)
+        np.not_equal(kind[1:], kind[:-1], out=edge[1:n])
+        edge[texts] = True
+        at = np.flatnonzero(edge)
+        found = kind[at[:-1]]
+        word = found == _WORD
+        self.start, self.end = at[:-1][word], at[1:][word]
+        self.row = np.searchsorted(texts, self.start, "right") - 1
+        self.piece = np.cumsum(found == _STOP)[word] + self.row
+        self.salt = salts[self.row]
+        self.hashes = joined(_CODE[data], self.start, self.end)
+
+    def phrases(self, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first word of each phrase of this size, and the phrase's hash, which differs by language."""
+        first = np.arange(len(self.piece) - size + 1)
+        first = first[self.piece[size - 1:] == self.piece[:len(first)]] if len(first) else np.zeros(0, np.int64)
+        return first, mix(joined(self.hashes, first, first + size) + self.salt[first]).view(np.int64)
+
+    def spelt(self, first: int, size: int) -> str:
+        return b" ".join(self.data[self.start[first]:self.end[first + size - 1]].tobytes().lower().split()).decode()
+
+
+def _blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, _Words]]:
+    """The words of the texts in blocks, each with its texts' languages. Long texts are cut at breaks."""
     for batch in batches:
-        for lang, _, tokens in _texts(batch):
-            words[lang].update(tokens)
-            keys.append(_pair_keys(np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens)), lang)[1])
-            waiting += len(tokens)
-            if waiting > _BLOCK // 2:
-                yield from flushed()
-                waiting = 0
-    yield from flushed()
-
-
-def _counts(lang, phrase, key, f) -> pa.RecordBatch:
-    columns = [lang.cast(pa.string()), phrase.cast(pa.string()), pa.array(key, pa.int64()), pa.array(f, pa.int64())]
-    return pa.RecordBatch.from_arrays(columns, ["lang", "phrase", "key", "f"])
-
-
-def _pairs(texts: DataFrame, often: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The occurrences (pos, keys) of the pairs in ``often`` per block of text, and each pair's (key, lang, phrase).
-
-    A task names a pair when it first meets it.
+        data, offsets = text_bytes(pc.fill_null(batch["text"].cast(pa.large_string()), ""))
+        salts, at = batch["salt"].to_numpy().view(np.uint64), 0
+        while at < len(data):
+            end = int(offsets[np.searchsorted(offsets, at + _BLOCK, "right") - 1])
+            if end <= at:
+                end = int(offsets[np.searchsorted(offsets, at, "right")])
+                found = _BREAK.search(data, at + _BLOCK, end)
+                end = found.end() if found else end
+            first, last = int(np.searchsorted(offsets, at, "right")) - 1, int(np.searchsorted(offsets, end))
+            yield batch["lang"][first:last], _Words(data[at:end], np.maximum(offsets[first:last] - at, 0), salts[first:last])
+            at = end
+
+
+def _counted(texts: DataFrame, sizes: list[int], shorter: Marks | None, least: int) -> DataFrame:
+    """(key, f) of the phrases of these sizes that occur ``least`` times or more.
+
+    With ``shorter``, only phrases whose parts one word shorter are marked there are counted.
     """
-    wanted = sent(often, "key", SENT)
 
     def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codes, named, rows = _Codes(), set(), []
-        for batch in batches:
-            for lang, first, tokens in _texts(batch):
-                place, keys = _pair_keys(np.fromiter(map(codes.__getitem__, tokens), np.uint64, len(tokens)), lang)
-                if wanted is not None:
-                    kept = among(keys, wanted)
-                    place, keys = place[kept], keys[kept]
-                new = {k: i for k, i in zip(keys.tolist(), place.tolist()) if k not in named}
-                named.update(new)
-                rows.append((first + place, keys, [(k, lang, b" ".join(tokens[i:i + 2]).decode()) for k, i in new.items()]))
-                if len(rows) == 200:
-                    yield _blocks_of(rows)
-                if len(named) > _KNOWN:
-                    named.clear()
-        yield _blocks_of(rows)
-
-    found = stored(texts.mapInArrow(of, "pos array<long>, keys array<long>, names array<struct<key: long, lang: string, phrase: string>>"))
-    names = found.select(F.explode("names").alias("n")).select("n.*").distinct()
-    return (found if wanted is not None else _only(found, often)), names
-
-
-def _blocks_of(rows: list) -> pa.RecordBatch:
-    longs = pa.list_(pa.int64())
-    names = pa.list_(pa.struct([("key", pa.int64()), ("lang", pa.string()), ("phrase", pa.string())]))
-    columns = [pa.array([r[k] for r in rows], t) for k, t in enumerate((longs, longs, names))]
-    rows.clear()
-    return pa.RecordBatch.from_arrays(columns, ["pos", "keys", "names"])
-
-
-def _flat(lists: pa.ListArray) -> tuple[np.ndarray, np.ndarray]:
-    bounds = lists.offsets.to_numpy()
-    return lists.values.to_numpy()[bounds[0]:bounds[-1]], bounds - bounds[0]
-
-
-def _rows(kept: np.ndarray, bounds: np.ndarray, *columns: np.ndarray) -> pa.StructArray:
-    ends = pa.array(np.concatenate([[0], np.cumsum(kept)])[bounds], pa.int32())
-    names = ["pos", "keys", "left", "right"][:len(columns)]
-    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(ends, pa.array(c)) for c in columns], names)
-
-
-def _only(occurrences: DataFrame, often: DataFrame) -> DataFrame:
-    """The occurrences of the phrases whose hashes ``often`` lists."""
-    wanted = sent(often, "key", SENT)
-    if wanted is None:
-        rows = (occurrences.select(F.monotonically_increasing_id().alias("row"), F.arrays_zip("pos", "keys").alias("all"))
-                .select("row", F.explode("all").alias("o")))
-        kept = rows.join(often, rows["o.keys"] == often["key"], "left_semi").groupBy("row").agg(F.array_sort(F.collect_list("o")).alias("o"))
-        return stored(kept.select("o.pos", "o.keys"))
-
-    def of(pos: pa.Array, keys: pa.Array) -> pa.Array:
-        (places, bounds), (hashes, _) = _flat(pos), _flat(keys)
-        kept = among(hashes, wanted)
-        return _rows(kept, bounds, places[kept], hashes[kept])
-
-    return occurrences.select(F.arrow_udf(of, "struct<pos: array<long>, keys: array<long>>")("pos", "keys").alias("o")).select("o.*")
-
-
-def _longer(occurrences: DataFrame) -> DataFrame:
-    """The occurrences one word longer, each with the hashes of the two that make it up."""
-
-    def of(pos: pa.Array, keys: pa.Array) -> pa.Array:
-        (places, bounds), (hashes, _) = _flat(pos), _flat(keys)
-        meets = np.zeros(len(places), bool)
-        meets[:-1] = places[1:] == places[:-1] + 1
-        meets[bounds[1:][bounds[1:] > 0] - 1] = False
-        left = hashes[meets]
-        right = hashes[np.flatnonzero(meets) + 1]
-        both = mix(left.view(np.uint64) * _A + right.view(np.uint64) * _B).view(np.int64)
-        return _rows(meets, bounds, places[meets], both, left, right)
-
-    kind = "struct<pos: array<long>, keys: array<long>, left: array<long>, right: array<long>>"
-    return occurrences.select(F.arrow_udf(of, kind)("pos", "keys").alias("o")).select("o.*")
+        waiting, n = [], 0
+        for _, words in _blocks(batches):
+            for size in sizes:
+                first, keys = words.phrases(size)
+                if shorter is not None:
+                    part, hashes = words.phrases(size - 1)
+                    known = np.zeros(len(words.piece) + 1, bool)
+                    known[part[shorter.hold(hashes)]] = True
+                    keys = keys[known[first] & known[first + 1]]
+                waiting.append(keys)
+                n += len(keys)
+            if n > _WAITING:
+                yield from _counts(waiting)
+                n = 0
+        yield from _counts(waiting)
+
+    return stored(texts.mapInArrow(of, "key long, f long").groupBy("key").agg(F.sum("f").alias("f")).filter(F.col("f") >= least))
+
+
+def _counts(waiting: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    keys = np.concatenate([np.zeros(0, np.int64), *waiting])
+    waiting.clear()
+    keys.sort()
+    start = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])[:len(keys)])
+    keys, f = keys[start], np.diff(np.append(start, len(keys)))
+    for at in range(0, len(keys), _ROWS):
+        yield pa.RecordBatch.from_arrays([pa.array(c[at:at + _ROWS]) for c in (keys, f)], ["key", "f"])
+
+
+def _spelt(texts: DataFrame, frequent: Marks, longest: int) -> DataFrame:
+    """(key, lang, phrase, size) of the marked phrases, and rows without a phrase whose ``n`` counts a language's words."""
+
+    def of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done = np.zeros(_SPELT, np.int64)
+        for langs, words in _blocks(batches):
+            n = np.bincount(words.row, minlength=len(langs))
+            yield _names(pa.nulls(len(n)), langs, pa.nulls(len(n)), np.zeros(len(n)), n)
+            for size in range(1, longest + 1):
+                first, keys = words.phrases(size)
+                new = done[keys & (_SPELT - 1)] != keys
+                first, keys = first[new], keys[new]
+                new = frequent.hold(keys)
+                keys, once = np.unique(keys[new], return_index=True)
+                first = first[new][once]
+                done[keys & (_SPELT - 1)] = keys
+                yield _names(keys, langs.take(pa.array(words.row[first])), [words.spelt(i, size) for i in first.tolist()],
+                             np.full(len(keys), size), np.zeros(len(keys)))
+
+    return stored(texts.mapInArrow(of, "key long, lang string, phrase string, size int, n long")
+                  .groupBy("key", "lang", "phrase", "size").agg(F.sum("n").alias("n")))
+
+
+def _names(key, lang, phrase, size, n) -> pa.RecordBatch:
+    columns = [pa.array(key, pa.int64()), lang.cast(pa.string()), pa.array(phrase, pa.string()),
+               pa.array(size.astype(np.int32)), pa.array(n.astype(np.int64))]
+    return pa.RecordBatch.from_arrays(columns, ["key", "lang", "phrase", "size", "n"])
 
 
 def phrase_counts(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", least: int = FREQUENT,
                   longest: int = LONGEST) -> tuple[DataFrame, DataFrame]:
     """(lang, phrase, size, f) of each phrase that occurs ``least`` times or more, and (lang, n) of all words."""
     texts = docs.select(F.coalesce(lang_col, F.lit("und")).alias("lang"), F.col(text_col).alias("text"))
-    total = F.col("phrase").isNull() & F.col("key").isNull()
-    found = stored(texts.mapInArrow(_count, "lang string, phrase string, key long, f long")
-                   .groupBy("lang", "phrase", "key").agg(F.sum("f").alias("f")).filter(total | (F.col("f") >= least)))
-    table = found.filter("phrase is not null").select("lang", "phrase", F.lit(1).alias("size"), "f")
-    often = found.filter("key is not null").select("key", "f")
-    occurrences, names = _pairs(texts, often)
-    for size in range(2, longest + 1):
-        if size > 2:
-            longer = stored(_longer(occurrences))
-            parts = longer.select(F.explode(F.arrays_zip("keys", "left", "right")).alias("o"))
-            often = stored(parts.groupBy(F.col("o.keys").alias("key"))
-                           .agg(F.count("*").alias("f"), F.min("o.left").alias("left"), F.min("o.right").alias("right"))
-                           .filter(F.col("f") >= least))
-            occurrences = _only(longer, often)
-            first = names.select(F.col("key").alias("left"), "lang", "phrase")
-            last = names.select(F.col("key").alias("right"), F.substring_index("phrase", " ", -1).alias("last"))
-            names = stored(often.join(first, "left").join(last, "right")
-                           .select("key", "lang", F.concat_ws(" ", "phrase", "last").alias("phrase")))
-        table = table.unionByName(often.join(names, "key").select("lang", "phrase", F.lit(size).alias("size"), "f"))
-    return table, found.filter(total & (F.col("f") > 0)).select("lang", F.col("f").alias("n"))
+    texts = texts.withColumn("salt", F.xxhash64("lang"))
+    found = _counted(texts, [1, 2], None, least)
+    every = [found]
+    for size in range(3, longest + 1):
+        found = _counted(texts, [size], marked(found, "key", SENT), least)
+        every.append(found)
+    frequent = reduce(DataFrame.union, every)
+    names = _spelt(texts, marked(frequent, "key", SENT), longest)
+    table = stored(frequent.join(names.filter("phrase is not null"), "key").select("lang", "phrase", "size", "f"))
+    return table, names.filter("phrase is null and n > 0").select("lang", "n")
 
 
 def _part(first, size):

@@ -116,17 +116,19 @@ def _scan(data: np.ndarray, offsets: np.ndarray) -> Tokens:
 def scan(texts: pa.Array, lower: bool = True) -> Iterator[tuple[int, Tokens]]:
     """The runs of the texts (null: empty), block by block with the first row of each."""
     texts = pc.fill_null(texts.cast(pa.large_string()), "")
-    if lower:
-        texts = pc.utf8_lower(texts)
     sizes = np.concatenate([[0], np.cumsum(pc.binary_length(texts).to_numpy(zero_copy_only=False))])
     sizes = sizes.astype(np.int64)
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(sizes, sizes[first] + BLOCK_BYTES, "right")) - 1)
         part = texts[first:last]
-        begin = np.frombuffer(part.buffers()[1], np.int64)[part.offset] if part.buffers()[1] else 0
-        length = int(sizes[last] - sizes[first])
-        data = (np.frombuffer(part.buffers()[2], np.uint8)[begin:begin + length]
-                if length else np.zeros(0, np.uint8))
-        yield first, _scan(data, sizes[first:last + 1] - sizes[first])
+        yield first, _scan(*text_bytes(pc.utf8_lower(part) if lower else part))
         first = last
+
+
+def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of a large_string column without nulls, and where in them each text begins, and the end."""
+    _, offsets, data = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int64)[texts.offset:texts.offset + len(texts) + 1] if len(texts) else np.zeros(1, np.int64)
+    length = int(offsets[-1] - offsets[0])
+    return (np.frombuffer(data, np.uint8)[offsets[0]:offsets[-1]] if length else np.zeros(0, np.uint8)), offsets - offsets[0]
