@@ -182,7 +182,7 @@ def _codec(path: str) -> Codec:
     return Codec(path)
 
 
-BATCH = 4096                     # texts encoded together
+BATCH = 1024                     # texts encoded together
 
 
 def encoded(text: Column, vocabulary: str) -> Column:
@@ -193,11 +193,12 @@ def encoded(text: Column, vocabulary: str) -> Column:
 
     @F.arrow_udf("struct<ids: binary, decoded: string>")
     def code(texts: pa.Array) -> pa.Array:
-        codec, ids = _codec(vocabulary), []
-        for at in range(0, len(texts), BATCH):
-            ids += codec.encode(texts[at:at + BATCH].to_pylist())
-        return pa.StructArray.from_arrays(
-            [pa.array(ids, pa.binary()), pa.array([codec.decode(i) for i in ids], pa.string())],
-            ["ids", "decoded"])
+        codec, parts = _codec(vocabulary), []
+        for at in range(0, len(texts) or 1, BATCH):
+            ids = codec.encode(texts[at:at + BATCH].to_pylist())
+            parts.append(pa.StructArray.from_arrays(
+                [pa.array(ids, pa.binary()), pa.array([codec.decode(i) for i in ids], pa.string())],
+                ["ids", "decoded"]))
+        return pa.concat_arrays(parts)
 
     return code(text)

@@ -27,10 +27,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickframe.llm import tokens
-from tickframe.llm.staging import sent, staged, stored
+from tickframe.llm.staging import Marks, marked, staged, stored
 
 SPAN = 32                        # words of the shortest run that is found and deleted
-SENT = 4_000_000                 # hashes of lines selected twice, 8 bytes each, that every task may be sent
+SENT = 1 << 27                   # bits of the marks of lines selected twice, which every task is sent
 _STOPS = np.zeros(256, bool)
 _STOPS[[ord(c) for c in ".!?"]] = True
 _SKETCH = pa.struct([(name, pa.list_(pa.int64())) for name in ("hashes", "places", "picks", "picked")])
@@ -107,13 +107,13 @@ def _sketch(texts: pa.Array) -> pa.Array:
     return pa.concat_arrays(parts) if parts else pa.array([], _SKETCH)
 
 
-def _with_copies(shared: np.ndarray):
-    """Keeps the windows (pick, hash, place) of each text whose selected line is among the ``shared`` ones."""
+def _with_copies(shared: Marks):
+    """Keeps the windows (pick, hash, place) of each text whose selected line is marked as ``shared``."""
 
     def of(picks: pa.Array, hashes: pa.Array, places: pa.Array) -> pa.Array:
         bounds = picks.offsets.to_numpy()
         columns = [c.values.to_numpy()[c.offsets[0].as_py():c.offsets[-1].as_py()] for c in (picks, hashes, places)]
-        kept = tokens.among(columns[0], shared)
+        kept = shared.hold(columns[0])
         ends = np.concatenate([[0], np.cumsum(kept)])[bounds - bounds[0]]
         return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.StructArray.from_arrays(
             [pa.array(c[kept]) for c in columns], fields=list(_WINDOW)))
@@ -148,14 +148,9 @@ def repeated_runs(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     sketch = stored(texts.select("id", F.xxhash64("text").alias("sum"), sketched("text").alias("s")).select("id", "sum", "s.*"))
     # Small sides are stored before each join, so that Spark can split the rows of a frequent line among tasks.
     often = stored(sketch.select(F.explode("picked").alias("pick")).groupBy("pick").count().filter("count > 1").select("pick"))
-    shared = sent(often, "pick", SENT)
-    if shared is not None:
-        windows = sketch.select("id", "sum", F.explode(_with_copies(shared)("picks", "hashes", "places")).alias("w"))
-    else:
-        windows = sketch.select("id", "sum", F.explode(F.arrays_zip(
-            F.col("picks").alias("pick"), F.col("hashes").alias("hash"), F.col("places").alias("place"))).alias("w"))
-    windows = windows.select("id", "sum", "w.*")
-    windows = stored(windows if shared is not None else windows.join(often, "pick", "left_semi"))
+    # A line marked by chance adds windows that have no copy, and these are left out next.
+    kept = _with_copies(marked(often, "pick", SENT))("picks", "hashes", "places")
+    windows = stored(sketch.select("id", "sum", F.explode(kept).alias("w")).select("id", "sum", "w.*"))
     first = staged(windows.groupBy("pick", "hash").agg(F.min(F.struct("id", "sum", "place")).alias("first"), F.count("*").alias("n"))
                    .filter("n > 1").drop("n"))
     later = windows.join(first, ["pick", "hash"]).filter(F.struct("id", "sum", "place") != F.col("first"))

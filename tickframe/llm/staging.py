@@ -66,16 +66,6 @@ def marked(table: DataFrame, column: str, limit: int) -> Marks:
     return Marks(bits)
 
 
-def sent(table: DataFrame, column: str, limit: int) -> np.ndarray | None:
-    """The 64-bit values of a stored table's column in ascending order, to be sent to every task.
-
-    None if there are more than ``limit``, 8 bytes each: then they must be joined.
-    """
-    if table.count() > limit:
-        return None
-    return np.sort(table.select(column).toPandas()[column].to_numpy(np.int64))
-
-
 def bounded(df: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` rows, chosen by the hash of ``key``: the same ones each time."""
     total = df.count()

@@ -12,6 +12,7 @@ the intercept, which lies near the class prior.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -30,9 +31,8 @@ MIN_TEXTS = 4                    # a feature in fewer sampled texts gets no weig
 THRESHOLD = 0.5
 
 
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct feature numbers of each text, and the bounds of each text's part."""
-    found, counts = [np.zeros(0, np.int64)], []
+def _blocks(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Block by block, the distinct feature numbers of each text, and how many each text has."""
     for _, part in tokens.scan(texts):
         word = part.kind == tokens.WORD
         start, end, row = part.start[word], part.end[word], part.row_of_runs()[word]
@@ -41,8 +41,15 @@ def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
             long = end - start > n
             keys.append((row[long] << BITS) | _slot(part.hashes(start[long], start[long] + n) + np.uint64(n)))
         keys = tokens.distinct(np.concatenate(keys))
-        counts.append(np.bincount(keys >> BITS, minlength=len(part.rows) - 1))
-        found.append(keys & ((1 << BITS) - 1))
+        yield keys & ((1 << BITS) - 1), np.bincount(keys >> BITS, minlength=len(part.rows) - 1)
+
+
+def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct feature numbers of each text, and the bounds of each text's part."""
+    found, counts = [np.zeros(0, np.int32)], []
+    for at, sizes in _blocks(texts):
+        found.append(at.astype(np.int32))
+        counts.append(sizes)
     return np.concatenate(found), np.concatenate([[0], *counts]).cumsum()
 
 
@@ -51,7 +58,8 @@ def _slot(hashes: np.ndarray) -> np.ndarray:
 
 
 def _sums(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    total = np.concatenate([[0.0], np.cumsum(values, dtype=np.float64)])
+    total = np.zeros(len(values) + 1)
+    np.cumsum(values, dtype=np.float64, out=total[1:])
     return total[bounds[1:]] - total[bounds[:-1]]
 
 
@@ -61,8 +69,8 @@ class Model:
     intercept: float
 
     def score(self, texts: pa.Array) -> np.ndarray:
-        at, bounds = features(texts)
-        return _sigmoid(self.intercept + _sums(self.weights[at], bounds))
+        sums = [_sums(self.weights[at], np.append(0, sizes.cumsum())) for at, sizes in _blocks(texts)]
+        return _sigmoid(self.intercept + np.concatenate([np.zeros(0), *sums]))
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -84,13 +92,13 @@ def fit_texts(positives: pa.Array, unlabelled: pa.Array, prior: float, rounds: i
     used = np.flatnonzero(texts_with >= MIN_TEXTS)
     place = np.full(1 << BITS, -1)
     place[used] = np.arange(len(used))
-    at, bounds, rows = [], [], []
+    at, bounds = [], []
     for found, ends in parts:
         row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
         kept = place[found] >= 0
         at.append(place[found][kept])
-        rows.append(row[kept])
         bounds.append(np.searchsorted(row[kept], np.arange(len(ends))))
+    del parts, found, row, kept
     w, b = np.zeros(len(used)), float(np.log(prior / (1 - prior)))
     seen, seen_b = np.full(len(used), 1e-8), 1e-8
     n_pos, n_all = len(positives), len(unlabelled)
@@ -103,7 +111,7 @@ def fit_texts(positives: pa.Array, unlabelled: pa.Array, prior: float, rounds: i
             g_pos, g_rest = (prior * (pos - 1) - prior * pos) / n_pos, rest / n_all
         else:
             g_pos, g_rest = prior * pos / n_pos, -rest / n_all
-        g = (np.bincount(at[0], g_pos[rows[0]], len(used)) + np.bincount(at[1], g_rest[rows[1]], len(used)))
+        g = sum(np.bincount(a, np.repeat(x, np.diff(c)), len(used)) for a, c, x in zip(at, bounds, (g_pos, g_rest)))
         seen += g * g
         step = rate / np.sqrt(seen)
         w -= step * g
