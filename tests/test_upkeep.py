@@ -129,6 +129,22 @@ def test_serving_needs_the_published_tables(spark, small):
     assert [r["Ticker"] for r in served] == sorted(r["Ticker"] for r in served) and served
 
 
+def test_a_batch_committed_while_a_merge_lists_batches_stays(spark, monkeypatch):
+    store = Store(spark, tempfile.mkdtemp(prefix="store-"))
+    store.append("t", spark.range(3))
+    parts, listed = store.parts("t"), store.batches
+
+    def batches(name):
+        monkeypatch.undo()
+        found = listed(name)
+        store.append(name, spark.range(20, 21))
+        return found
+
+    monkeypatch.setattr(store, "batches", batches)
+    store.replace("t", store.read("t", parts=parts), over=parts)
+    assert sorted(r.id for r in store.read("t").collect()) == [0, 1, 2, 20]
+
+
 def test_merging_keeps_rows_and_later_batches(spark):
     store = Store(spark, tempfile.mkdtemp(prefix="store-"))
     for start in (0, 10, 10):

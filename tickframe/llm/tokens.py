@@ -36,13 +36,6 @@ def distinct(values: np.ndarray) -> np.ndarray:
     return values[np.concatenate([[True], values[1:] != values[:-1]])] if len(values) else values
 
 
-def among(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
-    """Which values are in ``wanted``, which is in ascending order."""
-    if not len(wanted):
-        return np.zeros(len(values), bool)
-    return wanted[np.minimum(np.searchsorted(wanted, values), len(wanted) - 1)] == values
-
-
 def _kinds() -> np.ndarray:
     kinds = np.full(256, SIGN, np.uint8)
     kinds[:33] = SPACE
