@@ -5,6 +5,8 @@ from __future__ import annotations
 import random
 import tempfile
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -35,6 +37,24 @@ def test_toxic_texts_are_told_apart_from_few_labels(spark):
     assert held.where("score < 0 or score > 1 or score is null").isEmpty()
 
 
+def test_one_insult_is_enough_in_a_less_common_language():
+    pick = random.Random(1)
+
+    def text(i: int) -> str:
+        words = [pick.choice(WORDS) for _ in range(60)]
+        if i % 8 == 0:
+            words[pick.randrange(60)] = pick.choice(INSULTS)
+        return " ".join(w[::-1] if i % 40 < 8 else w for w in words)         # made up: a fifth is spelled backwards
+
+    texts, rows = pa.array([text(i) for i in range(4000)]), np.arange(4000)
+    toxic, rare = rows % 8 == 0, rows % 40 < 8
+    model = toxicity.fit_texts(texts[:2000].filter(pa.array(toxic[:2000])), texts[:2000], 1 / 8)
+    found = model.score(texts) >= toxicity.THRESHOLD
+    held = rows >= 2000
+    assert found[held & toxic & rare].mean() > 0.6 and found[held & toxic].mean() > 0.9
+    assert found[held & ~toxic].mean() < 0.01
+
+
 def test_junk_is_told_apart_from_prose(spark):
     pick = random.Random(2)
 

@@ -28,6 +28,7 @@ BEGINNINGS = (4, 5, 6)           # bytes of a word's beginning that are features
 MAX_POSITIVES = 3_000            # texts sampled for fitting
 MAX_UNLABELLED = 6_000
 MIN_TEXTS = 4                    # a feature in fewer sampled texts gets no weight
+MIN_WEIGHT = 0.2                 # a feature with less after the first fit is left out of the second
 THRESHOLD = 0.5
 
 
@@ -77,41 +78,56 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def _among(parts: list, used: np.ndarray, size: int) -> list:
+    """The texts' features, of ``size`` possible ones, that are among ``used``, by their place there."""
+    place = np.full(size, -1)
+    place[used] = np.arange(len(used))
+    kept = []
+    for found, ends in parts:
+        at = place[found]
+        kept.append((at[at >= 0], np.append(0, (at >= 0).cumsum())[ends]))
+    return kept
+
+
 def fit_texts(positives: pa.Array, unlabelled: pa.Array, prior: float, rounds: int = 300,
               rate: float = 0.3, sparsity: float = 1e-3) -> Model:
-    """Fit by full-gradient steps with per-weight step sizes and shrinkage to zero.
+    """Fit twice: with shrinkage to find the features that matter, then those alone with less of it.
 
-    ``prior`` is the share of toxic texts among the unlabelled. While the
-    estimated risk on clean text is below zero, steps only undo that excess, so
-    single steps swing; the model is the mean over the second half of them.
+    ``prior`` is the share of toxic texts among the unlabelled. The weights of
+    the first fit are too small: they leave many toxic texts below the threshold.
     """
     if not len(positives) or not len(unlabelled):
         return Model(np.zeros(1 << BITS, np.float32), float(np.log(prior / (1 - prior))))
     parts = [features(positives), features(unlabelled)]
-    texts_with = np.bincount(np.concatenate([p[0] for p in parts]), minlength=1 << BITS)
-    used = np.flatnonzero(texts_with >= MIN_TEXTS)
-    place = np.full(1 << BITS, -1)
-    place[used] = np.arange(len(used))
-    at, bounds = [], []
-    for found, ends in parts:
-        row = np.repeat(np.arange(len(ends) - 1), np.diff(ends))
-        kept = place[found] >= 0
-        at.append(place[found][kept])
-        bounds.append(np.searchsorted(row[kept], np.arange(len(ends))))
-    del parts, found, row, kept
-    w, b = np.zeros(len(used)), float(np.log(prior / (1 - prior)))
-    seen, seen_b = np.full(len(used), 1e-8), 1e-8
-    n_pos, n_all = len(positives), len(unlabelled)
-    mean_w, mean_b, last = np.zeros(len(used)), 0.0, rounds - rounds // 2
+    used = np.flatnonzero(np.bincount(np.concatenate([p[0] for p in parts]), minlength=1 << BITS) >= MIN_TEXTS)
+    parts = _among(parts, used, 1 << BITS)
+    w, _ = _descend(parts, len(used), prior, rounds, rate, sparsity)
+    strong = np.flatnonzero(np.abs(w) > MIN_WEIGHT)
+    w, b = _descend(_among(parts, strong, len(used)), len(strong), prior, rounds, rate, 0.3 * sparsity)
+    weights = np.zeros(1 << BITS, np.float32)
+    weights[used[strong]] = w
+    return Model(weights, b)
+
+
+def _descend(parts: list, n: int, prior: float, rounds: int, rate: float, sparsity: float) -> tuple[np.ndarray, float]:
+    """``n`` weights and the intercept, by full-gradient steps with per-weight step sizes and shrinkage to zero.
+
+    While the estimated risk on clean text is below zero, steps only undo that
+    excess, so single steps swing; the result is the mean over the second half of them.
+    """
+    n_pos, n_all = (len(ends) - 1 for _, ends in parts)
+    w, b = np.zeros(n), float(np.log(prior / (1 - prior)))
+    seen, seen_b = np.full(n, 1e-8), 1e-8
+    mean_w, mean_b, last = np.zeros(n), 0.0, rounds - rounds // 2
     for turn in range(rounds):
-        pos, rest = (_sigmoid(b + _sums(w[a], c)) for a, c in zip(at, bounds))
+        pos, rest = (_sigmoid(b + _sums(w[at], ends)) for at, ends in parts)
         # Logistic risks: as toxic -log(p), as clean -log(1 - p).
         clean = -np.log1p(-np.minimum(rest, 1 - 1e-9)).mean() + prior * np.log1p(-np.minimum(pos, 1 - 1e-9)).mean()
         if clean >= 0:
             g_pos, g_rest = (prior * (pos - 1) - prior * pos) / n_pos, rest / n_all
         else:
             g_pos, g_rest = prior * pos / n_pos, -rest / n_all
-        g = sum(np.bincount(a, np.repeat(x, np.diff(c)), len(used)) for a, c, x in zip(at, bounds, (g_pos, g_rest)))
+        g = sum(np.bincount(at, np.repeat(x, np.diff(ends)), n) for (at, ends), x in zip(parts, (g_pos, g_rest)))
         seen += g * g
         step = rate / np.sqrt(seen)
         w -= step * g
@@ -121,9 +137,7 @@ def fit_texts(positives: pa.Array, unlabelled: pa.Array, prior: float, rounds: i
         b -= rate / np.sqrt(seen_b) * g_b
         if turn >= rounds - last:
             mean_w, mean_b = mean_w + w / last, mean_b + b / last
-    weights = np.zeros(1 << BITS, np.float32)
-    weights[used] = mean_w
-    return Model(weights, mean_b)
+    return mean_w, mean_b
 
 
 def fit(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
